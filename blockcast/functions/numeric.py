@@ -12,7 +12,7 @@ SOFTPLUS_FLOOR = 1e-6
 def decimal_comma(text: str | Column) -> Column:
     """``12,345678`` (decimal comma) as a double; malformed text gives NULL."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_cast(F.translate(F.trim(c), ",", "."), "double")
+    return F.translate(F.trim(c), ",", ".").try_cast("double")
 
 
 def inverse_softplus(y: str | Column) -> Column:
