@@ -193,3 +193,62 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     back = (spark.read.schema(schema).option("header", True)
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
     return back.select(*pop.CURATED_COLUMNS)
+
+
+# ---------------------------------------------------------------- month-by-month ingest
+
+LEDGER_SCHEMA = "month string, files bigint, rows_written bigint"
+
+
+def archive_month(name_col) -> F.Column:
+    return F.regexp_extract(name_col, r"(\d{6})", 1)
+
+
+def ingest_months(spark: SparkSession, archives_df: DataFrame, store: str,
+                  max_months: int | None = None) -> DataFrame:
+    """Ingest archives one month at a time into ``store``/curated (month/day partitions).
+
+    A month is finished when its ledger entry (``store``/_ledger/<month>.json) exists; it is
+    written only after the month's partitions are committed.  On restart finished months are
+    skipped and an unfinished one is rewritten from scratch (dynamic partition overwrite
+    replaces whatever a stopped run left).  ``max_months`` stops early, as a stopped run
+    would.  Returns the ledger: one row per finished month."""
+    data_path, ledger = f"{store}/curated", f"{store}/_ledger"
+    arch = archives_df.withColumn("_month", archive_month(F.col("archive_name")))
+    months = sorted(r[0] for r in arch.select("_month").distinct().collect())  # one per archive month
+    done = {n[:-5] for n in list_dir(spark, ledger) if n.endswith(".json")}
+    ran = 0
+    for month in months:
+        if month in done:
+            continue
+        if max_months is not None and ran >= max_months:
+            break
+        decoded = archives.decoded_csv(archives.expand_archives(
+            arch.filter(F.col("_month") == month).drop("_month"), with_content=True, csv_only=True))
+        lines = archives.parse_population_lines(decoded).persist()
+        cur = curated_from_lines(lines)
+        write_by_day(cur, data_path)
+        stats = lines.agg(F.count_distinct("archive_id", "path").alias("files"),
+                          F.count(F.lit(1)).alias("rows_written")).first()
+        lines.unpersist()
+        write_marker(spark, f"{ledger}/{month}.json",
+                     json.dumps({"month": month, "files": int(stats["files"]),
+                                 "rows_written": int(stats["rows_written"])}))
+        ran += 1
+    if not list_dir(spark, ledger):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).json(f"{ledger}/*.json")
+
+
+def ingested_rows(spark: SparkSession, store: str) -> DataFrame:
+    """Curated rows of finished months only; a month still being written is not visible."""
+    done = [n[:-5] for n in list_dir(spark, f"{store}/_ledger") if n.endswith(".json")]
+    rows = spark.read.parquet(f"{store}/curated")
+    return rows.filter(F.col("month").cast("string").isin(done)).select(*pop.CURATED_COLUMNS, "source_file")
+
+
+def incremental_month_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived months ingested one by one, skipping months already stored; returns the
+    files and rows of every ingested month."""
+    store = dataset_store(spark, data_dir, "incremental")
+    return ingest_months(spark, _archives(spark, data_dir), store)

@@ -105,8 +105,8 @@ def reject_moved_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _star_load(spark: SparkSession, data_dir: str, lines: DataFrame, raw_for_dim: DataFrame,
-               fact_table: str, arrays: bool) -> DataFrame:
-    store = dataset_store(spark, data_dir, "star")
+               fact_table: str, arrays: bool, namespace: str = "star") -> DataFrame:
+    store = dataset_store(spark, data_dir, namespace)
     dim = load_dimension(spark, store, _registry(spark, data_dir), raw_for_dim)
     facts, rejects = star.split_moved(lines, dim)
     append_new(rejects, f"{store}/rejects", ["census_id", "time"])
@@ -134,3 +134,15 @@ def star_load_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """As the flat load, with the eight bands of each sex packed into ``pop_m`` and ``pop_f``."""
     raw = _raw(spark, data_dir)
     return _star_load(spark, data_dir, pop.curated_block_hours(raw), raw, "pop_detail_arrays", arrays=True)
+
+
+def archive_to_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived CSVs loaded straight into the dimension and the flat fact table.  The first
+    line of a block-hour (by archive, member path, line position) wins."""
+    from blockcast.plans.ingest import archive_lines
+    lines = archive_lines(spark, data_dir).withColumn(
+        "line_id", F.struct("archive_id", "path", "line_no"))
+    first = pop.first_line_per_block_hour(lines, keep=["adm_code", *bands.RAW_COUNT_COLUMNS])
+    cur = pop.curated_rows(first)
+    dim_input = lines.select("block_code", "adm_code", "line_id")
+    return _star_load(spark, data_dir, cur, dim_input, "pop_detail_flat", arrays=False, namespace="star_archives")
