@@ -221,3 +221,148 @@ def traffic_quantile_forecast(spark: SparkSession, data_dir: str, origin: int =
     origins = p.select("series_id").distinct().withColumn("origin", F.lit(origin).cast("bigint"))
     f = model.predict_at(p, origins, model.stats)
     return _with_actuals(f, p, idx="time_idx")
+
+
+# ---------------------------------------------------------------- early stopping, tuning, importance
+
+def _population_feature_sets(spark: SparkSession, data_dir: str, spec: PanelSpec = POPULATION):
+    from blockcast.operators.forecaster import feature_rows, fit_stats
+    panel, cutoff = _population(spark, data_dir)
+    train = panel.join(_sampled(spark, data_dir), "series_id", "left_semi")
+    stats = fit_stats(train, cutoff, spec)
+    feats = feature_rows(QuantileForecaster.training_windows(train, cutoff, spec), stats, spec)
+    split = cutoff - spec.horizon - spec.calib_span
+    return feats, split, stats
+
+
+def stop_round(val: list[float], patience: int = 5, tol: float = 1e-4) -> int:
+    """First round r at which none of rounds r-patience+1 .. r lowered the best earlier
+    validation loss by more than ``tol`` (or the last round)."""
+    improved = []
+    best = float("inf")
+    for r, v in enumerate(val, start=1):
+        improved.append(v < best - tol)
+        best = min(best, v)
+        if r >= patience and not any(improved[r - patience:r]):
+            return r
+    return len(val)
+
+
+def early_stopped_fit(spark: SparkSession, data_dir: str, max_rounds: int = 25, patience: int = 5,
+                      tol: float = 1e-4) -> DataFrame:
+    """Boosted trees trained round by round; per round the mean quantile loss on training
+    and validation windows.  Training stops after ``patience`` rounds without a ``tol``
+    gain and the best round's model is stored."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from blockcast.operators.forecaster import feature_names, make_regressor
+    spec = POPULATION
+    feats, split, stats = _population_feature_sets(spark, data_dir, spec)
+    feats = feats.withColumn("_val", F.col("origin") > split).persist()
+    assembler = VectorAssembler(inputCols=feature_names(spec), outputCol="features", handleInvalid="keep")
+    fitted = Pipeline(stages=[assembler, make_regressor("gbt", maxIter=max_rounds)]).fit(feats.filter(~F.col("_val")))
+    gbt = fitted.stages[-1]
+    scored = assembler.transform(feats)
+    parts = []
+    for i, tree in enumerate(gbt.trees):
+        scored = tree.copy().setPredictionCol(f"_p{i}").transform(scored)
+        parts.append(F.col(f"_p{i}") * F.lit(float(gbt.treeWeights[i])))
+    n = len(parts)
+    contrib = F.array(*parts)
+    per_round = scored.select("step", "label", "_val", contrib.alias("_c")).select(
+        "step", "label", "_val", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("round"), "_c").select(
+        "step", "label", "_val", "round",
+        F.aggregate(F.slice("_c", 1, F.col("round")), F.lit(0.0), lambda a, v: a + v).alias("pred"))
+    per_round = per_round.withColumn("_r", F.col("label") - F.col("pred")).persist()
+    qs = F.array(*[F.lit(q) for q in spec.quantiles])
+    offsets = per_round.filter(~F.col("_val")).groupBy("round", "step").agg(F.percentile("_r", qs).alias("_o"))
+    pin = F.aggregate(F.arrays_zip(qs.alias("q"), F.col("_o").alias("o")), F.lit(0.0),
+                      lambda a, z: a + F.greatest(z["q"] * (F.col("_r") - z["o"]), (z["q"] - 1) * (F.col("_r") - z["o"])))
+    losses = per_round.join(F.broadcast(offsets), ["round", "step"]).groupBy("round").agg(
+        F.avg(F.when(~F.col("_val"), pin / len(spec.quantiles))).alias("train_loss"),
+        F.avg(F.when(F.col("_val"), pin / len(spec.quantiles))).alias("val_loss"))
+    curve = sorted((r["round"], r["train_loss"], r["val_loss"]) for r in losses.collect())  # one row per round
+    val = [v if v is not None else float("inf") for _, _, v in curve]
+    stop = stop_round(val, patience, tol)
+    best = min(range(stop), key=lambda i: (val[i], i)) + 1
+    per_round.unpersist()
+    feats.unpersist()
+    model = QuantileForecaster.fit(_population(spark, data_dir)[0].join(_sampled(spark, data_dir), "series_id", "left_semi"),
+                                   _population(spark, data_dir)[1], spec, "gbt", maxIter=best)
+    model.save(_model_path(spark, data_dir, "population_early_stopped"))
+    rows = [(int(r), float(t) if t is not None else None, float(v) if v is not None else None, int(r) == best)
+            for r, t, v in curve[:stop]]
+    return spark.createDataFrame(rows, "round int, train_loss double, val_loss double, best boolean")
+
+
+def forecaster_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A grid of regressors and settings, each fitted on the earlier windows and scored by
+    mean quantile loss on the later (validation) windows; every trial and the best one."""
+    import json
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.tuning import ParamGridBuilder
+    from blockcast.operators.forecaster import feature_names, make_regressor
+    spec = POPULATION
+    feats, split, _ = _population_feature_sets(spark, data_dir, spec)
+    feats = feats.persist()
+    fit_set, val_set = feats.filter(F.col("origin") <= split), feats.filter(F.col("origin") > split)
+    assembler = VectorAssembler(inputCols=feature_names(spec), outputCol="features", handleInvalid="keep")
+    trials = []
+    lin = make_regressor("linear")
+    for pm in ParamGridBuilder().addGrid(lin.regParam, [1e-4, 1e-2, 1e-1]).addGrid(lin.elasticNetParam, [0.0, 0.5]).build():
+        trials.append(("linear", lin.copy(pm), {p.name: v for p, v in pm.items()}))
+    gbt = make_regressor("gbt", maxIter=10)
+    for pm in ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).build():
+        trials.append(("gbt", gbt.copy(pm), {"maxIter": 10, **{p.name: v for p, v in pm.items()}}))
+    qs = F.array(*[F.lit(q) for q in spec.quantiles])
+    rows = []
+    for i, (kind, reg, params) in enumerate(trials, start=1):
+        model = Pipeline(stages=[assembler, reg]).fit(fit_set)
+        offs = QuantileForecaster._residual_quantiles(model, fit_set, spec)
+        scored = model.transform(val_set).join(F.broadcast(offs), "step")
+        r = F.col("label") - F.col("prediction")
+        pin = F.aggregate(F.arrays_zip(qs.alias("q"), F.col("offsets").alias("o")), F.lit(0.0),
+                          lambda a, z: a + F.greatest(z["q"] * (r - z["o"]), (z["q"] - 1) * (r - z["o"])))
+        loss = scored.agg(F.avg(pin / len(spec.quantiles))).first()[0]
+        rows.append((i, kind, json.dumps(params, sort_keys=True), float(loss) if loss is not None else None))
+    feats.unpersist()
+    best = min((r for r in rows if r[3] is not None), key=lambda r: (r[3], r[0]), default=None)
+    out = [(t, k, p, v, best is not None and t == best[0]) for t, k, p, v in rows]
+    return spark.createDataFrame(out, "trial int, regressor string, params string, val_loss double, best boolean")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of each model input (|coefficient| x input deviation, shares summing to 1) and
+    of each history position (the linear model's effective weight on that lag, averaged over
+    steps, shares summing to 1) in the stored population model."""
+    from blockcast.operators.forecaster import feature_names
+    spec = POPULATION
+    model = stored_population_model(spark, data_dir)
+    reg = model.model.stages[-1]
+    names = feature_names(spec)
+    if not hasattr(reg, "coefficients"):
+        imp = reg.featureImportances.toArray().tolist()
+        return spark.createDataFrame([("input", n, float(w)) for n, w in zip(names, imp)],
+                                     "kind string, name string, weight double")
+    coef = dict(zip(names, reg.coefficients.toArray().tolist()))
+    feats, _, _ = _population_feature_sets(spark, data_dir, spec)
+    sd = feats.agg(*[F.stddev_samp(n).alias(n) for n in names]).first()
+    inputs = spark.createDataFrame([(n, abs(coef[n]) * float(sd[n] or 0.0)) for n in names], "name string, raw double")
+    h, s_, L = spec.history, spec.season, spec.long_season
+    pos = spark.range(0, h).select(F.col("id").cast("int").alias("k")).select(
+        "k", F.explode(F.sequence(F.lit(1), F.lit(spec.horizon))).alias("step"))
+    k, st = F.col("k"), F.col("step")
+    eff = (F.when(k == 0, coef["last"]).otherwise(0.0)
+           + F.when(k == s_ - st, coef["lag_season"]).otherwise(0.0)
+           + F.when(k == L - st, coef["lag_long"]).otherwise(0.0)
+           + F.when(k < s_, coef["mean_season"] / s_).otherwise(0.0)
+           + F.lit(coef["mean_history"] / h))
+    positions = pos.groupBy("k").agg(F.avg(F.abs(eff)).alias("raw")).select(
+        F.concat(F.lit("t-"), F.col("k").cast("string")).alias("name"), "raw")
+
+    def share(df, kind):
+        total = df.agg(F.sum("raw")).first()[0] or 1.0
+        return df.select(F.lit(kind).alias("kind"), "name", (F.col("raw") / total).alias("weight"))
+
+    return share(inputs, "input").unionByName(share(positions, "position"))
