@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> F.Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def hour_bin(ts: str) -> F.Column:
     """Index of the hour bin [h, h+1) holding ``ts`` (hours since 1970, floored)."""
-    return F.floor(F.timestamp_diff("SECOND", EPOCH, F.col(ts)) / F.lit(3600)).cast("bigint")
+    return F.floor(F.timestamp_diff("SECOND", _epoch(), F.col(ts)) / F.lit(3600)).cast("bigint")
 
 
 def bin_time(idx: str) -> F.Column:
-    return F.timestamp_add("HOUR", F.col(idx), EPOCH)
+    return F.timestamp_add("HOUR", F.col(idx), _epoch())
 
 
 def hourly_means(readings: DataFrame, span_key: str = "sheet_id", series: str = "consumer_id",
