@@ -130,10 +130,11 @@ def curated_from_lines(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- partitioned stores
 
-def write_by_day(df: DataFrame, path: str, time_col: str = "time") -> None:
-    """Write Parquet partitioned by month (yyyyMM) and day (yyyyMMdd) of ``time_col``,
-    replacing only the partitions present in ``df`` (dynamic overwrite)."""
-    out = df.withColumn("month", F.date_format(time_col, "yyyyMM")).withColumn("day", F.date_format(time_col, "yyyyMMdd"))
+def write_by_day(df: DataFrame, path: str, time_col: str = "time", month: str | None = None) -> None:
+    """Write Parquet partitioned by month (yyyyMM of ``time_col``, or the given ``month``)
+    and day (yyyyMMdd), replacing only the partitions present in ``df`` (dynamic overwrite)."""
+    m = F.lit(month) if month is not None else F.date_format(time_col, "yyyyMM")
+    out = df.withColumn("month", m).withColumn("day", F.date_format(time_col, "yyyyMMdd"))
     (out.repartition("month", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month", "day").parquet(path))
 
@@ -227,7 +228,8 @@ def ingest_months(spark: SparkSession, archives_df: DataFrame, store: str,
             arch.filter(F.col("_month") == month).drop("_month"), with_content=True, csv_only=True))
         lines = archives.parse_population_lines(decoded).persist()
         cur = curated_from_lines(lines)
-        write_by_day(cur, data_path)
+        # partitions belong to the unit of work, so redoing a month never touches another's
+        write_by_day(cur, data_path, month=month)
         stats = lines.agg(F.count_distinct("archive_id", "path").alias("files"),
                           F.count(F.lit(1)).alias("rows_written")).first()
         lines.unpersist()
