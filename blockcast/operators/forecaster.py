@@ -136,6 +136,10 @@ def make_regressor(kind: str, **params):
     return LinearRegression(featuresCol="features", labelCol="label", **defaults)
 
 
+class EmptyTrainingSet(ValueError):
+    """Raised when a panel yields no training window (for example an empty series sample)."""
+
+
 class QuantileForecaster:
     """A fitted model with its normaliser statistics, residual quantiles and code table."""
 
@@ -157,6 +161,10 @@ class QuantileForecaster:
         are held back to calibrate residual quantiles."""
         stats = fit_stats(panel, cutoff, spec).persist()
         feats = feature_rows(cls.training_windows(panel, cutoff, spec), stats, spec).persist()
+        if feats.limit(1).count() == 0:
+            feats.unpersist()
+            stats.unpersist()
+            raise EmptyTrainingSet("no training window: every series is shorter than the minimum history")
         split = cutoff - spec.horizon - spec.calib_span
         fit_set = feats.filter(F.col("origin") <= split)
         cal_set = feats.filter(F.col("origin") > split)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from blockcast.operators import forecast as fc
 from blockcast.operators import sampling
-from blockcast.operators.forecaster import ELECTRICITY, POPULATION, TRAFFIC, PanelSpec, QuantileForecaster, with_base_time
+from blockcast.operators.forecaster import (ELECTRICITY, POPULATION, TRAFFIC, EmptyTrainingSet, PanelSpec,
+                                            QuantileForecaster, with_base_time)
 from blockcast.operators.panels import fill_missing_steps as fill_steps
 from blockcast.operators.windows import cut_windows, gap_filled, series_stats
 from blockcast.operators.windows import window_features as window_feature_rows
@@ -16,6 +17,13 @@ from blockcast.plans import electricity, population, traffic
 from blockcast.session import dataset_store, path_exists
 from blockcast.sources.tables import POP_HOURLY_RAW, read_table
 
+FORECAST_SCHEMA = ("series_id string, origin bigint, step int, time_idx bigint, quantile double, "
+                   "value double, actual double")
+SAVE_LOAD_SCHEMA = "series_id string, step int, quantile double, value_before double, value_after double"
+ROUNDS_SCHEMA = "round int, train_loss double, val_loss double, best boolean"
+TRIALS_SCHEMA = "trial int, regressor string, params string, val_loss double, best boolean"
+IMPORTANCE_SCHEMA = "kind string, name string, weight double"
+
 SAMPLE_FRACTION = 0.05
 HOLDOUT_FRACTION = 0.003
 SEED = 42
@@ -106,17 +114,28 @@ def fit_population_model(spark: SparkSession, data_dir: str, regressor: str = "l
     return model, train, cutoff
 
 
-def stored_population_model(spark: SparkSession, data_dir: str) -> QuantileForecaster:
-    """The stored population model, fitted and stored first if there is none yet."""
+def stored_population_model(spark: SparkSession, data_dir: str) -> QuantileForecaster | None:
+    """The stored population model, fitted and stored first if there is none yet; None when
+    the sample holds no block to train on."""
     path = _model_path(spark, data_dir, "population")
     if not path_exists(spark, f"{path}/spec"):
-        fit_population_model(spark, data_dir)
+        try:
+            fit_population_model(spark, data_dir)
+        except EmptyTrainingSet:
+            return None
     return QuantileForecaster.load(spark, path)
 
 
+def _empty(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
 def population_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model over the sampled blocks; seven quantiles of each block's final 24 hours."""
-    model, train, cutoff = fit_population_model(spark, data_dir)
+    try:
+        model, train, cutoff = fit_population_model(spark, data_dir)
+    except EmptyTrainingSet:
+        return _empty(spark, FORECAST_SCHEMA)
     f = model.predict_at(train, _last_training_origins(train, cutoff), model.stats)
     return _with_actuals(f, train)
 
@@ -124,7 +143,10 @@ def population_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFram
 def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of the fitted model next to those of the same model written out and read
     back in a new session."""
-    model, train, cutoff = fit_population_model(spark, data_dir)
+    try:
+        model, train, cutoff = fit_population_model(spark, data_dir)
+    except EmptyTrainingSet:
+        return _empty(spark, SAVE_LOAD_SCHEMA)
     origins = _last_training_origins(train, cutoff)
     before = model.predict_at(train, origins, model.stats)
     other = spark.newSession()
@@ -138,6 +160,8 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model applied, without refitting, to the last window of every eligible block."""
     model = stored_population_model(spark, data_dir)
+    if model is None:
+        return _empty(spark, FORECAST_SCHEMA)
     panel, _, cutoff = _eligible_filled(spark, data_dir)
     wins = prediction_windows(spark, data_dir)
     f = model.predict_windows(wins.select("series_id", "origin", "history", "history_length"),
@@ -148,6 +172,8 @@ def predict_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_block_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model applied to held-out blocks, each scaled by its own history."""
     model = stored_population_model(spark, data_dir)
+    if model is None:
+        return _empty(spark, FORECAST_SCHEMA)
     panel, cutoff = _population(spark, data_dir)
     elig = _eligible(spark, data_dir).withColumnRenamed("series_id", "census_id").cache()
     n = elig.count()
@@ -161,6 +187,8 @@ def unseen_block_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_at_origin(spark: SparkSession, data_dir: str, block: str | None = None, origin: int = 200) -> DataFrame:
     """One block forecast from a chosen past hour (default: the smallest eligible block)."""
     model = stored_population_model(spark, data_dir)
+    if model is None:
+        return _empty(spark, FORECAST_SCHEMA)
     panel, cutoff = _population(spark, data_dir)
     if block is None:
         block = _eligible(spark, data_dir).agg(F.min("series_id")).first()[0]
@@ -259,6 +287,9 @@ def early_stopped_fit(spark: SparkSession, data_dir: str, max_rounds: int = 25,
     spec = POPULATION
     feats, split, stats = _population_feature_sets(spark, data_dir, spec)
     feats = feats.withColumn("_val", F.col("origin") > split).persist()
+    if feats.filter(~F.col("_val")).limit(1).count() == 0:
+        feats.unpersist()
+        return _empty(spark, ROUNDS_SCHEMA)
     assembler = VectorAssembler(inputCols=feature_names(spec), outputCol="features", handleInvalid="keep")
     fitted = Pipeline(stages=[assembler, make_regressor("gbt", maxIter=max_rounds)]).fit(feats.filter(~F.col("_val")))
     gbt = fitted.stages[-1]
@@ -292,7 +323,7 @@ def early_stopped_fit(spark: SparkSession, data_dir: str, max_rounds: int = 25,
     model.save(_model_path(spark, data_dir, "population_early_stopped"))
     rows = [(int(r), float(t) if t is not None else None, float(v) if v is not None else None, int(r) == best)
             for r, t, v in curve[:stop]]
-    return spark.createDataFrame(rows, "round int, train_loss double, val_loss double, best boolean")
+    return spark.createDataFrame(rows, ROUNDS_SCHEMA)
 
 
 def forecaster_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,6 +337,9 @@ def forecaster_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = POPULATION
     feats, split, _ = _population_feature_sets(spark, data_dir, spec)
     feats = feats.persist()
+    if feats.filter(F.col("origin") <= split).limit(1).count() == 0:
+        feats.unpersist()
+        return _empty(spark, TRIALS_SCHEMA)
     fit_set, val_set = feats.filter(F.col("origin") <= split), feats.filter(F.col("origin") > split)
     assembler = VectorAssembler(inputCols=feature_names(spec), outputCol="features", handleInvalid="keep")
     trials = []
@@ -329,7 +363,7 @@ def forecaster_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     feats.unpersist()
     best = min((r for r in rows if r[3] is not None), key=lambda r: (r[3], r[0]), default=None)
     out = [(t, k, p, v, best is not None and t == best[0]) for t, k, p, v in rows]
-    return spark.createDataFrame(out, "trial int, regressor string, params string, val_loss double, best boolean")
+    return spark.createDataFrame(out, TRIALS_SCHEMA)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,12 +373,13 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     from blockcast.operators.forecaster import feature_names
     spec = POPULATION
     model = stored_population_model(spark, data_dir)
+    if model is None:
+        return _empty(spark, IMPORTANCE_SCHEMA)
     reg = model.model.stages[-1]
     names = feature_names(spec)
     if not hasattr(reg, "coefficients"):
         imp = reg.featureImportances.toArray().tolist()
-        return spark.createDataFrame([("input", n, float(w)) for n, w in zip(names, imp)],
-                                     "kind string, name string, weight double")
+        return spark.createDataFrame([("input", n, float(w)) for n, w in zip(names, imp)], IMPORTANCE_SCHEMA)
     coef = dict(zip(names, reg.coefficients.toArray().tolist()))
     feats, _, _ = _population_feature_sets(spark, data_dir, spec)
     sd = feats.agg(*[F.stddev_samp(n).alias(n) for n in names]).first()

@@ -68,7 +68,7 @@ def catalog_refresh(spark: SparkSession, data_dir: str,
                        (~F.col("month").isin(list(stored_months))).alias("pending"))
     path = dataset_store(spark, data_dir, "catalog")
     cat.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return cat
 
 
 # ---------------------------------------------------------------- archives and CSV members
@@ -141,11 +141,11 @@ def write_by_day(df: DataFrame, path: str, time_col: str = "time", month: str |
 
 def archive_to_daily_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every archive, decode its CSVs in either encoding, merge age bands and write
-    curated hourly rows by month and day; returns the rows as stored."""
+    curated hourly rows by month and day; returns the rows written."""
     cur = curated_from_lines(archive_lines(spark, data_dir))
     path = dataset_store(spark, data_dir, "curated_from_archives")
     write_by_day(cur, path)
-    return spark.read.parquet(path).select(*pop.CURATED_COLUMNS, "source_file")
+    return cur
 
 
 def daily_curated_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ def daily_curated_population(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = pop.curated_block_hours(read_table(spark, data_dir, POP_HOURLY_RAW))
     path = dataset_store(spark, data_dir, "curated_population")
     write_by_day(cur, path)
-    return spark.read.parquet(path).select(*pop.CURATED_COLUMNS)
+    return cur
 
 
 def monthly_columns() -> list[str]:
