@@ -159,24 +159,24 @@ class QuantileForecaster:
             **params) -> "QuantileForecaster":
         """Fit on windows whose future ends by ``cutoff``; the latest ``calib_span`` origins
         are held back to calibrate residual quantiles."""
+        spark = panel.sparkSession
         stats = fit_stats(panel, cutoff, spec).persist()
         feats = feature_rows(cls.training_windows(panel, cutoff, spec), stats, spec).persist()
-        if feats.limit(1).count() == 0:
+        split = cutoff - spec.horizon - spec.calib_span
+        sizes = feats.agg(F.count_if(F.col("origin") <= split).alias("fit"),
+                          F.count_if(F.col("origin") > split).alias("cal")).first()
+        if sizes["fit"] + sizes["cal"] == 0:
             feats.unpersist()
             stats.unpersist()
             raise EmptyTrainingSet("no training window: every series is shorter than the minimum history")
-        split = cutoff - spec.horizon - spec.calib_span
-        fit_set = feats.filter(F.col("origin") <= split)
-        cal_set = feats.filter(F.col("origin") > split)
-        if fit_set.limit(1).count() == 0:
-            fit_set = feats
+        fit_set = feats.filter(F.col("origin") <= split) if sizes["fit"] > 0 else feats
+        cal_set = feats.filter(F.col("origin") > split) if sizes["cal"] > 0 else fit_set
         assembler = VectorAssembler(inputCols=feature_names(spec), outputCol="features", handleInvalid="keep")
         model = Pipeline(stages=[assembler, make_regressor(regressor, **params)]).fit(fit_set)
-        residuals = cls._residual_quantiles(model, cal_set, spec)
-        if residuals.limit(1).count() == 0:
-            residuals = cls._residual_quantiles(model, fit_set, spec)
-        residuals = residuals.persist()
-        residuals.count()
+        # horizon x quantiles numbers: model parameters, kept with the model
+        offsets = cls._residual_quantiles(model, cal_set, spec).collect()
+        residuals = spark.createDataFrame([(int(r["step"]), [float(v) for v in r["offsets"]]) for r in offsets],
+                                          "step int, offsets array<double>")
         codes = dense_codes(stats.select("series_id"), "series_id", "code")
         feats.unpersist()
         return cls(spec, model, stats, residuals, codes)

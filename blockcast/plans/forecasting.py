@@ -31,8 +31,15 @@ SEED = 42
 
 # ---------------------------------------------------------------- population panel pieces
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a panel that several steps reuse: an eager checkpoint to the
+    cluster's shared ``spark.checkpoint.dir``, so reuse and lost executors never recompute
+    it from the raw tables."""
+    return df.checkpoint(eager=True)
+
+
 def _population(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    panel = population.load_panel(spark, data_dir).select("series_id", "time", "y", "hours_from_start")
+    panel = materialize(population.load_panel(spark, data_dir).select("series_id", "time", "y", "hours_from_start"))
     return panel, population.panel_cutoff(panel)
 
 
@@ -201,8 +208,8 @@ def predict_at_origin(spark: SparkSession, data_dir: str, block: str | None = No
 # ---------------------------------------------------------------- electricity and traffic
 
 def _electricity(spark, data_dir) -> tuple[DataFrame, PanelSpec]:
-    p = electricity.electricity_panel(spark, data_dir).select(
-        F.col("consumer_id").alias("series_id"), "time", F.col("power_usage").alias("y"), "hours_from_start")
+    p = materialize(electricity.electricity_panel(spark, data_dir).select(
+        F.col("consumer_id").alias("series_id"), "time", F.col("power_usage").alias("y"), "hours_from_start"))
     base = p.select(F.timestamp_add("HOUR", -F.col("hours_from_start"), F.col("time")).alias("b")).first()
     spec = with_base_time(ELECTRICITY, base["b"].strftime("%Y-%m-%d %H:%M:%S")) if base else ELECTRICITY
     return p, spec
@@ -236,9 +243,9 @@ def electricity_future_forecast(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _traffic(spark, data_dir) -> DataFrame:
-    return traffic.monthly_panel(spark, data_dir).select(
+    return materialize(traffic.monthly_panel(spark, data_dir).select(
         F.col("station_no").alias("series_id"), F.col("month").alias("time"), F.col("volume").alias("y"),
-        F.col("time_idx").cast("bigint").alias("time_idx"))
+        F.col("time_idx").cast("bigint").alias("time_idx")))
 
 
 def traffic_quantile_forecast(spark: SparkSession, data_dir: str, origin: int = 120) -> DataFrame:

@@ -46,12 +46,18 @@ def epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_panel(spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR,
                   last_year: int = LAST_YEAR) -> DataFrame:
-    """Stations counted in every month of ``first_year``..``last_year`` with a 1-based index."""
-    m = long_months(spark, data_dir).filter(
-        (F.year("month") >= first_year) & (F.year("month") <= last_year))
-    n_months = (last_year - first_year + 1) * 12
-    full = m.groupBy("station_no").agg(F.count("volume").alias("_n")).filter(F.col("_n") == n_months)
-    return m.join(full.select("station_no"), "station_no", "left_semi").select(
+    """Stations counted in every month of ``first_year``..``last_year`` with a 1-based index.
+
+    Completeness is a row-wise test on the wide table, before melting, so only complete
+    stations are unpivoted and no aggregate or join is needed."""
+    wide = _wide(spark, data_dir)
+    cols = [c for c in traffic.month_columns(wide) if first_year <= int(c[2:6]) <= last_year]
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & F.col(c).isNotNull()
+    kept = wide.filter(complete).select(*traffic.STATION_ATTRS, *cols)
+    m = traffic.melt_months(kept)
+    return m.select(
         "station_no", "month", "volume",
         ((F.year("month") - first_year) * 12 + F.month("month")).cast("int").alias("time_idx"),
         "route", "section_name", "lanes", "address")
