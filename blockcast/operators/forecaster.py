@@ -215,11 +215,8 @@ class QuantileForecaster:
 
     def predict_at(self, panel: DataFrame, origins: DataFrame, stats: DataFrame) -> DataFrame:
         """Forecasts from chosen (series_id, origin) pairs using the rows up to each origin."""
-        limit = origins.agg(F.max("origin")).first()[0]
-        rows = panel.filter(F.col(self.spec.idx) <= limit) if limit is not None else panel
-        filled = gap_filled(rows, idx=self.spec.idx)
-        w = windows_at(filled, origins, self.spec.history, self.spec.horizon, idx=self.spec.idx)
-        return self.predict_windows(w, stats)
+        w = windows_at(panel, origins, self.spec.history, self.spec.horizon, idx=self.spec.idx)
+        return self.predict_windows(w.select("series_id", "origin", "history", "history_length"), stats)
 
     # ------------------------------------------------------------ storage
     def save(self, path: str) -> None:

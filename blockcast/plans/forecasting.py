@@ -11,7 +11,7 @@ from blockcast.operators import sampling
 from blockcast.operators.forecaster import (ELECTRICITY, POPULATION, TRAFFIC, EmptyTrainingSet, PanelSpec,
                                             QuantileForecaster, with_base_time)
 from blockcast.operators.panels import fill_missing_steps as fill_steps
-from blockcast.operators.windows import cut_windows, gap_filled, series_stats
+from blockcast.operators.windows import cut_windows, gap_filled, series_stats, windows_at
 from blockcast.operators.windows import window_features as window_feature_rows
 from blockcast.plans import electricity, population, traffic
 from blockcast.session import dataset_store, path_exists
@@ -77,8 +77,7 @@ def prediction_windows(spark: SparkSession, data_dir: str, spec: PanelSpec = POP
     """The last window of each eligible block: up to a week of history and its final day."""
     _, elig, _ = _eligible_filled(spark, data_dir)
     last = elig.groupBy("series_id").agg((F.max("hours_from_start") - spec.horizon).alias("origin"))
-    w = cut_windows(gap_filled(elig), spec.history, spec.horizon, spec.min_history)
-    return w.join(last, ["series_id", "origin"], "left_semi")
+    return windows_at(elig, last, spec.history, spec.horizon, with_future=True, min_history=spec.min_history)
 
 
 def window_features(spark: SparkSession, data_dir: str, spec: PanelSpec = POPULATION) -> DataFrame:
@@ -115,7 +114,7 @@ def fit_population_model(spark: SparkSession, data_dir: str, regressor: str = "l
                          **params) -> tuple[QuantileForecaster, DataFrame, int]:
     """Fit the population forecaster on the sampled blocks and store it."""
     panel, cutoff = _population(spark, data_dir)
-    train = panel.join(_sampled(spark, data_dir), "series_id", "left_semi")
+    train = materialize(panel.join(_sampled(spark, data_dir), "series_id", "left_semi"))
     model = QuantileForecaster.fit(train, cutoff, POPULATION, regressor, **params)
     model.save(_model_path(spark, data_dir, "population"))
     return model, train, cutoff

@@ -133,3 +133,28 @@ def test_stop_round():
     assert stop_round([5, 4, 3, 3, 3, 3, 3, 3, 3]) == 8
     assert stop_round([5, 4, 3, 2, 1]) == 5
     assert stop_round([1.0, 1.00005, 0.99995, 1.0, 1.0, 1.0]) == 6
+
+
+def test_windows_at_equals_full_cut(spark):
+    from blockcast.operators.windows import cut_windows, gap_filled, windows_at
+    rng = np.random.default_rng(3)
+    rows = []
+    for s in ("a", "b", "c"):
+        start = int(rng.integers(0, 5))
+        for i in range(start, 60):
+            if rng.random() < 0.15 and i not in (start, 59):
+                continue  # gaps, also at window edges
+            rows.append((s, i, float(rng.normal())))
+    panel = spark.createDataFrame(rows, "series_id string, hours_from_start long, y double")
+    full = cut_windows(gap_filled(panel), 12, 4, 6)
+    origins = full.select("series_id", "origin")
+    fast = windows_at(panel, origins, 12, 4, with_future=True, min_history=6)
+    key = ["series_id", "origin"]
+    a = sorted(tuple(r) for r in full.orderBy(*key).collect())
+    b = sorted(tuple(r) for r in fast.orderBy(*key).collect())
+    assert len(a) > 50 and a == b
+    # origins in gaps and short histories agree too
+    some = spark.createDataFrame([("a", 30), ("b", 7), ("c", 59)], "series_id string, origin long")
+    brute = cut_windows(gap_filled(panel), 12, 4, 1, need_future=False).join(some, key, "left_semi")
+    got = windows_at(panel, some, 12, 4)
+    assert sorted((r[0], r[1], tuple(r[3])) for r in brute.collect()) == sorted((r[0], r[1], tuple(r[3])) for r in got.collect())
