@@ -20,17 +20,24 @@ def bin_time(idx: str) -> F.Column:
     return F.timestamp_add("HOUR", F.col(idx), _epoch())
 
 
-def hourly_means(readings: DataFrame, span_key: str = "sheet_id", series: str = "consumer_id",
-                 value: str = "reading", ts: str = "stamp") -> DataFrame:
-    """Hourly mean of each series over every hour bin from its span's first to last bin.
-    Empty bins are present with a NULL mean; ``n`` counts the non-null readings used."""
-    r = readings.withColumn("_bin", hour_bin(ts))
+def hourly_means(readings: DataFrame, series: str = "consumer_id", value: str = "reading",
+                 ts: str = "stamp") -> DataFrame:
+    """Hourly mean of each series over every hour bin from its first to its last stamp.
+    Empty bins are present with a NULL mean; ``n`` counts the non-null readings used.
+
+    Readings are shuffled once, by series: the per-bin aggregate, the gap filling and any
+    later per-series window reuse that partitioning.  (Every meter of a sheet has a row at
+    every stamp of the sheet, so a meter's span is its sheet's span.)"""
+    r = readings.withColumn("_bin", hour_bin(ts)).repartition(series)
     means = r.groupBy(series, "_bin").agg(F.avg(value).alias("mean"), F.count(value).alias("n"))
-    span = r.groupBy(span_key).agg(F.min("_bin").alias("_lo"), F.max("_bin").alias("_hi"))
-    grid = (r.select(span_key, series).distinct().join(span, span_key)
-            .select(series, F.explode(F.sequence("_lo", "_hi")).alias("_bin")))
-    return grid.join(means, [series, "_bin"], "left").select(
-        series, "_bin", bin_time("_bin").alias("time"), "mean", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+    w = Window.partitionBy(series).orderBy("_bin")
+    marked = means.withColumn("_next", F.lead("_bin").over(w))
+    filled = marked.select(series, "_bin", "mean", "n",
+                           F.explode(F.sequence(F.col("_bin"), F.coalesce(F.col("_next") - 1, F.col("_bin")))).alias("_b"))
+    present = F.col("_b") == F.col("_bin")
+    return filled.select(series, F.col("_b").alias("_bin"), bin_time("_b").alias("time"),
+                         F.when(present, F.col("mean")).alias("mean"),
+                         F.when(present, F.col("n")).otherwise(F.lit(0)).cast("bigint").alias("n"))
 
 
 def trim_active_range(df: DataFrame, series: str, order: str, value: str) -> DataFrame:

@@ -52,7 +52,10 @@ def population_panel(raw: DataFrame, origin=POPULATION_ORIGIN) -> DataFrame:
 
     Repeats of a block-hour carry equal counts, so the first line stands for all of them.
     """
-    first = first_line_per_block_hour(raw, keep=["adm_code", "total_pop"])
+    # min_by per column hash-aggregates (a struct buffer would force a sort-based aggregate);
+    # Catalyst drops the district when a caller does not use it
+    first = raw.groupBy(*BLOCK_HOUR).agg(F.min_by("total_pop", "line_id").alias("total_pop"),
+                                         F.min_by("adm_code", "line_id").alias("adm_code"))
     t = compose_time("base_date", "time_slot")
     return first.select(
         F.col("block_code").alias("series_id"),

@@ -130,12 +130,28 @@ def curated_from_lines(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- partitioned stores
 
+#: Spark conf key: how many files (tasks) one output partition is spread over.
+FILES_PER_PARTITION_CONF = "spark.blockcast.filesPerPartition"
+
+
+def spread(df: DataFrame, keys: list[str], salt_col: str = "census_id") -> DataFrame:
+    """Repartition by the output partition ``keys`` plus a bounded salt, so one day (or
+    month) is written by several tasks instead of one, and the file count stays bounded
+    by partitions x salt."""
+    try:
+        n = int(df.sparkSession.conf.get(FILES_PER_PARTITION_CONF))
+    except Exception:
+        n = 8
+    salt = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(n))
+    return df.repartition(*[F.col(k) for k in keys], salt)
+
+
 def write_by_day(df: DataFrame, path: str, time_col: str = "time", month: str | None = None) -> None:
     """Write Parquet partitioned by month (yyyyMM of ``time_col``, or the given ``month``)
     and day (yyyyMMdd), replacing only the partitions present in ``df`` (dynamic overwrite)."""
     m = F.lit(month) if month is not None else F.date_format(time_col, "yyyyMM")
     out = df.withColumn("month", m).withColumn("day", F.date_format(time_col, "yyyyMMdd"))
-    (out.repartition("month", "day").write.mode("overwrite")
+    (spread(out, ["month", "day"]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month", "day").parquet(path))
 
 
@@ -175,7 +191,7 @@ def monthly_truncated_population(spark: SparkSession, data_dir: str, force: bool
     stored = [n.split("=", 1)[1] for n in list_dir(spark, path) if n.startswith("month=")]
     if stored and not force:
         rows = rows.filter(~F.col("month").isin(stored))
-    (rows.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (spread(rows, ["month"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
     cols = ["date", "hour", "adm_id", "census_id", *monthly_columns()]
     return spark.read.parquet(path).select(*cols)
@@ -187,7 +203,7 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = pop.curated_block_hours(read_table(spark, data_dir, POP_HOURLY_RAW))
     path = dataset_store(spark, data_dir, "export_csv")
     out = cur.withColumn("month", F.date_format("time", "yyyyMM"))
-    (out.repartition("month").write.mode("overwrite").partitionBy("month")
+    (spread(out, ["month"]).write.mode("overwrite").partitionBy("month")
      .option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
     schema = ", ".join(f"`{c}` {'timestamp_ntz' if c == 'time' else 'string' if c in ('adm_id', 'census_id') else 'double'}"
                        for c in pop.CURATED_COLUMNS) + ", month string"
