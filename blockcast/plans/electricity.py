@@ -26,6 +26,15 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return meters.readings_long(good)
 
 
+def rejected_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheets left out of the panel because some stamp does not parse, stored for audit."""
+    from blockcast.session import dataset_store
+    _, bad = meters.valid_sheets(meters.unique_lines(_sheets(spark, data_dir)))
+    bad = bad.withColumn("reason", F.lit("unparsable stamp"))
+    bad.write.mode("overwrite").parquet(dataset_store(spark, data_dir, "rejects", "meter_sheets"))
+    return bad
+
+
 def meter_wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's twelve meter columns as rows, decimal commas parsed (repeats kept)."""
     lines = _sheets(spark, data_dir).withColumn("stamp", parse_stamp("stamp_text"))
@@ -71,7 +80,9 @@ def electricity_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def electricity_hourly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide decimal-comma sheets as a trimmed hourly long panel with calendar features."""
+    """Wide decimal-comma sheets as a trimmed hourly long panel with calendar features;
+    sheets with unparsable stamps are rejected and recorded."""
+    rejected_sheets(spark, data_dir)
     return electricity_panel(spark, data_dir)
 
 

@@ -217,8 +217,14 @@ def _electricity(spark, data_dir) -> tuple[DataFrame, PanelSpec]:
 def electricity_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model over all meters; seven quantiles of each meter's final 24 hours."""
     p, spec = _electricity(spark, data_dir)
-    cutoff = fc.global_max(p, "hours_from_start") - spec.horizon
-    model = QuantileForecaster.fit(p, cutoff, spec)
+    last = fc.global_max(p, "hours_from_start")
+    if last is None:
+        return _empty(spark, FORECAST_SCHEMA)
+    cutoff = last - spec.horizon
+    try:
+        model = QuantileForecaster.fit(p, cutoff, spec)
+    except EmptyTrainingSet:
+        return _empty(spark, FORECAST_SCHEMA)
     model.save(_model_path(spark, data_dir, "electricity"))
     f = model.predict_at(p, _last_training_origins(p, cutoff), model.stats)
     return _with_actuals(f, p)
@@ -231,6 +237,8 @@ def electricity_future_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     path = _model_path(spark, data_dir, "electricity")
     if not path_exists(spark, f"{path}/spec"):
         electricity_quantile_forecast(spark, data_dir).count()
+    if not path_exists(spark, f"{path}/spec"):
+        return _empty(spark, "series_id string, step int, time timestamp_ntz, time_idx bigint, quantile double, value double")
     model = QuantileForecaster.load(spark, path)
     last = fc.global_max(p, "hours_from_start")
     active = p.filter(F.col("hours_from_start") == last).select("series_id", F.lit(last).cast("bigint").alias("origin"))
@@ -250,7 +258,10 @@ def _traffic(spark, data_dir) -> DataFrame:
 def traffic_quantile_forecast(spark: SparkSession, data_dir: str, origin: int = 120) -> DataFrame:
     """One model over complete stations forecasting 2023's months from 24 months of history."""
     p = _traffic(spark, data_dir)
-    model = QuantileForecaster.fit(p, origin, TRAFFIC)
+    try:
+        model = QuantileForecaster.fit(p, origin, TRAFFIC)
+    except EmptyTrainingSet:
+        return _empty(spark, FORECAST_SCHEMA)
     model.save(_model_path(spark, data_dir, "traffic"))
     origins = p.select("series_id").distinct().withColumn("origin", F.lit(origin).cast("bigint"))
     f = model.predict_at(p, origins, model.stats)

@@ -291,8 +291,12 @@ def eligible_blocks(raw: DataFrame, anchor_date: str = "20240219") -> DataFrame:
 
 def population_eligibility_sample(spark: SparkSession, data_dir: str, fraction: float = 0.05,
                                   seed: int = 42) -> DataFrame:
-    """Eligible blocks with an exact-size seeded sample marked for modelling."""
-    return sampling.mark_sample(eligible_blocks(_raw(spark, data_dir)), fraction, seed)
+    """Eligible blocks with an exact-size seeded sample marked for modelling; the marked ids
+    are stored for later jobs."""
+    from blockcast.session import dataset_store
+    marked = sampling.mark_sample(eligible_blocks(_raw(spark, data_dir)), fraction, seed)
+    marked.write.mode("overwrite").parquet(dataset_store(spark, data_dir, "samples", f"eligible_{fraction}_{seed}"))
+    return marked
 
 
 def sample_holdout_series(spark: SparkSession, data_dir: str, fraction: float = 0.05,
@@ -324,10 +328,16 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def population_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows of eligible blocks with elapsed indexes and calendar features."""
+    from blockcast.plans.ingest import spread
+    from blockcast.session import dataset_store
     raw = _raw(spark, data_dir)
     panel = pop.population_panel(raw).join(
         eligible_blocks(raw).withColumnRenamed("census_id", "series_id"), "series_id", "left_semi")
-    return pop.feature_panel(panel)
+    feats = pop.feature_panel(panel)
+    out = feats.withColumn("day", F.date_format("date", "yyyyMMdd"))
+    (spread(out, ["day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(dataset_store(spark, data_dir, "panels", "population_features")))
+    return feats
 
 
 def select_series(spark: SparkSession, data_dir: str, district: str = "11017595") -> DataFrame:
