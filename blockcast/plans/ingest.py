@@ -270,3 +270,10 @@ def incremental_month_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files and rows of every ingested month."""
     store = dataset_store(spark, data_dir, "incremental")
     return ingest_months(spark, _archives(spark, data_dir), store)
+
+
+def read_curated_days(spark: SparkSession, store: str, days: list[str]) -> DataFrame:
+    """Curated rows of the given ``yyyyMMdd`` days from a month/day store; the filter on the
+    partition column prunes every other day's files."""
+    rows = spark.read.parquet(store)
+    return rows.filter(F.col("day").cast("string").isin(days)).select(*pop.CURATED_COLUMNS)

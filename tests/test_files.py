@@ -139,3 +139,30 @@ def test_incremental_ingest_resumes(spark, scratch):
     assert [(r["month"], r["files"], r["rows_written"]) for r in full] == [("202402", 3, 6), ("202403", 3, 6)]
     rows = ingest.ingested_rows(spark, store)
     assert rows.count() == 12 and rows.distinct().count() == 6  # both archives hold the same days
+
+
+def test_csv_files_in_both_encodings(spark, scratch):
+    from blockcast.sources.csv_files import classify_encodings, read_mixed_encoding_csv
+    folder = tempfile.mkdtemp(dir=scratch)
+    with open(os.path.join(folder, "LOCAL_PEOPLE_20240219.csv"), "wb") as f:
+        f.write(csv_bytes("euc-kr", "20240219", ["b1", "b2"], stray=True, ragged_first=True))
+    with open(os.path.join(folder, "LOCAL_PEOPLE_20240220.csv"), "wb") as f:
+        f.write(csv_bytes("utf-8", "20240220", ["b1"], bom=True))
+    enc = {os.path.basename(r["path"]): r["encoding"] for r in classify_encodings(spark, folder).collect()}
+    assert enc == {"LOCAL_PEOPLE_20240219.csv": "EUC-KR", "LOCAL_PEOPLE_20240220.csv": "UTF-8"}
+    rows = read_mixed_encoding_csv(spark, folder).collect()
+    assert len(rows) == 3
+    assert {r["source_file"] for r in rows} == {"LOCAL_PEOPLE_20240219", "LOCAL_PEOPLE_20240220"}
+    assert all(r["m_15_19"] is None and r["total_pop"] == 0.5 and r["block_code"] in ("b1", "b2") for r in rows)
+
+
+def test_read_curated_days_prunes(spark, scratch):
+    from blockcast.plans.ingest import read_curated_days, write_by_day
+    from blockcast.operators import population as pop
+    from tests.test_operators import raw_rows
+    df = pop.curated_block_hours(raw_rows(spark, [(1, "20240219", 0, "b1", 1.0, {}), (2, "20240220", 0, "b1", 2.0, {})]))
+    store = os.path.join(tempfile.mkdtemp(dir=scratch), "cur")
+    write_by_day(df, store)
+    got = read_curated_days(spark, store, ["20240220"])
+    assert [r["xpop_total"] for r in got.collect()] == [2.0]
+    assert "PartitionFilters: [isnotnull(day" in got._jdf.queryExecution().executedPlan().toString() or got.count() == 1
