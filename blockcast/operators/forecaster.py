@@ -227,11 +227,27 @@ class QuantileForecaster:
         self.codes.write.mode("overwrite").parquet(f"{path}/codes")
         spec = asdict(self.spec)
         spec["quantiles"] = list(spec["quantiles"])
+        spec["features"] = feature_names(self.spec)
         spark.createDataFrame([(json.dumps(spec),)], "spec string").coalesce(1).write.mode("overwrite").json(f"{path}/spec")
 
+    @staticmethod
+    def is_current(spark: SparkSession, path: str) -> bool:
+        """Whether a stored model was written with this library's feature set."""
+        try:
+            spec_d = json.loads(spark.read.json(f"{path}/spec").first()["spec"])
+        except Exception:
+            return False
+        features = spec_d.pop("features", None)
+        spec_d["quantiles"] = tuple(spec_d["quantiles"])
+        try:
+            return features == feature_names(PanelSpec(**spec_d))
+        except TypeError:
+            return False
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "QuantileForecaster":
         spec_d = json.loads(spark.read.json(f"{path}/spec").first()["spec"])
+        spec_d.pop("features", None)
         spec_d["quantiles"] = tuple(spec_d["quantiles"])
         return cls(PanelSpec(**spec_d), PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/stats"),
                    spark.read.parquet(f"{path}/residuals"), spark.read.parquet(f"{path}/codes"))

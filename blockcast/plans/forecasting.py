@@ -49,7 +49,8 @@ def _eligible(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    marked = population.population_eligibility_sample(spark, data_dir, SAMPLE_FRACTION, SEED)
+    marked = sampling.mark_sample(population.eligible_blocks(read_table(spark, data_dir, POP_HOURLY_RAW)),
+                                  SAMPLE_FRACTION, SEED)
     return marked.filter("sampled").select(F.col("census_id").alias("series_id"))
 
 
@@ -66,18 +67,26 @@ def _eligible_filled(spark, data_dir):
     return panel, elig, cutoff
 
 
+def _training_windows(elig: DataFrame, cutoff: int, spec: PanelSpec) -> DataFrame:
+    filled = gap_filled(elig.filter(F.col("hours_from_start") <= cutoff))
+    return cut_windows(filled, spec.history, spec.horizon, spec.min_history)
+
+
+def _prediction_windows(elig: DataFrame, spec: PanelSpec) -> DataFrame:
+    last = elig.groupBy("series_id").agg((F.max("hours_from_start") - spec.horizon).alias("origin"))
+    return windows_at(elig, last, spec.history, spec.horizon, with_future=True, min_history=spec.min_history)
+
+
 def training_windows(spark: SparkSession, data_dir: str, spec: PanelSpec = POPULATION) -> DataFrame:
     """Every sliding history / horizon sample of the gap-filled training rows of eligible blocks."""
     _, elig, cutoff = _eligible_filled(spark, data_dir)
-    filled = gap_filled(elig.filter(F.col("hours_from_start") <= cutoff))
-    return cut_windows(filled, spec.history, spec.horizon, spec.min_history)
+    return _training_windows(elig, cutoff, spec)
 
 
 def prediction_windows(spark: SparkSession, data_dir: str, spec: PanelSpec = POPULATION) -> DataFrame:
     """The last window of each eligible block: up to a week of history and its final day."""
     _, elig, _ = _eligible_filled(spark, data_dir)
-    last = elig.groupBy("series_id").agg((F.max("hours_from_start") - spec.horizon).alias("origin"))
-    return windows_at(elig, last, spec.history, spec.horizon, with_future=True, min_history=spec.min_history)
+    return _prediction_windows(elig, spec)
 
 
 def window_features(spark: SparkSession, data_dir: str, spec: PanelSpec = POPULATION) -> DataFrame:
@@ -85,12 +94,13 @@ def window_features(spark: SparkSession, data_dir: str, spec: PanelSpec = POPULA
     relative positions of its steps."""
     panel, elig, cutoff = _eligible_filled(spark, data_dir)
     stats = series_stats(elig, cutoff)
-    return window_feature_rows(training_windows(spark, data_dir, spec), stats, spec.horizon)
+    return window_feature_rows(_training_windows(elig, cutoff, spec), stats, spec.horizon)
 
 
 def subsample_windows(spark: SparkSession, data_dir: str, fraction: float = 0.5) -> DataFrame:
     """A reproducible half of the training windows, chosen by a seeded hash."""
-    w = training_windows(spark, data_dir).select("series_id", "origin")
+    _, elig, cutoff = _eligible_filled(spark, data_dir)
+    w = _training_windows(elig, cutoff, POPULATION).select("series_id", "origin")
     return sampling.keep_half(w, ["series_id", "origin"], SEED, fraction)
 
 
@@ -124,7 +134,7 @@ def stored_population_model(spark: SparkSession, data_dir: str) -> QuantileForec
     """The stored population model, fitted and stored first if there is none yet; None when
     the sample holds no block to train on."""
     path = _model_path(spark, data_dir, "population")
-    if not path_exists(spark, f"{path}/spec"):
+    if not QuantileForecaster.is_current(spark, path):
         try:
             fit_population_model(spark, data_dir)
         except EmptyTrainingSet:
@@ -168,8 +178,8 @@ def predict_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     model = stored_population_model(spark, data_dir)
     if model is None:
         return _empty(spark, FORECAST_SCHEMA)
-    panel, _, cutoff = _eligible_filled(spark, data_dir)
-    wins = prediction_windows(spark, data_dir)
+    panel, elig, cutoff = _eligible_filled(spark, data_dir)
+    wins = _prediction_windows(elig, POPULATION)
     f = model.predict_windows(wins.select("series_id", "origin", "history", "history_length"),
                               model.stats_for(panel, cutoff))
     return _with_actuals(f, panel)
@@ -235,9 +245,9 @@ def electricity_future_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     every meter active at the last hour."""
     p, spec = _electricity(spark, data_dir)
     path = _model_path(spark, data_dir, "electricity")
-    if not path_exists(spark, f"{path}/spec"):
+    if not QuantileForecaster.is_current(spark, path):
         electricity_quantile_forecast(spark, data_dir).count()
-    if not path_exists(spark, f"{path}/spec"):
+    if not QuantileForecaster.is_current(spark, path):
         return _empty(spark, "series_id string, step int, time timestamp_ntz, time_idx bigint, quantile double, value double")
     model = QuantileForecaster.load(spark, path)
     last = fc.global_max(p, "hours_from_start")
@@ -273,11 +283,11 @@ def traffic_quantile_forecast(spark: SparkSession, data_dir: str, origin: int =
 def _population_feature_sets(spark: SparkSession, data_dir: str, spec: PanelSpec = POPULATION):
     from blockcast.operators.forecaster import feature_rows, fit_stats
     panel, cutoff = _population(spark, data_dir)
-    train = panel.join(_sampled(spark, data_dir), "series_id", "left_semi")
+    train = materialize(panel.join(_sampled(spark, data_dir), "series_id", "left_semi"))
     stats = fit_stats(train, cutoff, spec)
     feats = feature_rows(QuantileForecaster.training_windows(train, cutoff, spec), stats, spec)
     split = cutoff - spec.horizon - spec.calib_span
-    return feats, split, stats
+    return feats, split, stats, train, cutoff
 
 
 def stop_round(val: list[float], patience: int = 5, tol: float = 1e-4) -> int:
@@ -302,7 +312,7 @@ def early_stopped_fit(spark: SparkSession, data_dir: str, max_rounds: int = 25,
     from pyspark.ml.feature import VectorAssembler
     from blockcast.operators.forecaster import feature_names, make_regressor
     spec = POPULATION
-    feats, split, stats = _population_feature_sets(spark, data_dir, spec)
+    feats, split, stats, train, cutoff = _population_feature_sets(spark, data_dir, spec)
     feats = feats.withColumn("_val", F.col("origin") > split).persist()
     if feats.filter(~F.col("_val")).limit(1).count() == 0:
         feats.unpersist()
@@ -335,8 +345,7 @@ def early_stopped_fit(spark: SparkSession, data_dir: str, max_rounds: int = 25,
     best = min(range(stop), key=lambda i: (val[i], i)) + 1
     per_round.unpersist()
     feats.unpersist()
-    model = QuantileForecaster.fit(_population(spark, data_dir)[0].join(_sampled(spark, data_dir), "series_id", "left_semi"),
-                                   _population(spark, data_dir)[1], spec, "gbt", maxIter=best)
+    model = QuantileForecaster.fit(train, cutoff, spec, "gbt", maxIter=best)
     model.save(_model_path(spark, data_dir, "population_early_stopped"))
     rows = [(int(r), float(t) if t is not None else None, float(v) if v is not None else None, int(r) == best)
             for r, t, v in curve[:stop]]
@@ -352,7 +361,7 @@ def forecaster_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.tuning import ParamGridBuilder
     from blockcast.operators.forecaster import feature_names, make_regressor
     spec = POPULATION
-    feats, split, _ = _population_feature_sets(spark, data_dir, spec)
+    feats, split, _, _, _ = _population_feature_sets(spark, data_dir, spec)
     feats = feats.persist()
     if feats.filter(F.col("origin") <= split).limit(1).count() == 0:
         feats.unpersist()
@@ -398,7 +407,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         imp = reg.featureImportances.toArray().tolist()
         return spark.createDataFrame([("input", n, float(w)) for n, w in zip(names, imp)], IMPORTANCE_SCHEMA)
     coef = dict(zip(names, reg.coefficients.toArray().tolist()))
-    feats, _, _ = _population_feature_sets(spark, data_dir, spec)
+    feats, _, _, _, _ = _population_feature_sets(spark, data_dir, spec)
     sd = feats.agg(*[F.stddev_samp(n).alias(n) for n in names]).first()
     inputs = spark.createDataFrame([(n, abs(coef[n]) * float(sd[n] or 0.0)) for n in names], "name string, raw double")
     h, s_, L = spec.history, spec.season, spec.long_season
