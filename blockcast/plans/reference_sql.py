@@ -17,6 +17,7 @@ _SNIPPETS = {
     "{eligible}": ["_eligible"],
     "{meters}": ["_meters"],
     "{traffic}": ["_traffic"],
+    "{listing}": ["_listing"],
 }
 
 

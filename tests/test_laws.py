@@ -102,3 +102,31 @@ def test_subsample_half(spark, sf01):
     w = forecasting.training_windows(spark, sf01).count()
     kept = forecasting.subsample_windows(spark, sf01).count()
     assert w >= 1000 and 0.45 * w <= kept <= 0.55 * w
+
+
+def _check_forecast(df, panel, idx, nonneg=True):
+    df = df.cache()
+    assert df.count() > 0
+    per = df.groupBy("series_id", "step").agg(
+        F.array_sort(F.collect_list(F.struct("quantile", "value"))).alias("a")).collect()
+    for r in per:
+        vals = [x["value"] for x in r["a"]]
+        assert len(vals) == 7 and vals == sorted(vals)
+    if nonneg:
+        assert df.filter("value < 0").count() == 0
+    last = panel.select("series_id", F.col(idx).alias("origin"), F.col("y").alias("last"))
+    m = df.filter("quantile = 0.5 AND actual IS NOT NULL").join(last, ["series_id", "origin"]).agg(
+        F.avg(F.abs(F.col("actual") - F.col("value"))).alias("model"),
+        F.avg(F.abs(F.col("actual") - F.col("last"))).alias("naive")).first()
+    assert m["model"] < m["naive"]
+
+
+def test_forecasts_beat_last_value(spark, sf01):
+    panel, _ = forecasting._population(spark, sf01)
+    _check_forecast(forecasting.population_quantile_forecast(spark, sf01), panel, "hours_from_start")
+    e, _ = forecasting._electricity(spark, sf01)
+    _check_forecast(forecasting.electricity_quantile_forecast(spark, sf01), e, "hours_from_start")
+    t = forecasting._traffic(spark, sf01)
+    _check_forecast(forecasting.traffic_quantile_forecast(spark, sf01), t, "time_idx", nonneg=False)
+    saved = forecasting.save_load_model(spark, sf01)
+    assert saved.count() > 0 and saved.filter("value_before <> value_after OR value_after IS NULL").count() == 0
