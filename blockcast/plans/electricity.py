@@ -129,3 +129,24 @@ def mae_by_series(spark: SparkSession, data_dir: str, horizon: int = HORIZON) ->
     cutoff = fc.global_max(p, "hours_from_start") - horizon
     s = fc.naive_scores(p, cutoff, series="consumer_id", y="power_usage")
     return s.select(F.col("series_id").alias("consumer_id"), "n", "mae")
+
+
+def meter_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter with an active range: first and last active hour, hours in the range, hours
+    whose mean was zero or missing (outages, filled with 0 in the panel) and the longest run
+    of consecutive outage hours.  Runs are found as gaps-and-islands: within one meter,
+    index minus the rank among outage hours is constant along a run."""
+    from pyspark.sql import Window
+    h = panels.hourly_means(clean_readings(spark, data_dir))
+    h = h.select("consumer_id", "_bin", "time", F.nullif(F.col("mean"), F.lit(0.0)).alias("v"))
+    t = panels.trim_active_range(h.withColumn("_out", F.col("v").isNull()), "consumer_id", "_bin", "v")
+    w = Window.partitionBy("consumer_id", "_out").orderBy("_bin")
+    runs = t.withColumn("_run", F.col("_bin") - F.row_number().over(w))
+    run_len = runs.filter("_out").groupBy("consumer_id", "_run").agg(F.count(F.lit(1)).alias("_len"))
+    longest = run_len.groupBy("consumer_id").agg(F.max("_len").alias("longest_outage"))
+    per = t.groupBy("consumer_id").agg(
+        F.min("time").alias("active_from"), F.max("time").alias("active_to"),
+        F.count(F.lit(1)).alias("hours"), F.count_if("_out").alias("outage_hours"))
+    return per.join(longest, "consumer_id", "left").select(
+        "consumer_id", "active_from", "active_to", "hours", "outage_hours",
+        F.coalesce("longest_outage", F.lit(0)).cast("bigint").alias("longest_outage"))

@@ -427,3 +427,14 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         return df.select(F.lit(kind).alias("kind"), "name", (F.col("raw") / total).alias("weight"))
 
     return share(inputs, "input").unionByName(share(positions, "position"))
+
+
+def forecast_mae_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sampled block: hours scored, mean absolute error of the learned median forecast of
+    the final 24 hours and of the last-value forecast from the same origin."""
+    f = population_quantile_forecast(spark, data_dir).filter("quantile = 0.5 AND actual IS NOT NULL")
+    panel, _ = _population(spark, data_dir)
+    last = panel.select("series_id", F.col("hours_from_start").alias("origin"), F.col("y").alias("last"))
+    return f.join(last, ["series_id", "origin"]).groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("actual") - F.col("value"))).alias("mae_model"),
+        F.avg(F.abs(F.col("actual") - F.col("last"))).alias("mae_last_value"))

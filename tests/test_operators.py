@@ -158,3 +158,21 @@ def test_windows_at_equals_full_cut(spark):
     brute = cut_windows(gap_filled(panel), 12, 4, 1, need_future=False).join(some, key, "left_semi")
     got = windows_at(panel, some, 12, 4)
     assert sorted((r[0], r[1], tuple(r[3])) for r in brute.collect()) == sorted((r[0], r[1], tuple(r[3])) for r in got.collect())
+
+
+def test_meter_outages_against_python(spark, sf001):
+    from blockcast.plans import electricity
+    panel = electricity.trim_active_range(spark, sf001).toPandas()
+    zero = electricity.zero_to_null(spark, sf001).toPandas()
+    out = {r["consumer_id"]: r for r in electricity.meter_outages(spark, sf001).collect()}
+    assert set(out) == set(panel["consumer_id"])
+    for cid, g in panel.groupby("consumer_id"):
+        g = g.sort_values("time")
+        z = zero[zero["consumer_id"] == cid].set_index("time")["mean"]
+        flags = [bool(np.isnan(z.loc[t])) if z.loc[t] is not None else True for t in g["time"]]
+        longest, cur = 0, 0
+        for f in flags:
+            cur = cur + 1 if f else 0
+            longest = max(longest, cur)
+        r = out[cid]
+        assert (r["hours"], r["outage_hours"], r["longest_outage"]) == (len(g), sum(flags), longest)
