@@ -47,19 +47,25 @@ def _expander(with_content: bool, csv_only: bool):
                                 yield (f"{info.filename}/{j.filename}", j.file_size,
                                        iz.read(j) if with_content else None)
 
+    columns = ["archive_id", "archive_name", "path", "member_pos", "size", "is_csv", "content"]
+
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for aid, name, content in zip(pdf["archive_id"], pdf["archive_name"], pdf["content"]):
-                out = []
+                listing_rows = []
                 for pos, (path, size, data) in enumerate(members(bytes(content))):
                     is_csv = path.lower().endswith(".csv")
                     if csv_only and not is_csv:
                         continue
-                    out.append((aid, name, path, pos, size, is_csv, data))
-                if out:
-                    # one archive's members per batch keeps task memory bounded by one archive
-                    yield pd.DataFrame(out, columns=["archive_id", "archive_name", "path", "member_pos",
-                                                     "size", "is_csv", "content"])
+                    row = (aid, name, path, pos, size, is_csv, data)
+                    if with_content:
+                        # one member per batch: task memory is bounded by the largest member,
+                        # not by the whole uncompressed archive
+                        yield pd.DataFrame([row], columns=columns)
+                    else:
+                        listing_rows.append(row)
+                if listing_rows:
+                    yield pd.DataFrame(listing_rows, columns=columns)
     return expand
 
 
