@@ -3,18 +3,24 @@ traffic panels, stored-model scoring, early stopping, tuning and feature importa
 
 from __future__ import annotations
 
+import json
+
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockcast.operators import forecast as fc
 from blockcast.operators import sampling
 from blockcast.operators.forecaster import (ELECTRICITY, POPULATION, TRAFFIC, EmptyTrainingSet, PanelSpec,
-                                            QuantileForecaster, with_base_time)
+                                            QuantileForecaster, feature_names, feature_rows, fit_stats,
+                                            make_regressor, with_base_time)
 from blockcast.operators.panels import fill_missing_steps as fill_steps
 from blockcast.operators.windows import cut_windows, gap_filled, series_stats, windows_at
 from blockcast.operators.windows import window_features as window_feature_rows
 from blockcast.plans import electricity, population, traffic
-from blockcast.session import dataset_store, path_exists
+from blockcast.session import dataset_store
 from blockcast.sources.tables import POP_HOURLY_RAW, read_table
 
 FORECAST_SCHEMA = ("series_id string, origin bigint, step int, time_idx bigint, quantile double, "
@@ -281,7 +287,6 @@ def traffic_quantile_forecast(spark: SparkSession, data_dir: str, origin: int =
 # ---------------------------------------------------------------- early stopping, tuning, importance
 
 def _population_feature_sets(spark: SparkSession, data_dir: str, spec: PanelSpec = POPULATION):
-    from blockcast.operators.forecaster import feature_rows, fit_stats
     panel, cutoff = _population(spark, data_dir)
     train = materialize(panel.join(_sampled(spark, data_dir), "series_id", "left_semi"))
     stats = fit_stats(train, cutoff, spec)
@@ -308,9 +313,6 @@ def early_stopped_fit(spark: SparkSession, data_dir: str, max_rounds: int = 25,
     """Boosted trees trained round by round; per round the mean quantile loss on training
     and validation windows.  Training stops after ``patience`` rounds without a ``tol``
     gain and the best round's model is stored."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import VectorAssembler
-    from blockcast.operators.forecaster import feature_names, make_regressor
     spec = POPULATION
     feats, split, stats, train, cutoff = _population_feature_sets(spark, data_dir, spec)
     feats = feats.withColumn("_val", F.col("origin") > split).persist()
@@ -355,11 +357,6 @@ def early_stopped_fit(spark: SparkSession, data_dir: str, max_rounds: int = 25,
 def forecaster_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """A grid of regressors and settings, each fitted on the earlier windows and scored by
     mean quantile loss on the later (validation) windows; every trial and the best one."""
-    import json
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.tuning import ParamGridBuilder
-    from blockcast.operators.forecaster import feature_names, make_regressor
     spec = POPULATION
     feats, split, _, _, _ = _population_feature_sets(spark, data_dir, spec)
     feats = feats.persist()
@@ -396,7 +393,6 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of each model input (|coefficient| x input deviation, shares summing to 1) and
     of each history position (the linear model's effective weight on that lag, averaged over
     steps, shares summing to 1) in the stored population model."""
-    from blockcast.operators.forecaster import feature_names
     spec = POPULATION
     model = stored_population_model(spark, data_dir)
     if model is None:

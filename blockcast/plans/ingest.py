@@ -12,7 +12,7 @@ from blockcast.functions import bands
 from blockcast.functions.headers import EXPECTED_HEADER
 from blockcast.functions.time import compose_time
 from blockcast.operators import population as pop
-from blockcast.session import dataset_store, list_dir, path_exists, write_marker
+from blockcast.session import dataset_store, list_dir, write_marker
 from blockcast.sources import archives, listing
 from blockcast.sources.tables import LISTING_PAGES, POP_ARCHIVES, POP_HOURLY_RAW, read_table
 
