@@ -55,6 +55,9 @@ ELECTRICITY = PanelSpec()
 TRAFFIC = PanelSpec(history=24, horizon=12, min_history=24, season=12, long_season=24,
                     transform="standard", calendar="monthly", calib_span=12, idx="time_idx")
 
+#: Accuracy of the residual quantile sketches (relative rank error 1 / accuracy).
+RESIDUAL_ACCURACY = 10000
+
 BASE_FEATURES = ["last", "lag_season", "lag_long", "mean_season", "mean_history", "step_frac"]
 HOURLY_FEATURES = ["hour_sin", "hour_cos", "hour2_sin", "hour2_cos", "dow_sin", "dow_cos", "weekend"]
 MONTHLY_FEATURES = ["month_sin", "month_cos"]
@@ -183,9 +186,13 @@ class QuantileForecaster:
 
     @staticmethod
     def _residual_quantiles(model: PipelineModel, rows: DataFrame, spec: PanelSpec) -> DataFrame:
-        qs = F.array(*[F.lit(q) for q in spec.quantiles])
+        """Per step, quantiles of the calibration residuals.  A step's residuals grow with the
+        number of series, so they go through ``percentile_approx``: a bounded sketch per
+        task, merged across tasks (relative rank error 1e-4), never one task holding them all."""
         scored = model.transform(rows).filter(F.col("label").isNotNull())
-        return scored.groupBy("step").agg(F.percentile(F.col("label") - F.col("prediction"), qs).alias("offsets"))
+        return scored.groupBy("step").agg(
+            F.percentile_approx(F.col("label") - F.col("prediction"), list(spec.quantiles), RESIDUAL_ACCURACY)
+            .alias("offsets"))
 
     # ------------------------------------------------------------ scoring
     def stats_for(self, panel: DataFrame, cutoff: int) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from blockcast.operators import forecast as fc
 from blockcast.operators import sampling
 from blockcast.operators.forecaster import (ELECTRICITY, POPULATION, TRAFFIC, EmptyTrainingSet, PanelSpec,
-                                            QuantileForecaster, feature_names, feature_rows, fit_stats,
+                                            RESIDUAL_ACCURACY, QuantileForecaster, feature_names, feature_rows,
+                                            fit_stats,
                                             make_regressor, with_base_time)
 from blockcast.operators.panels import fill_missing_steps as fill_steps
 from blockcast.operators.windows import cut_windows, gap_filled, series_stats, windows_at
@@ -335,7 +336,8 @@ def early_stopped_fit(spark: SparkSession, data_dir: str, max_rounds: int = 25,
         F.aggregate(F.slice("_c", 1, F.col("round")), F.lit(0.0), lambda a, v: a + v).alias("pred"))
     per_round = per_round.withColumn("_r", F.col("label") - F.col("pred")).persist()
     qs = F.array(*[F.lit(q) for q in spec.quantiles])
-    offsets = per_round.filter(~F.col("_val")).groupBy("round", "step").agg(F.percentile("_r", qs).alias("_o"))
+    offsets = per_round.filter(~F.col("_val")).groupBy("round", "step").agg(
+        F.percentile_approx("_r", list(spec.quantiles), RESIDUAL_ACCURACY).alias("_o"))
     pin = F.aggregate(F.arrays_zip(qs.alias("q"), F.col("_o").alias("o")), F.lit(0.0),
                       lambda a, z: a + F.greatest(z["q"] * (F.col("_r") - z["o"]), (z["q"] - 1) * (F.col("_r") - z["o"])))
     losses = per_round.join(F.broadcast(offsets), ["round", "step"]).groupBy("round").agg(
