@@ -67,11 +67,12 @@ def store_root(spark: SparkSession) -> str:
 
 
 def dataset_store(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A folder for one input dataset's stored outputs, so loads of different datasets
-    never mix."""
+    """A folder for one input dataset's stored outputs, so loads of different datasets (and
+    layouts of different library versions) never mix."""
+    from blockcast import __version__
     norm = data_dir.rstrip("/")
     tag = os.path.basename(norm) + "-" + hashlib.sha1(norm.encode()).hexdigest()[:8]
-    return "/".join([store_root(spark), tag, *parts])
+    return "/".join([store_root(spark), f"v{__version__}", tag, *parts])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
