@@ -43,9 +43,6 @@ def test_parse_listing(spark):
     assert [(r["month"], r["seq_no"]) for r in first] == [("202402", "0123")]
 
 
-KOREAN_HEADER = None
-
-
 def korean_header() -> list[str]:
     """Source header names rebuilt from the normalisation rules, in delivery order."""
     inv = {dst: src for src, dst in HEADER_RULES if dst}
@@ -63,6 +60,7 @@ def korean_header() -> list[str]:
 
 
 def csv_bytes(encoding: str, day: str, blocks: list[str], bom=False, stray=False, ragged_first=False) -> bytes:
+    """A delivery file made up for the test, with the requested encoding quirks."""
     header = ",".join(f'"{n}"' for n in korean_header())
     if stray:
         header = "?" + header

@@ -16,6 +16,7 @@ from tests.test_operators import RAW_SCHEMA
 
 
 def write_tables(spark, scratch, lines, registry):
+    """Population lines and a block registry made up for the test, written as input tables."""
     d = tempfile.mkdtemp(dir=scratch)
     rows = []
     for line_id, adm, block, date, slot in lines:

@@ -20,7 +20,7 @@ RAW_SCHEMA = ("line_id bigint, src_file string, base_date string, time_slot int,
 
 def raw_rows(spark, rows):
     """Raw population lines from (line_id, date, slot, block, total, {band: value}) tuples; every
-    band not given is 1.0."""
+    band not given is 1.0.  The lines are made up for the tests."""
     out = []
     for line_id, date, slot, block, total, given in rows:
         counts = [total] + [given.get(c, 1.0) for c in bands.RAW_COUNT_COLUMNS[1:]]
