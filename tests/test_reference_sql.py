@@ -99,5 +99,14 @@ def test_every_reference_sql_has_a_job():
 def test_matches_reference_sql(spark, sf001, name):
     expected = duck(sf001).execute(reference_sql(name)).df()
     actual = JOBS[name](spark, sf001).toPandas()
-    assert list(actual.columns) == list(expected.columns) or set(expected.columns) <= set(actual.columns)
+    assert list(actual.columns) == list(expected.columns)
+    assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", available())
+def test_matches_reference_sql_on_odd_rows(spark, name):
+    """The same on the small copy with nulls, repeated rows and repeated keys."""
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    expected = duck(d).execute(reference_sql(name)).df()
+    actual = JOBS[name](spark, d).toPandas()
     assert_same_rows(actual, expected)
