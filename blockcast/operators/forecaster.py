@@ -22,7 +22,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockcast.functions.numeric import inverse_softplus, softplus
@@ -129,6 +129,47 @@ def feature_rows(windows: DataFrame, stats: DataFrame, spec: PanelSpec, with_lab
     return w.select(*out)
 
 
+def training_feature_rows(train: DataFrame, stats: DataFrame, spec: PanelSpec) -> DataFrame:
+    """The rows ``feature_rows`` gives for every training window, built from bounded frames
+    of the gap-filled panel: the last season of values, a horizon-long frame one long season
+    back, two sliding means and the next ``horizon`` labels.  No full history array is built
+    per origin, so memory per row is O(horizon + season) instead of O(history)."""
+    idx, H, S, LS, HI = spec.idx, spec.horizon, spec.season, spec.long_season, spec.history
+    filled = gap_filled(train, idx=idx).join(stats, "series_id", "inner")
+    z = filled.withColumn("_z", (to_model_scale(F.col("y"), spec) - F.col("center")) / F.col("scale"))
+    w = Window.partitionBy("series_id").orderBy(idx)
+    rows = z.select(
+        "series_id", F.col(idx).cast("bigint").alias("origin"), "center", "scale",
+        F.row_number().over(w).alias("_n"),
+        F.collect_list("_z").over(w.rowsBetween(-(S - 1), 0)).alias("_recent"),
+        F.collect_list("_z").over(w.rowsBetween(-(LS - 1), -(LS - H))).alias("_long"),
+        F.avg("_z").over(w.rowsBetween(-(HI - 1), 0)).alias("mean_history"),
+        F.collect_list("_z").over(w.rowsBetween(1, H)).alias("_f"))
+    rows = rows.filter((F.col("_n") >= spec.min_history) & (F.size("_f") == H))
+    rows = rows.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(H))))
+    n_hist = F.least(F.col("_n"), F.lit(HI))
+    last = F.element_at("_recent", -1)
+    d_s = S - F.col("step")
+    i_s = F.size("_recent") - d_s  # 1-based position of the value d_s hours back
+    lag_s = F.when((d_s <= n_hist - 1) & (i_s >= 1), F.element_at("_recent", F.greatest(i_s, F.lit(1)))).otherwise(last)
+    d_l = LS - F.col("step")
+    j_l = F.col("step") - H + F.size("_long")  # 1-based position in the long frame
+    lag_l = F.when((d_l <= n_hist - 1) & (j_l >= 1), F.element_at("_long", F.greatest(j_l, F.lit(1)))).otherwise(lag_s)
+    cols = {
+        "last": last, "lag_season": lag_s, "lag_long": lag_l,
+        "mean_season": F.aggregate("_recent", F.lit(0.0), lambda a, v: a + v) / F.size("_recent"),
+        "mean_history": F.col("mean_history"),
+        "step_frac": F.col("step") / F.lit(float(H)),
+    }
+    t_idx = (F.col("origin") + F.col("step")).cast("bigint")
+    cols.update(_calendar(t_idx, spec))
+    out = [F.col("series_id"), F.col("origin"), F.col("step").cast("int"), t_idx.alias("time_idx"),
+           F.col("center"), F.col("scale"), last.alias("last_z")]
+    out += [cols[n].alias(n) for n in feature_names(spec)]
+    out.append(F.element_at("_f", F.col("step")).alias("label"))
+    return rows.select(*out)
+
+
 def make_regressor(kind: str, **params):
     if kind == "gbt":
         defaults = dict(maxIter=30, maxDepth=4, stepSize=0.1, seed=42, subsamplingRate=1.0)
@@ -164,7 +205,7 @@ class QuantileForecaster:
         are held back to calibrate residual quantiles."""
         spark = panel.sparkSession
         stats = fit_stats(panel, cutoff, spec).persist()
-        feats = feature_rows(cls.training_windows(panel, cutoff, spec), stats, spec).persist()
+        feats = training_feature_rows(panel.filter(F.col(spec.idx) <= cutoff), stats, spec).persist()
         split = cutoff - spec.horizon - spec.calib_span
         sizes = feats.agg(F.count_if(F.col("origin") <= split).alias("fit"),
                           F.count_if(F.col("origin") > split).alias("cal")).first()

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from blockcast.operators import forecast as fc
 from blockcast.operators import sampling
 from blockcast.operators.forecaster import (ELECTRICITY, POPULATION, TRAFFIC, EmptyTrainingSet, PanelSpec,
-                                            RESIDUAL_ACCURACY, QuantileForecaster, feature_names, feature_rows,
-                                            fit_stats,
+                                            RESIDUAL_ACCURACY, QuantileForecaster, feature_names, fit_stats,
+                                            training_feature_rows,
                                             make_regressor, with_base_time)
 from blockcast.operators.panels import fill_missing_steps as fill_steps
 from blockcast.operators.windows import cut_windows, gap_filled, series_stats, windows_at
@@ -291,7 +291,7 @@ def _population_feature_sets(spark: SparkSession, data_dir: str, spec: PanelSpec
     panel, cutoff = _population(spark, data_dir)
     train = materialize(panel.join(_sampled(spark, data_dir), "series_id", "left_semi"))
     stats = fit_stats(train, cutoff, spec)
-    feats = feature_rows(QuantileForecaster.training_windows(train, cutoff, spec), stats, spec)
+    feats = training_feature_rows(train.filter(F.col(spec.idx) <= cutoff), stats, spec)
     split = cutoff - spec.horizon - spec.calib_span
     return feats, split, stats, train, cutoff
 

@@ -65,3 +65,32 @@ def test_forecaster_laws(spark, seasonal, scratch):
         F.max("hours_from_start").alias("origin")), loaded.stats_for(held, cutoff))
     assert h.count() == 24 * 7
     assert loaded.codes.filter("series_id = 's5'").count() == 0
+
+
+@pytest.mark.parametrize("shape", [(72, 12, 30, 24, 48), (168, 24, 84, 24, 168), (24, 12, 24, 12, 24)])
+def test_training_features_match_window_features(spark, shape):
+    from blockcast.operators.forecaster import PanelSpec, feature_names, feature_rows, fit_stats, training_feature_rows
+    from blockcast.operators.windows import cut_windows, gap_filled
+    rng = np.random.default_rng(11)
+    rows = []
+    for s in range(4):
+        start = int(rng.integers(0, 30))
+        for t in range(start, 24 * 14):
+            if rng.random() < 0.1 and t not in (start, 24 * 14 - 1):
+                continue  # gaps
+            rows.append((f"s{s}", t, float(abs(rng.normal(50, 10)))))
+    panel = spark.createDataFrame(rows, "series_id string, hours_from_start long, y double")
+    history, horizon, min_history, season, long_season = shape
+    spec = PanelSpec(history=history, horizon=horizon, min_history=min_history, season=season,
+                     long_season=long_season)
+    cutoff = 24 * 14 - 1
+    stats = fit_stats(panel, cutoff, spec)
+    brute = feature_rows(cut_windows(gap_filled(panel), spec.history, spec.horizon, spec.min_history), stats, spec)
+    fast = training_feature_rows(panel, stats, spec)
+    cols = ["series_id", "origin", "step", "label", *feature_names(spec)]
+    a = {(r["series_id"], r["origin"], r["step"]): r for r in brute.select(*cols).collect()}
+    b = {(r["series_id"], r["origin"], r["step"]): r for r in fast.select(*cols).collect()}
+    assert len(a) > 500 and set(a) == set(b)
+    for k, r in a.items():
+        for c in cols[3:]:
+            assert r[c] == pytest.approx(b[k][c], rel=1e-9, abs=1e-9), (k, c)
