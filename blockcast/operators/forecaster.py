@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from blockcast.functions.numeric import inverse_softplus, softplus
 from blockcast.operators.forecast import QUANTILES
 from blockcast.operators.star import dense_codes
-from blockcast.operators.windows import cut_windows, gap_filled, series_stats, windows_at
+from blockcast.operators.windows import gap_filled, series_stats, windows_at
 
 
 @dataclass(frozen=True)
@@ -192,12 +192,6 @@ class QuantileForecaster:
         self.spec, self.model, self.stats, self.residuals, self.codes = spec, model, stats, residuals, codes
 
     # ------------------------------------------------------------ fitting
-    @classmethod
-    def training_windows(cls, panel: DataFrame, cutoff: int, spec: PanelSpec) -> DataFrame:
-        train = panel.filter(F.col(spec.idx) <= cutoff)
-        filled = gap_filled(train, idx=spec.idx)
-        return cut_windows(filled, spec.history, spec.horizon, spec.min_history, idx=spec.idx)
-
     @classmethod
     def fit(cls, panel: DataFrame, cutoff: int, spec: PanelSpec, regressor: str = "linear",
             **params) -> "QuantileForecaster":
