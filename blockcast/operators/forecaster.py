@@ -45,6 +45,8 @@ class PanelSpec:
     calib_span: int = 48
     idx: str = "hours_from_start"
     quantiles: tuple[float, ...] = QUANTILES
+    #: optional known inputs, chosen at fit time from the span the training rows cover
+    calendar_inputs: tuple[str, ...] = ()
 
 
 #: Hourly population counts per block.
@@ -59,12 +61,30 @@ TRAFFIC = PanelSpec(history=24, horizon=12, min_history=24, season=12, long_seas
 RESIDUAL_ACCURACY = 10000
 
 BASE_FEATURES = ["last", "lag_season", "lag_long", "mean_season", "mean_history", "step_frac"]
+#: Known inputs of the target time always used: hour of day and weekday (hourly panels),
+#: month of year (monthly panels).
 HOURLY_FEATURES = ["hour_sin", "hour_cos", "hour2_sin", "hour2_cos", "dow_sin", "dow_cos", "weekend"]
 MONTHLY_FEATURES = ["month_sin", "month_cos"]
+#: Optional known inputs (day of month, month of year, the index in years as a trend) and the
+#: training span, in index units, each needs: an input enters the model only when the
+#: training rows cover its cycle at least twice, since a single pass cannot be learned.
+OPTIONAL_INPUTS = {
+    "hourly": (("dom", ["dom_sin", "dom_cos"], 2 * 31 * 24), ("month", ["month_sin", "month_cos"], 2 * 8760),
+               ("index", ["index_years"], 2 * 8760)),
+    "monthly": (("index", ["index_years"], 24),),
+}
 
 
 def feature_names(spec: PanelSpec) -> list[str]:
-    return BASE_FEATURES + (HOURLY_FEATURES if spec.calendar == "hourly" else MONTHLY_FEATURES)
+    core = HOURLY_FEATURES if spec.calendar == "hourly" else MONTHLY_FEATURES
+    extra = [c for name, cols, _ in OPTIONAL_INPUTS[spec.calendar] if name in spec.calendar_inputs for c in cols]
+    return BASE_FEATURES + core + extra
+
+
+def choose_calendar_inputs(spec: PanelSpec, span: int) -> PanelSpec:
+    """The spec with the optional inputs whose cycle the training span covers twice."""
+    chosen = tuple(name for name, _, need in OPTIONAL_INPUTS[spec.calendar] if span >= need)
+    return replace(spec, calendar_inputs=chosen)
 
 
 def to_model_scale(y: Column, spec: PanelSpec) -> Column:
@@ -84,14 +104,20 @@ def _calendar(t_idx: Column, spec: PanelSpec) -> dict[str, Column]:
     two_pi = 2 * math.pi
     if spec.calendar == "monthly":
         m = F.pmod(t_idx - 1, F.lit(12)).cast("double")
-        return {"month_sin": F.sin(m * two_pi / 12), "month_cos": F.cos(m * two_pi / 12)}
+        return {"month_sin": F.sin(m * two_pi / 12), "month_cos": F.cos(m * two_pi / 12),
+                "index_years": t_idx.cast("double") / 12.0}
     ts = F.timestamp_add("HOUR", t_idx, F.lit(spec.base_time).cast("timestamp_ntz"))
     h = F.hour(ts).cast("double")
     d = F.weekday(ts).cast("double")
+    dom = (F.dayofmonth(ts) - 1).cast("double")
+    mon = (F.month(ts) - 1).cast("double")
     return {"hour_sin": F.sin(h * two_pi / 24), "hour_cos": F.cos(h * two_pi / 24),
             "hour2_sin": F.sin(h * 2 * two_pi / 24), "hour2_cos": F.cos(h * 2 * two_pi / 24),
             "dow_sin": F.sin(d * two_pi / 7), "dow_cos": F.cos(d * two_pi / 7),
-            "weekend": (d >= 5).cast("double")}
+            "weekend": (d >= 5).cast("double"),
+            "dom_sin": F.sin(dom * two_pi / 31), "dom_cos": F.cos(dom * two_pi / 31),
+            "month_sin": F.sin(mon * two_pi / 12), "month_cos": F.cos(mon * two_pi / 12),
+            "index_years": t_idx.cast("double") / 8760.0}
 
 
 def feature_rows(windows: DataFrame, stats: DataFrame, spec: PanelSpec, with_label: bool = True) -> DataFrame:
@@ -198,6 +224,9 @@ class QuantileForecaster:
         """Fit on windows whose future ends by ``cutoff``; the latest ``calib_span`` origins
         are held back to calibrate residual quantiles."""
         spark = panel.sparkSession
+        bounds = panel.filter(F.col(spec.idx) <= cutoff).agg(F.min(spec.idx), F.max(spec.idx)).first()
+        span = int(bounds[1] - bounds[0]) if bounds[0] is not None else 0
+        spec = choose_calendar_inputs(spec, span)
         stats = fit_stats(panel, cutoff, spec).persist()
         feats = training_feature_rows(panel.filter(F.col(spec.idx) <= cutoff), stats, spec).persist()
         split = cutoff - spec.horizon - spec.calib_span
@@ -269,6 +298,7 @@ class QuantileForecaster:
         self.codes.write.mode("overwrite").parquet(f"{path}/codes")
         spec = asdict(self.spec)
         spec["quantiles"] = list(spec["quantiles"])
+        spec["calendar_inputs"] = list(spec["calendar_inputs"])
         spec["features"] = feature_names(self.spec)
         spark.createDataFrame([(json.dumps(spec),)], "spec string").coalesce(1).write.mode("overwrite").json(f"{path}/spec")
 
@@ -281,6 +311,7 @@ class QuantileForecaster:
             return False
         features = spec_d.pop("features", None)
         spec_d["quantiles"] = tuple(spec_d["quantiles"])
+        spec_d["calendar_inputs"] = tuple(spec_d.get("calendar_inputs", ()))
         try:
             return features == feature_names(PanelSpec(**spec_d))
         except TypeError:
@@ -291,6 +322,7 @@ class QuantileForecaster:
         spec_d = json.loads(spark.read.json(f"{path}/spec").first()["spec"])
         spec_d.pop("features", None)
         spec_d["quantiles"] = tuple(spec_d["quantiles"])
+        spec_d["calendar_inputs"] = tuple(spec_d.get("calendar_inputs", ()))
         return cls(PanelSpec(**spec_d), PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/stats"),
                    spark.read.parquet(f"{path}/residuals"), spark.read.parquet(f"{path}/codes"))
 

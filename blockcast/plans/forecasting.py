@@ -4,6 +4,7 @@ traffic panels, stored-model scoring, early stopping, tuning and feature importa
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from blockcast.operators import forecast as fc
 from blockcast.operators import sampling
 from blockcast.operators.forecaster import (ELECTRICITY, POPULATION, TRAFFIC, EmptyTrainingSet, PanelSpec,
-                                            RESIDUAL_ACCURACY, QuantileForecaster, feature_names, fit_stats,
-                                            training_feature_rows,
+                                            RESIDUAL_ACCURACY, QuantileForecaster, choose_calendar_inputs,
+                                            feature_names, fit_stats, training_feature_rows,
                                             make_regressor, with_base_time)
 from blockcast.operators.panels import fill_missing_steps as fill_steps
 from blockcast.operators.windows import cut_windows, gap_filled, series_stats, windows_at
@@ -290,10 +291,12 @@ def traffic_quantile_forecast(spark: SparkSession, data_dir: str, origin: int =
 def _population_feature_sets(spark: SparkSession, data_dir: str, spec: PanelSpec = POPULATION):
     panel, cutoff = _population(spark, data_dir)
     train = materialize(panel.join(_sampled(spark, data_dir), "series_id", "left_semi"))
+    bounds = train.filter(F.col(spec.idx) <= cutoff).agg(F.min(spec.idx), F.max(spec.idx)).first()
+    spec = choose_calendar_inputs(spec, int(bounds[1] - bounds[0]) if bounds[0] is not None else 0)
     stats = fit_stats(train, cutoff, spec)
     feats = training_feature_rows(train.filter(F.col(spec.idx) <= cutoff), stats, spec)
     split = cutoff - spec.horizon - spec.calib_span
-    return feats, split, stats, train, cutoff
+    return feats, split, stats, train, cutoff, spec
 
 
 def stop_round(val: list[float], patience: int = 5, tol: float = 1e-4) -> int:
@@ -315,7 +318,7 @@ def early_stopped_fit(spark: SparkSession, data_dir: str, max_rounds: int = 25,
     and validation windows.  Training stops after ``patience`` rounds without a ``tol``
     gain and the best round's model is stored."""
     spec = POPULATION
-    feats, split, stats, train, cutoff = _population_feature_sets(spark, data_dir, spec)
+    feats, split, stats, train, cutoff, spec = _population_feature_sets(spark, data_dir, spec)
     feats = feats.withColumn("_val", F.col("origin") > split).persist()
     if feats.filter(~F.col("_val")).limit(1).count() == 0:
         feats.unpersist()
@@ -360,7 +363,7 @@ def forecaster_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """A grid of regressors and settings, each fitted on the earlier windows and scored by
     mean quantile loss on the later (validation) windows; every trial and the best one."""
     spec = POPULATION
-    feats, split, _, _, _ = _population_feature_sets(spark, data_dir, spec)
+    feats, split, _, _, _, spec = _population_feature_sets(spark, data_dir, spec)
     feats = feats.persist()
     if feats.filter(F.col("origin") <= split).limit(1).count() == 0:
         feats.unpersist()
@@ -395,17 +398,17 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of each model input (|coefficient| x input deviation, shares summing to 1) and
     of each history position (the linear model's effective weight on that lag, averaged over
     steps, shares summing to 1) in the stored population model."""
-    spec = POPULATION
     model = stored_population_model(spark, data_dir)
     if model is None:
         return _empty(spark, IMPORTANCE_SCHEMA)
+    spec = model.spec
     reg = model.model.stages[-1]
     names = feature_names(spec)
     if not hasattr(reg, "coefficients"):
         imp = reg.featureImportances.toArray().tolist()
         return spark.createDataFrame([("input", n, float(w)) for n, w in zip(names, imp)], IMPORTANCE_SCHEMA)
     coef = dict(zip(names, reg.coefficients.toArray().tolist()))
-    feats, _, _, _, _ = _population_feature_sets(spark, data_dir, spec)
+    feats, _, _, _, _, _ = _population_feature_sets(spark, data_dir, replace(spec, calendar_inputs=()))
     sd = feats.agg(*[F.stddev_samp(n).alias(n) for n in names]).first()
     inputs = spark.createDataFrame([(n, abs(coef[n]) * float(sd[n] or 0.0)) for n in names], "name string, raw double")
     h, s_, L = spec.history, spec.season, spec.long_season
