@@ -47,12 +47,25 @@ def load_dimension(spark: SparkSession, store: str, registry: DataFrame, lines:
     return spark.read.parquet(dim_path)
 
 
-def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
-    """Append the rows of ``df`` whose ``keys`` are not yet stored at ``path``."""
+def append_new(df: DataFrame, path: str, keys: list[str], time_col: str | None = None) -> None:
+    """Append the rows of ``df`` whose ``keys`` are not yet stored at ``path``.
+
+    With ``time_col`` the table is partitioned by its month, and only the stored months the
+    batch touches are read for the check (partition pruning), so a load costs the size of
+    its own months, not of the whole history."""
     spark = df.sparkSession
+    if time_col is not None:
+        df = df.withColumn("month", F.date_format(time_col, "yyyyMM"))
     if path_exists(spark, path):
-        df = df.join(spark.read.parquet(path).select(*keys), keys, "left_anti")
-    df.write.mode("append").parquet(path)
+        stored = spark.read.parquet(path)
+        if time_col is not None:
+            months = [r[0] for r in df.select("month").distinct().collect()]  # months of one load
+            stored = stored.filter(F.col("month").cast("string").isin(months))
+        df = df.join(stored.select(*keys), keys, "left_anti")
+    writer = df.write.mode("append")
+    if time_col is not None:
+        writer = writer.partitionBy("month")
+    writer.parquet(path)
 
 
 def upsert_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +113,8 @@ def reject_moved_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = pop.curated_block_hours(raw)
     moved = cur.join(home, "census_id").filter(F.col("adm_id") != F.col("home_adm_id"))
     moved = moved.withColumn("reason", F.concat(F.lit("block home district is "), F.col("home_adm_id")))
-    append_new(moved, dataset_store(spark, data_dir, "star", "rejects_moved"), ["census_id", "time", "adm_id"])
+    append_new(moved, dataset_store(spark, data_dir, "star", "rejects_moved"), ["census_id", "time", "adm_id"],
+               time_col="time")
     return moved.groupBy("census_id", F.col("adm_id").alias("adm_code"), "home_adm_id").agg(
         F.count(F.lit(1)).alias("hours"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
 
@@ -110,7 +124,7 @@ def _star_load(spark: SparkSession, data_dir: str, lines: DataFrame, raw_for_dim
     store = dataset_store(spark, data_dir, namespace)
     dim = load_dimension(spark, store, _registry(spark, data_dir), raw_for_dim)
     facts, rejects = star.split_moved(lines, dim)
-    append_new(rejects, f"{store}/rejects", ["census_id", "time"])
+    append_new(rejects, f"{store}/rejects", ["census_id", "time"], time_col="time")
     if arrays:
         out = facts.select("pop_info_id", "census_id", F.col("time").alias("pop_time"),
                            F.col("xpop_total").alias("pop_total"),
@@ -120,7 +134,7 @@ def _star_load(spark: SparkSession, data_dir: str, lines: DataFrame, raw_for_dim
         out = facts.select("pop_info_id", "census_id", F.col("time").alias("pop_time"),
                            F.col("xpop_total").alias("pop_total"),
                            *[F.col(a).alias(b) for a, b in zip(bands.merged_band_names(), fact_band_columns())])
-    append_new(out.drop("census_id"), f"{store}/{fact_table}", ["pop_info_id", "pop_time"])
+    append_new(out.drop("census_id"), f"{store}/{fact_table}", ["pop_info_id", "pop_time"], time_col="pop_time")
     return out
 
 
