@@ -57,7 +57,8 @@ def append_new(df: DataFrame, path: str, keys: list[str], time_col: str | None =
     if time_col is not None:
         df = df.withColumn("month", F.date_format(time_col, "yyyyMM"))
     if path_exists(spark, path):
-        stored = spark.read.parquet(path)
+        # the batch's own schema: an earlier load with no rows left a folder without files
+        stored = spark.read.schema(df.schema).parquet(path)
         if time_col is not None:
             months = [r[0] for r in df.select("month").distinct().collect()]  # months of one load
             stored = stored.filter(F.col("month").cast("string").isin(months))
