@@ -75,6 +75,12 @@ def dataset_store(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([store_root(spark), f"v{__version__}", tag, *parts])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme, as code outside Spark needs it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(jpath).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
