@@ -99,7 +99,8 @@ def _verified(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Those of the distinct pairs whose sets are similar, counted exactly."""
     left = items.select(F.col("node").alias("a"), F.col("items").alias("items_a"))
     right = items.select(F.col("node").alias("b"), F.col("items").alias("items_b"))
-    both = pairs.join(left, "a").join(right, "b").withColumn("common", _common("items_a", "items_b"))
+    both = (pairs.join(left, "a").join(right, "b").where(_similar_sizes(F.length("items_a"), F.length("items_b")))
+            .withColumn("common", _common("items_a", "items_b")))
     union = (F.length("items_a") + F.length("items_b")) / 8 - F.col("common")
     return both.where(100 * F.col("common") >= MIN_PERCENT * union).select("a", "b").checkpoint()
 
@@ -158,17 +159,15 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     sets = describe_sets(docs, id_col, text_col).checkpoint()
     nodes = sets.where("set_key is not null").groupBy("set_key").agg(
-        F.min("id").alias("node"), F.first("n_shingles").alias("size"), F.first("signatures").alias("signatures"))
-    signed = nodes.select("node", "size", F.explode("signatures").alias("signature"))
-    first = (signed.groupBy("signature").agg(F.min(F.struct("node", "size")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
-    near = signed.join(first, "signature").select(
-        "node", F.col("first.node").alias("leader"),
-        _similar_sizes(F.col("size"), F.col("first.size")).alias("comparable")).distinct().checkpoint()
+        F.min("id").alias("node"), F.first("signatures").alias("signatures"))
+    # Dealt out once: the grouping and the join below both read this exchange.
+    signed = nodes.select("node", F.explode("signatures").alias("signature")).repartition("signature")
+    first = signed.groupBy("signature").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader != last")
+    near = signed.join(first, "signature").select("node", "leader").distinct().checkpoint()
     keyed = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text"))
     items = (keyed.join(near.select("node").distinct(), "node", "left_semi")
              .select("node", _items("text").alias("items")).checkpoint())
-    links = _verified(near.where("comparable and node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")), items)
+    links = _verified(near.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")), items)
     found = connected_components(links)
     found = connected_components(links.union(_links_between(near, found, items)))
 
