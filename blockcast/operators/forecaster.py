@@ -45,8 +45,9 @@ class PanelSpec:
     calib_span: int = 48
     idx: str = "hours_from_start"
     quantiles: tuple[float, ...] = QUANTILES
-    #: optional known inputs, chosen at fit time from the span the training rows cover
-    calendar_inputs: tuple[str, ...] = ()
+    #: last index that the regressor learns from, set when fitting. Later times have their own hour and weekday,
+    #: but the day of month, month and index of this one, as no training row shows what comes after.
+    last_index: int | None = None
 
 
 #: Hourly population counts per block.
@@ -61,30 +62,17 @@ TRAFFIC = PanelSpec(history=24, horizon=12, min_history=24, season=12, long_seas
 RESIDUAL_ACCURACY = 10000
 
 BASE_FEATURES = ["last", "lag_season", "lag_long", "mean_season", "mean_history", "step_frac"]
-#: Known inputs of the target time always used: hour of day and weekday (hourly panels),
-#: month of year (monthly panels).
+#: Known inputs of the target time: hour of day and weekday (hourly panels), month of year (monthly).
 HOURLY_FEATURES = ["hour_sin", "hour_cos", "hour2_sin", "hour2_cos", "dow_sin", "dow_cos", "weekend"]
 MONTHLY_FEATURES = ["month_sin", "month_cos"]
-#: Optional known inputs (day of month, month of year, the index in years as a trend) and the
-#: training span, in index units, each needs: an input enters the model only when the
-#: training rows cover its cycle at least twice, since a single pass cannot be learned.
-OPTIONAL_INPUTS = {
-    "hourly": (("dom", ["dom_sin", "dom_cos"], 2 * 31 * 24), ("month", ["month_sin", "month_cos"], 2 * 8760),
-               ("index", ["index_years"], 2 * 8760)),
-    "monthly": (("index", ["index_years"], 24),),
-}
+#: Known inputs with a longer cycle: day of month, month of year and the index in years as a trend.
+LONG_CYCLE_FEATURES = {"hourly": ["dom_sin", "dom_cos", "month_sin", "month_cos", "index_years"],
+                       "monthly": ["index_years"]}
 
 
 def feature_names(spec: PanelSpec) -> list[str]:
     core = HOURLY_FEATURES if spec.calendar == "hourly" else MONTHLY_FEATURES
-    extra = [c for name, cols, _ in OPTIONAL_INPUTS[spec.calendar] if name in spec.calendar_inputs for c in cols]
-    return BASE_FEATURES + core + extra
-
-
-def choose_calendar_inputs(spec: PanelSpec, span: int) -> PanelSpec:
-    """The spec with the optional inputs whose cycle the training span covers twice."""
-    chosen = tuple(name for name, _, need in OPTIONAL_INPUTS[spec.calendar] if span >= need)
-    return replace(spec, calendar_inputs=chosen)
+    return BASE_FEATURES + core + LONG_CYCLE_FEATURES[spec.calendar]
 
 
 def to_model_scale(y: Column, spec: PanelSpec) -> Column:
@@ -102,22 +90,24 @@ def fit_stats(panel: DataFrame, cutoff: int, spec: PanelSpec) -> DataFrame:
 
 def _calendar(t_idx: Column, spec: PanelSpec) -> dict[str, Column]:
     two_pi = 2 * math.pi
+    known = t_idx if spec.last_index is None else F.least(t_idx, F.lit(spec.last_index))
     if spec.calendar == "monthly":
         m = F.pmod(t_idx - 1, F.lit(12)).cast("double")
         return {"month_sin": F.sin(m * two_pi / 12), "month_cos": F.cos(m * two_pi / 12),
-                "index_years": t_idx.cast("double") / 12.0}
+                "index_years": known.cast("double") / 12.0}
     ts = F.timestamp_add("HOUR", t_idx, F.lit(spec.base_time).cast("timestamp_ntz"))
     h = F.hour(ts).cast("double")
     d = F.weekday(ts).cast("double")
-    dom = (F.dayofmonth(ts) - 1).cast("double")
-    mon = (F.month(ts) - 1).cast("double")
+    held = F.timestamp_add("HOUR", known, F.lit(spec.base_time).cast("timestamp_ntz"))
+    dom = (F.dayofmonth(held) - 1).cast("double")
+    mon = (F.month(held) - 1).cast("double")
     return {"hour_sin": F.sin(h * two_pi / 24), "hour_cos": F.cos(h * two_pi / 24),
             "hour2_sin": F.sin(h * 2 * two_pi / 24), "hour2_cos": F.cos(h * 2 * two_pi / 24),
             "dow_sin": F.sin(d * two_pi / 7), "dow_cos": F.cos(d * two_pi / 7),
             "weekend": (d >= 5).cast("double"),
             "dom_sin": F.sin(dom * two_pi / 31), "dom_cos": F.cos(dom * two_pi / 31),
             "month_sin": F.sin(mon * two_pi / 12), "month_cos": F.cos(mon * two_pi / 12),
-            "index_years": t_idx.cast("double") / 8760.0}
+            "index_years": known.cast("double") / 8760.0}
 
 
 def feature_rows(windows: DataFrame, stats: DataFrame, spec: PanelSpec, with_label: bool = True) -> DataFrame:
@@ -155,13 +145,13 @@ def feature_rows(windows: DataFrame, stats: DataFrame, spec: PanelSpec, with_lab
     return w.select(*out)
 
 
-def training_feature_rows(train: DataFrame, stats: DataFrame, spec: PanelSpec) -> DataFrame:
-    """The rows ``feature_rows`` gives for every training window, built from bounded frames
-    of the gap-filled panel: the last season of values, a horizon-long frame one long season
+def training_feature_rows(panel: DataFrame, cutoff: int, stats: DataFrame, spec: PanelSpec) -> DataFrame:
+    """The rows ``feature_rows`` gives for every training window up to ``cutoff``, built from bounded
+    frames of the gap-filled panel: the last season of values, a horizon-long frame one long season
     back, two sliding means and the next ``horizon`` labels.  No full history array is built
     per origin, so memory per row is O(horizon + season) instead of O(history)."""
     idx, H, S, LS, HI = spec.idx, spec.horizon, spec.season, spec.long_season, spec.history
-    filled = gap_filled(train, idx=idx).join(stats, "series_id", "inner")
+    filled = gap_filled(panel, idx=idx).filter(F.col(idx) <= cutoff).join(stats, "series_id", "inner")
     z = filled.withColumn("_z", (to_model_scale(F.col("y"), spec) - F.col("center")) / F.col("scale"))
     w = Window.partitionBy("series_id").orderBy(idx)
     rows = z.select(
@@ -201,7 +191,7 @@ def make_regressor(kind: str, **params):
         defaults = dict(maxIter=30, maxDepth=4, stepSize=0.1, seed=42, subsamplingRate=1.0)
         defaults.update(params)
         return GBTRegressor(featuresCol="features", labelCol="label", **defaults)
-    defaults = dict(regParam=1e-4, elasticNetParam=0.0, solver="normal")
+    defaults = dict(regParam=1e-2, elasticNetParam=0.0, solver="normal")
     defaults.update(params)
     return LinearRegression(featuresCol="features", labelCol="label", **defaults)
 
@@ -221,23 +211,22 @@ class QuantileForecaster:
     @classmethod
     def fit(cls, panel: DataFrame, cutoff: int, spec: PanelSpec, regressor: str = "linear",
             **params) -> "QuantileForecaster":
-        """Fit on windows whose future ends by ``cutoff``; the latest ``calib_span`` origins
-        are held back to calibrate residual quantiles."""
+        """Fit on windows whose future ends by ``cutoff``. The latest ``calib_span`` origins are held
+        back to calibrate residual quantiles, and a horizon lies between them and the windows that
+        the regressor learns from, so that the two share no target."""
         spark = panel.sparkSession
-        bounds = panel.filter(F.col(spec.idx) <= cutoff).agg(F.min(spec.idx), F.max(spec.idx)).first()
-        span = int(bounds[1] - bounds[0]) if bounds[0] is not None else 0
-        spec = choose_calendar_inputs(spec, span)
+        first_held = cutoff - spec.horizon - spec.calib_span
+        spec = replace(spec, last_index=int(first_held))
         stats = fit_stats(panel, cutoff, spec).persist()
-        feats = training_feature_rows(panel.filter(F.col(spec.idx) <= cutoff), stats, spec).persist()
-        split = cutoff - spec.horizon - spec.calib_span
-        sizes = feats.agg(F.count_if(F.col("origin") <= split).alias("fit"),
-                          F.count_if(F.col("origin") > split).alias("cal")).first()
-        if sizes["fit"] + sizes["cal"] == 0:
+        feats = training_feature_rows(panel, cutoff, stats, spec).persist()
+        fit_set = feats.filter(F.col("origin") <= first_held - spec.horizon)
+        cal_set = feats.filter(F.col("origin") > first_held)
+        sizes = feats.agg(F.count_if(F.col("origin") <= first_held - spec.horizon).alias("fit"),
+                          F.count_if(F.col("origin") > first_held).alias("cal")).first()
+        if not sizes["fit"] or not sizes["cal"]:
             feats.unpersist()
             stats.unpersist()
-            raise EmptyTrainingSet("no training window: every series is shorter than the minimum history")
-        fit_set = feats.filter(F.col("origin") <= split) if sizes["fit"] > 0 else feats
-        cal_set = feats.filter(F.col("origin") > split) if sizes["cal"] > 0 else fit_set
+            raise EmptyTrainingSet("too few windows: every series is too short to fit and to calibrate on")
         assembler = VectorAssembler(inputCols=feature_names(spec), outputCol="features", handleInvalid="keep")
         model = Pipeline(stages=[assembler, make_regressor(regressor, **params)]).fit(fit_set)
         # horizon x quantiles numbers: model parameters, kept with the model
@@ -259,10 +248,11 @@ class QuantileForecaster:
             .alias("offsets"))
 
     # ------------------------------------------------------------ scoring
-    def stats_for(self, panel: DataFrame, cutoff: int) -> DataFrame:
-        """Stored statistics for known series; series the model never saw are scaled by
-        their own rows up to ``cutoff``."""
-        own = fit_stats(panel, cutoff, self.spec)
+    def stats_for(self, panel: DataFrame, origins: DataFrame) -> DataFrame:
+        """Stored statistics for known series; series the model never saw are scaled by their own
+        rows up to their origin in ``origins``."""
+        past = panel.join(origins.select("series_id", "origin"), "series_id").filter(F.col(self.spec.idx) <= F.col("origin"))
+        own = series_stats(past.withColumn("_t", to_model_scale(F.col("y"), self.spec)), None, "_t", idx=self.spec.idx)
         known = self.stats.select("series_id")
         return self.stats.unionByName(own.join(known, "series_id", "left_anti"))
 
@@ -274,8 +264,8 @@ class QuantileForecaster:
         # one row per horizon step: a table bounded by the horizon, safe to broadcast
         with_q = scored.join(F.broadcast(self.residuals), "step", "left")
         qs = F.array(*[F.lit(q) for q in self.spec.quantiles])
-        zero = F.array(*[F.lit(0.0) for _ in self.spec.quantiles])
-        offs = F.coalesce(F.col("offsets"), zero)
+        missing = F.raise_error(F.concat(F.lit("no residual quantiles for step "), F.col("step")))
+        offs = F.coalesce(F.col("offsets"), missing.cast("array<double>"))
         values = F.transform(offs, lambda o: from_model_scale(
             F.col("center") + F.col("scale") * (F.col("prediction") + o), self.spec))
         return with_q.select(
@@ -298,7 +288,6 @@ class QuantileForecaster:
         self.codes.write.mode("overwrite").parquet(f"{path}/codes")
         spec = asdict(self.spec)
         spec["quantiles"] = list(spec["quantiles"])
-        spec["calendar_inputs"] = list(spec["calendar_inputs"])
         spec["features"] = feature_names(self.spec)
         spark.createDataFrame([(json.dumps(spec),)], "spec string").coalesce(1).write.mode("overwrite").json(f"{path}/spec")
 
@@ -311,7 +300,6 @@ class QuantileForecaster:
             return False
         features = spec_d.pop("features", None)
         spec_d["quantiles"] = tuple(spec_d["quantiles"])
-        spec_d["calendar_inputs"] = tuple(spec_d.get("calendar_inputs", ()))
         try:
             return features == feature_names(PanelSpec(**spec_d))
         except TypeError:
@@ -322,7 +310,6 @@ class QuantileForecaster:
         spec_d = json.loads(spark.read.json(f"{path}/spec").first()["spec"])
         spec_d.pop("features", None)
         spec_d["quantiles"] = tuple(spec_d["quantiles"])
-        spec_d["calendar_inputs"] = tuple(spec_d.get("calendar_inputs", ()))
         return cls(PanelSpec(**spec_d), PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/stats"),
                    spark.read.parquet(f"{path}/residuals"), spark.read.parquet(f"{path}/codes"))
 

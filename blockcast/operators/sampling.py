@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Hash ranges that ids are counted in, a power of two.
+RANGES = 4096
+
+
 def sample_size(n: int, fraction: float) -> int:
     """``round(n * fraction)`` with halves to even."""
     return int(round(n * fraction))
@@ -23,11 +27,23 @@ def hash_rank(id_col: str, seed: int, stream: int = 0):
 
 def exact_sample(ids: DataFrame, k: int, seed: int = 42, stream: int = 0,
                  id_col: str = "census_id") -> DataFrame:
-    """The ``k`` ids of smallest seeded hash (ties broken by id)."""
+    """The ``k`` ids of smallest seeded hash (ties broken by id).
+
+    Ids are counted by hash range first. Ranges that fit are kept whole, so only the range in which
+    the sample ends, one of RANGES, is ranked."""
     if k <= 0:
         return ids.select(id_col).limit(0)
-    return (ids.select(id_col).withColumn("_r", hash_rank(id_col, seed, stream))
-            .orderBy("_r", id_col).limit(k).select(id_col))
+    hashed = ids.select(id_col, hash_rank(id_col, seed, stream).alias("_r"))
+    hashed = hashed.withColumn("_range", F.shiftright("_r", 64 - RANGES.bit_length() + 1))
+    last, left = None, k
+    for row in hashed.groupBy("_range").count().orderBy("_range").collect():
+        last = row["_range"]
+        if row["count"] >= left:
+            break
+        left -= row["count"]
+    whole = hashed.filter(F.col("_range") < F.lit(last))
+    part = hashed.filter(F.col("_range") == F.lit(last)).orderBy("_r", id_col).limit(left)
+    return whole.union(part).select(id_col)
 
 
 def mark_sample(ids: DataFrame, fraction: float, seed: int = 42, id_col: str = "census_id",

@@ -1,7 +1,6 @@
 """Star-schema loading: a block dimension with surrogate keys and fact rows that reference it.
 
-Dimension work touches one row per block, never one per fact, so the few steps that number
-keys in a single ordered pass act on a table bounded by the number of blocks.
+Dimension work touches one row per block, never one per fact.
 """
 
 from __future__ import annotations
@@ -11,10 +10,19 @@ from pyspark.sql import functions as F
 
 
 def dense_codes(ids: DataFrame, id_col: str, code_col: str, offset: int | None = 0) -> DataFrame:
-    """Number distinct ids 1, 2, ... in ascending id order (plus ``offset``)."""
-    w = Window.orderBy(id_col)
-    return ids.select(id_col).distinct().select(
-        id_col, (F.row_number().over(w) + F.lit(offset or 0)).alias(code_col))
+    """Number distinct ids 1, 2, ... in ascending id order (plus ``offset``).
+
+    Ids are dealt out by range and numbered inside each range; the numbers of ids in the ranges
+    before are added. Only those numbers, one a range, come together."""
+    dealt = ids.select(id_col).distinct().repartitionByRange(id_col)
+    dealt = dealt.withColumn("_range", F.spark_partition_id()).checkpoint()
+    before, start = [], offset or 0
+    for row in dealt.groupBy("_range").count().orderBy("_range").collect():
+        before.append((row["_range"], start))
+        start += row["count"]
+    starts = dealt.sparkSession.createDataFrame(before, "_range int, _start bigint")
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(id_col))
+    return dealt.join(F.broadcast(starts), "_range").select(id_col, (place + F.col("_start")).alias(code_col))
 
 
 def first_district(lines: DataFrame, block: str = "block_code", district: str = "adm_code") -> DataFrame:

@@ -69,11 +69,12 @@ def windows_at(panel: DataFrame, origins: DataFrame, history: int, horizon: int,
                       "history", "future")
 
 
-def series_stats(panel: DataFrame, cutoff: int, value: str = "y", series: str = "series_id",
+def series_stats(panel: DataFrame, cutoff: int | None, value: str = "y", series: str = "series_id",
                  idx: str = "hours_from_start") -> DataFrame:
-    """Per series mean and sample deviation of ``value`` over rows up to ``cutoff``
-    (scale 1 when the deviation is 0 or undefined)."""
-    return panel.filter(F.col(idx) <= cutoff).groupBy(F.col(series).alias("series_id")).agg(
+    """Per series mean and sample deviation of ``value`` over rows up to ``cutoff``,
+    or over all rows without one (scale 1 when the deviation is 0 or undefined)."""
+    rows = panel if cutoff is None else panel.filter(F.col(idx) <= cutoff)
+    return rows.groupBy(F.col(series).alias("series_id")).agg(
         F.avg(value).alias("center"), safe_scale(F.stddev_samp(value)).alias("scale"))
 
 

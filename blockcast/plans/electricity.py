@@ -11,7 +11,7 @@ from blockcast.operators import forecast as fc
 from blockcast.operators import panels
 from blockcast.sources import meters
 from blockcast.session import dataset_store
-from blockcast.sources.tables import METER_SHEETS, read_table
+from blockcast.sources.tables import METER_EXPORTS, METER_SHEETS, read_table
 
 HORIZON = 24
 HISTORY = 168
@@ -149,3 +149,21 @@ def meter_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.join(longest, "consumer_id", "left").select(
         "consumer_id", "active_from", "active_to", "hours", "outage_hours",
         F.coalesce("longest_outage", F.lit(0)).cast("bigint").alias("longest_outage"))
+
+
+def read_decimal_comma_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of semicolon-separated meter files, one per line and meter. Values have a decimal comma;
+    fields that are no such number are null. Lines without a valid stamp go to a reject table."""
+    files = read_table(spark, data_dir, METER_EXPORTS)
+    lines = files.select("export_id", F.split(F.replace("content", F.lit('"'), F.lit("")), "\r?\n").alias("lines"))
+    rows = lines.select("export_id", F.split(F.col("lines")[0], ";").alias("names"),
+                        F.explode(F.slice("lines", 2, 1 << 30)).alias("line")).filter("length(line) > 0")
+    rows = rows.withColumn("fields", F.split("line", ";"))
+    written = F.col("fields")[0].rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$")
+    rows = rows.withColumn("stamp", F.when(written, F.col("fields")[0].try_cast("timestamp_ntz")))
+    rejects = rows.filter("stamp IS NULL").select("export_id", "line")
+    rejects.write.mode("overwrite").parquet(dataset_store(spark, data_dir, "rejects", "meter_exports"))
+    cells = rows.filter("stamp IS NOT NULL").select("export_id", "stamp", "fields", F.posexplode("names").alias("at", "meter"))
+    value = F.get("fields", F.col("at"))
+    number = F.when(value.rlike(r"^[+-]?\d+(,\d+)?$"), F.replace(value, F.lit(","), F.lit(".")).cast("double"))
+    return cells.filter("at > 0").select("export_id", "meter", "stamp", number.alias("kw"))

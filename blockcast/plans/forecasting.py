@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from blockcast.operators import forecast as fc
 from blockcast.operators import sampling
 from blockcast.operators.forecaster import (ELECTRICITY, POPULATION, TRAFFIC, EmptyTrainingSet, PanelSpec,
-                                            RESIDUAL_ACCURACY, QuantileForecaster, choose_calendar_inputs,
+                                            RESIDUAL_ACCURACY, QuantileForecaster,
                                             feature_names, fit_stats, training_feature_rows,
                                             make_regressor, with_base_time)
 from blockcast.operators.panels import fill_missing_steps as fill_steps
@@ -76,7 +76,7 @@ def _eligible_filled(spark, data_dir):
 
 
 def _training_windows(elig: DataFrame, cutoff: int, spec: PanelSpec) -> DataFrame:
-    filled = gap_filled(elig.filter(F.col("hours_from_start") <= cutoff))
+    filled = gap_filled(elig).filter(F.col("hours_from_start") <= cutoff)
     return cut_windows(filled, spec.history, spec.horizon, spec.min_history)
 
 
@@ -101,7 +101,7 @@ def window_features(spark: SparkSession, data_dir: str, spec: PanelSpec = POPULA
     """Per training window: history length, the block's training centre and scale and the
     relative positions of its steps."""
     panel, elig, cutoff = _eligible_filled(spark, data_dir)
-    stats = series_stats(elig, cutoff)
+    stats = series_stats(gap_filled(elig), cutoff)
     return window_feature_rows(_training_windows(elig, cutoff, spec), stats, spec.horizon)
 
 
@@ -189,7 +189,7 @@ def predict_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     panel, elig, cutoff = _eligible_filled(spark, data_dir)
     wins = _prediction_windows(elig, POPULATION)
     f = model.predict_windows(wins.select("series_id", "origin", "history", "history_length"),
-                              model.stats_for(panel, cutoff))
+                              model.stats_for(elig, wins))
     return _with_actuals(f, panel)
 
 
@@ -204,7 +204,8 @@ def unseen_block_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     train = sampling.exact_sample(elig, sampling.sample_size(n, SAMPLE_FRACTION), SEED, 0)
     held = sampling.holdout_sample(elig, train, HOLDOUT_FRACTION, SEED, n=n).withColumnRenamed("census_id", "series_id")
     rows = panel.join(held, "series_id", "left_semi")
-    f = model.predict_at(rows, _last_training_origins(rows, cutoff), model.stats_for(rows, cutoff))
+    origins = _last_training_origins(rows, cutoff)
+    f = model.predict_at(rows, origins, model.stats_for(rows, origins))
     return _with_actuals(f, rows)
 
 
@@ -218,7 +219,7 @@ def predict_at_origin(spark: SparkSession, data_dir: str, block: str | None = No
         block = _eligible(spark, data_dir).agg(F.min("series_id")).first()[0]
     rows = panel.filter(F.col("series_id") == F.lit(block))
     origins = spark.createDataFrame([(block, origin)], "series_id string, origin bigint")
-    f = model.predict_at(rows, origins, model.stats_for(rows, cutoff))
+    f = model.predict_at(rows, origins, model.stats_for(rows, origins))
     return _with_actuals(f, rows)
 
 
@@ -261,7 +262,7 @@ def electricity_future_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     last = fc.global_max(p, "hours_from_start")
     active = p.filter(F.col("hours_from_start") == last).select("series_id", F.lit(last).cast("bigint").alias("origin"))
     hist = p.filter(F.col("hours_from_start") > last - spec.history)
-    f = model.predict_at(hist, active, model.stats_for(p, last - spec.horizon))
+    f = model.predict_at(hist, active, model.stats_for(p, active))
     base = F.lit(spec.base_time).cast("timestamp_ntz")
     return f.select("series_id", "step", F.timestamp_add("HOUR", F.col("time_idx"), base).alias("time"),
                     "time_idx", "quantile", "value")
@@ -291,11 +292,12 @@ def traffic_quantile_forecast(spark: SparkSession, data_dir: str, origin: int =
 def _population_feature_sets(spark: SparkSession, data_dir: str, spec: PanelSpec = POPULATION):
     panel, cutoff = _population(spark, data_dir)
     train = materialize(panel.join(_sampled(spark, data_dir), "series_id", "left_semi"))
-    bounds = train.filter(F.col(spec.idx) <= cutoff).agg(F.min(spec.idx), F.max(spec.idx)).first()
-    spec = choose_calendar_inputs(spec, int(bounds[1] - bounds[0]) if bounds[0] is not None else 0)
-    stats = fit_stats(train, cutoff, spec)
-    feats = training_feature_rows(train.filter(F.col(spec.idx) <= cutoff), stats, spec)
     split = cutoff - spec.horizon - spec.calib_span
+    spec = replace(spec, last_index=int(split))
+    stats = fit_stats(train, cutoff, spec)
+    feats = training_feature_rows(train, cutoff, stats, spec)
+    # a horizon between the two sets, so that they share no target
+    feats = feats.filter((F.col("origin") <= split - spec.horizon) | (F.col("origin") > split))
     return feats, split, stats, train, cutoff, spec
 
 
@@ -408,7 +410,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         imp = reg.featureImportances.toArray().tolist()
         return spark.createDataFrame([("input", n, float(w)) for n, w in zip(names, imp)], IMPORTANCE_SCHEMA)
     coef = dict(zip(names, reg.coefficients.toArray().tolist()))
-    feats, _, _, _, _, _ = _population_feature_sets(spark, data_dir, replace(spec, calendar_inputs=()))
+    feats, _, _, _, _, _ = _population_feature_sets(spark, data_dir, spec)
     sd = feats.agg(*[F.stddev_samp(n).alias(n) for n in names]).first()
     inputs = spark.createDataFrame([(n, abs(coef[n]) * float(sd[n] or 0.0)) for n in names], "name string, raw double")
     h, s_, L = spec.history, spec.season, spec.long_season

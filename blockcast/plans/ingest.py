@@ -12,7 +12,7 @@ from blockcast.functions import bands
 from blockcast.functions.headers import EXPECTED_HEADER, normalize_name
 from blockcast.functions.time import compose_time
 from blockcast.operators import population as pop
-from blockcast.session import dataset_store, list_dir, write_marker
+from blockcast.session import dataset_store, list_dir, path_exists, write_marker
 from blockcast.sources import archives, listing
 from blockcast.sources.tables import LISTING_PAGES, POP_ARCHIVES, POP_HOURLY_RAW, read_table
 
@@ -97,11 +97,13 @@ def read_mixed_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_ragged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV member: data lines, lines with more fields than the header, widest line."""
-    lines = archives.csv_lines(_decoded(spark, data_dir)).withColumn(
-        "_n", F.size(F.split("line", ",")))
-    return lines.groupBy("archive_id", "path").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("_n") > len(EXPECTED_HEADER)).alias("ragged"),
-        F.max("_n").cast("int").alias("max_fields"))
+    lines = F.filter(F.slice(F.split("text", "\r?\n"), 2, 1 << 30), lambda line: F.length(line) > 0)
+    widths = _decoded(spark, data_dir).select("archive_id", "path", F.transform(
+        lines, lambda line: F.size(F.split(line, ","))).alias("widths"))
+    return widths.select(
+        "archive_id", "path", F.size("widths").cast("bigint").alias("lines"),
+        F.size(F.filter("widths", lambda n: n > len(EXPECTED_HEADER))).cast("bigint").alias("ragged"),
+        F.array_max("widths").alias("max_fields"))
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,20 +130,10 @@ def curated_from_lines(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- partitioned stores
 
-#: Spark conf key: how many files (tasks) one output partition is spread over.
-FILES_PER_PARTITION_CONF = "spark.blockcast.filesPerPartition"
-
-
-def spread(df: DataFrame, keys: list[str], salt_col: str = "census_id") -> DataFrame:
-    """Repartition by the output partition ``keys`` plus a bounded salt, so one day (or
-    month) is written by several tasks instead of one, and the file count stays bounded
-    by partitions x salt."""
-    try:
-        n = int(df.sparkSession.conf.get(FILES_PER_PARTITION_CONF))
-    except Exception:
-        n = 8
-    salt = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(n))
-    return df.repartition(*[F.col(k) for k in keys], salt)
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal rows out by the output partition ``keys``, with as many tasks for each day or month as its
+    size asks for: adaptive execution splits large ones and joins small ones."""
+    return df.hint("rebalance", *keys)
 
 
 def write_by_day(df: DataFrame, path: str, time_col: str = "time", month: str | None = None) -> None:
@@ -240,16 +232,15 @@ def ingest_months(spark: SparkSession, archives_df: DataFrame, store: str,
             break
         decoded = archives.decoded_csv(archives.expand_archives(
             arch.filter(F.col("_month") == month).drop("_month"), with_content=True, csv_only=True))
+        files = archives.with_header(decoded).filter("header_ok").count()
         lines = archives.parse_population_lines(decoded).persist()
         cur = curated_from_lines(lines)
         # partitions belong to the unit of work, so redoing a month never touches another's
         write_by_day(cur, data_path, month=month)
-        stats = lines.agg(F.count_distinct("archive_id", "path").alias("files"),
-                          F.count(F.lit(1)).alias("rows_written")).first()
+        rows_written = lines.count()
         lines.unpersist()
         write_marker(spark, f"{ledger}/{month}.json",
-                     json.dumps({"month": month, "files": int(stats["files"]),
-                                 "rows_written": int(stats["rows_written"])}))
+                     json.dumps({"month": month, "files": files, "rows_written": rows_written}))
         ran += 1
     if not list_dir(spark, ledger):
         return spark.createDataFrame([], LEDGER_SCHEMA)
@@ -275,3 +266,23 @@ def read_curated_days(spark: SparkSession, store: str, days: list[str]) -> DataF
     partition column prunes every other day's files."""
     rows = spark.read.parquet(store)
     return rows.filter(F.col("day").cast("string").isin(days)).select(*pop.CURATED_COLUMNS)
+
+
+#: The week before the end of the counted span.
+LAST_WEEK = tuple(f"2024{day}" for day in ("0226", "0227", "0228", "0229", "0301", "0302", "0303"))
+
+
+def curated_days_panel(spark: SparkSession, data_dir: str, days: tuple[str, ...] = LAST_WEEK) -> DataFrame:
+    """Chosen days (``yyyyMMdd``) read back from the curated store, with calendar columns and with hours
+    and days counted from the first hour read. The store is written first if there is none."""
+    store = dataset_store(spark, data_dir, "curated_population")
+    if not path_exists(spark, f"{store}/_SUCCESS"):
+        daily_curated_population(spark, data_dir)
+    rows = read_curated_days(spark, store, sorted(set(days))).select("census_id", F.col("time").alias("date"),
+                                                                    F.col("xpop_total").alias("xpop"))
+    start = rows.agg(F.min("date").alias("start"))
+    hours = F.timestamp_diff("HOUR", F.col("start"), F.col("date"))
+    return rows.crossJoin(F.broadcast(start)).select(
+        "census_id", "date", "xpop", hours.alias("hours_from_start"), F.floor(hours / 24).alias("days_from_start"),
+        F.hour("date").alias("hour"), F.dayofmonth("date").alias("day"), F.weekday("date").alias("day_of_week"),
+        F.month("date").alias("month"))

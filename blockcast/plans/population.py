@@ -333,9 +333,9 @@ def population_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = pop.population_panel(raw).join(
         eligible_blocks(raw).withColumnRenamed("census_id", "series_id"), "series_id", "left_semi")
     feats = pop.feature_panel(panel)
-    out = feats.withColumn("day", F.date_format("date", "yyyyMMdd"))
-    (spread(out, ["day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(dataset_store(spark, data_dir, "panels", "population_features")))
+    out = feats.withColumn("panel_day", F.date_format("date", "yyyyMMdd"))
+    (spread(out, ["panel_day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("panel_day").parquet(dataset_store(spark, data_dir, "panels", "population_features")))
     return feats
 
 
@@ -422,3 +422,14 @@ def forecast_report(spark: SparkSession, data_dir: str, history: int = 192) -> D
     out = hist.join(bandsd, ["series_id", "time_idx"], "full")
     return out.select("series_id", "time_idx", "actual", "q10", "q50", "q90",
                       F.abs(F.col("actual") - F.col("q50")).alias("abs_error"))
+
+
+def district_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's population per hour next to the same blocks' a week earlier. A block-hour without
+    a partner 168 hours before counts in neither."""
+    now = pop.curated_block_hours(_raw(spark, data_dir)).select("census_id", "adm_id", "time", "xpop_total")
+    before = now.select("census_id", F.timestamp_add("HOUR", F.lit(168), F.col("time")).alias("time"),
+                        F.col("xpop_total").alias("earlier"))
+    sums = now.join(before, ["census_id", "time"]).groupBy("adm_id", "time").agg(
+        F.count("*").alias("blocks"), F.sum("xpop_total").alias("total"), F.sum("earlier").alias("week_before"))
+    return sums.withColumn("ratio", F.try_divide("total", "week_before"))

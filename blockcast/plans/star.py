@@ -34,13 +34,16 @@ def fact_band_columns() -> list[str]:
 
 
 def load_dimension(spark: SparkSession, store: str, registry: DataFrame, lines: DataFrame) -> DataFrame:
-    """Get-or-create: seed the stored dimension from ``registry`` on first use, append one row
-    per block of ``lines`` it lacks (first district seen, keys above the largest existing
+    """Get-or-create: add the blocks of ``registry`` that the stored dimension lacks, with their own
+    keys, then append one row per block of ``lines`` it lacks (first district seen, keys above the largest existing
     one), and return the dimension as stored."""
     dim_path = f"{store}/pop_info"
     if not path_exists(spark, dim_path):
         registry.select(*DIM_COLUMNS).write.mode("overwrite").parquet(dim_path)
     dim = spark.read.parquet(dim_path)
+    added = registry.select(*DIM_COLUMNS).join(dim.select("census_id"), "census_id", "left_anti")
+    added.select(*DIM_COLUMNS).write.mode("append").parquet(dim_path)
+    dim = spark.read.parquet(dim_path)
     max_id = dim.agg(F.max("pop_id")).first()[0] or 0
     fresh = star.new_dimension_rows(dim, lines, int(max_id))
     fresh.write.mode("append").parquet(dim_path)

@@ -73,7 +73,9 @@ def expand_archives(archives: DataFrame, with_content: bool = True, csv_only: bo
     """One row per archive member: archive_id, archive_name, path, member_pos, size,
     is_csv and (optionally) the member's bytes."""
     src = archives.select("archive_id", "archive_name", "content")
-    return src.mapInPandas(_expander(with_content, csv_only), MEMBER_SCHEMA)
+    members = src.mapInPandas(_expander(with_content, csv_only), MEMBER_SCHEMA)
+    # what follows decodes and splits each member, so an archive's members go to many tasks
+    return members.repartition("archive_id", "path", "member_pos") if with_content else members
 
 
 def decoded_csv(members: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ BLOCK_REGISTRY = "block_registry"
 LISTING_PAGES = "listing_pages"
 POP_ARCHIVES = "pop_archives"
 METER_SHEETS = "meter_sheets"
+METER_EXPORTS = "meter_exports"
 TRAFFIC_WIDE = "traffic_wide"
 
 

@@ -22,15 +22,16 @@ def _append_new_block_hours(store: str):
         spark = batch.sparkSession
         cur = pop.curated_block_hours(batch).withColumn(
             "month", F.date_format("time", "yyyyMM")).withColumn("day", F.date_format("time", "yyyyMMdd"))
-        cur = cur.persist()
+        cached = cur.persist()
         days = [r[0] for r in cur.select("day").distinct().collect()]  # days of one micro-batch
         if days:
             if path_exists(spark, store):
                 stored = (spark.read.parquet(store).filter(F.col("day").cast("string").isin(days))
                           .select("census_id", "time"))
                 cur = cur.join(stored, ["census_id", "time"], "left_anti")
-            cur.write.mode("append").partitionBy("month", "day").parquet(store)
-        cur.unpersist()
+            # few files a day, however many tasks the micro-batch had
+            cur.repartition("month", "day").write.mode("append").partitionBy("month", "day").parquet(store)
+        cached.unpersist()
     return write_batch
 
 

@@ -61,8 +61,8 @@ def test_forecaster_laws(spark, seasonal, scratch):
     assert diff == 0
 
     held = seasonal.filter(F.col("series_id") == "s5")
-    h = loaded.predict_at(held, held.filter(F.col("hours_from_start") <= cutoff).groupBy("series_id").agg(
-        F.max("hours_from_start").alias("origin")), loaded.stats_for(held, cutoff))
+    at = held.filter(F.col("hours_from_start") <= cutoff).groupBy("series_id").agg(F.max("hours_from_start").alias("origin"))
+    h = loaded.predict_at(held, at, loaded.stats_for(held, at))
     assert h.count() == 24 * 7
     assert loaded.codes.filter("series_id = 's5'").count() == 0
 
@@ -86,7 +86,7 @@ def test_training_features_match_window_features(spark, shape):
     cutoff = 24 * 14 - 1
     stats = fit_stats(panel, cutoff, spec)
     brute = feature_rows(cut_windows(gap_filled(panel), spec.history, spec.horizon, spec.min_history), stats, spec)
-    fast = training_feature_rows(panel, stats, spec)
+    fast = training_feature_rows(panel, cutoff, stats, spec)
     cols = ["series_id", "origin", "step", "label", *feature_names(spec)]
     a = {(r["series_id"], r["origin"], r["step"]): r for r in brute.select(*cols).collect()}
     b = {(r["series_id"], r["origin"], r["step"]): r for r in fast.select(*cols).collect()}
