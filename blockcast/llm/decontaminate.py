@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 from math import log
@@ -11,7 +11,8 @@ from math import log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -169,10 +170,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 def without_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", rule: MatchRule = MatchRule()) -> DataFrame:
     """The rows of ``docs`` whose text leaks no test item, unchanged. Null texts stay."""
     for index in item_indexes(items, rule=rule):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+        docs = docs.where(_has_none(docs.sparkSession.sparkContext.broadcast(index))(text_col))
+    return docs
 
-        def clean(texts: pd.Series, shared=shared) -> pd.Series:
-            return texts.map(lambda t: not shared.value.search(t), na_action=None).astype(bool)
 
-        docs = docs.where(F.pandas_udf(clean, T.BooleanType(), F.PandasUDFType.SCALAR)(text_col))
-    return docs
+def _has_none(shared: Broadcast) -> Callable[..., Column]:
+    def clean(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: not shared.value.search(t), na_action=None).astype(bool)
+
+    return F.pandas_udf(clean, T.BooleanType())
