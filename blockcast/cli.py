@@ -10,9 +10,9 @@ import argparse
 import inspect
 import sys
 
-from blockcast.plans import bounds, electricity, forecasting, ingest, population, star, streaming, traffic
+from blockcast.plans import bounds, electricity, forecasting, ingest, population, reports, star, streaming, traffic
 
-_MODULES = (population, star, ingest, electricity, traffic, bounds, forecasting, streaming)
+_MODULES = (population, star, ingest, electricity, traffic, bounds, forecasting, reports, streaming)
 
 
 def jobs() -> dict[str, object]:

@@ -251,10 +251,13 @@ class QuantileForecaster:
     def stats_for(self, panel: DataFrame, origins: DataFrame) -> DataFrame:
         """Stored statistics for known series; series the model never saw are scaled by their own
         rows up to their origin in ``origins``."""
-        past = panel.join(origins.select("series_id", "origin"), "series_id").filter(F.col(self.spec.idx) <= F.col("origin"))
-        own = series_stats(past.withColumn("_t", to_model_scale(F.col("y"), self.spec)), None, "_t", idx=self.spec.idx)
         known = self.stats.select("series_id")
-        return self.stats.unionByName(own.join(known, "series_id", "left_anti"))
+        return self.stats.unionByName(self.own_stats(panel, origins).join(known, "series_id", "left_anti"))
+
+    def own_stats(self, panel: DataFrame, origins: DataFrame) -> DataFrame:
+        """Each series' centre and scale over its own rows up to its origin in ``origins``."""
+        past = panel.join(origins.select("series_id", "origin"), "series_id").filter(F.col(self.spec.idx) <= F.col("origin"))
+        return series_stats(past.withColumn("_t", to_model_scale(F.col("y"), self.spec)), None, "_t", idx=self.spec.idx)
 
     def predict_windows(self, windows: DataFrame, stats: DataFrame) -> DataFrame:
         """Seven quantile forecasts per window and step:

@@ -151,19 +151,41 @@ def meter_outages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("longest_outage", F.lit(0)).cast("bigint").alias("longest_outage"))
 
 
-def read_decimal_comma_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings of semicolon-separated meter files, one per line and meter. Values have a decimal comma;
-    fields that are no such number are null. Lines without a valid stamp go to a reject table."""
+def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of semicolon-separated meter files with the file's column names, their position and their
+    stamp, which is null where it isn't valid."""
     files = read_table(spark, data_dir, METER_EXPORTS)
     lines = files.select("export_id", F.split(F.replace("content", F.lit('"'), F.lit("")), "\r?\n").alias("lines"))
     rows = lines.select("export_id", F.split(F.col("lines")[0], ";").alias("names"),
-                        F.explode(F.slice("lines", 2, 1 << 30)).alias("line")).filter("length(line) > 0")
+                        F.posexplode(F.slice("lines", 2, 1 << 30)).alias("line_no", "line")).filter("length(line) > 0")
     rows = rows.withColumn("fields", F.split("line", ";"))
     written = F.col("fields")[0].rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$")
-    rows = rows.withColumn("stamp", F.when(written, F.col("fields")[0].try_cast("timestamp_ntz")))
-    rejects = rows.filter("stamp IS NULL").select("export_id", "line")
-    rejects.write.mode("overwrite").parquet(dataset_store(spark, data_dir, "rejects", "meter_exports"))
-    cells = rows.filter("stamp IS NOT NULL").select("export_id", "stamp", "fields", F.posexplode("names").alias("at", "meter"))
+    return rows.withColumn("stamp", F.when(written, F.col("fields")[0].try_cast("timestamp_ntz")))
+
+
+def export_readings(lines: DataFrame) -> DataFrame:
+    """One row per line with a stamp and meter. Values have a decimal comma; others are null."""
+    cells = lines.filter("stamp IS NOT NULL").select("export_id", "stamp", "fields", F.posexplode("names").alias("at", "meter"))
     value = F.get("fields", F.col("at"))
     number = F.when(value.rlike(r"^[+-]?\d+(,\d+)?$"), F.replace(value, F.lit(","), F.lit(".")).cast("double"))
     return cells.filter("at > 0").select("export_id", "meter", "stamp", number.alias("kw"))
+
+
+def read_decimal_comma_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of semicolon-separated meter files, one per line and meter. Values have a decimal comma;
+    fields that are no such number are null. Lines without a valid stamp go to a reject table."""
+    rows = export_lines(spark, data_dir)
+    rejects = rows.filter("stamp IS NULL").select("export_id", "line")
+    rejects.write.mode("overwrite").parquet(dataset_store(spark, data_dir, "rejects", "meter_exports"))
+    return export_readings(rows)
+
+
+def exported_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trimmed hourly means of the exported meters, by the first line of each file and stamp."""
+    lines = export_lines(spark, data_dir).filter("stamp IS NOT NULL")
+    first = lines.groupBy("export_id", "stamp").agg(F.min(F.struct("line_no", "names", "fields")).alias("first"))
+    readings = export_readings(first.select("export_id", "stamp", "first.names", "first.fields"))
+    series = F.concat(F.col("export_id").cast("string"), F.lit(":"), F.col("meter"))
+    h = panels.hourly_means(readings.withColumn("consumer_id", series), value="kw")
+    h = h.select("consumer_id", "_bin", "time", F.nullif(F.col("mean"), F.lit(0.0)).alias("power_usage"))
+    return panels.trim_active_range(h, "consumer_id", "_bin", "power_usage")

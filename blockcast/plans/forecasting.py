@@ -249,16 +249,22 @@ def electricity_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFra
     return _with_actuals(f, p)
 
 
+def stored_electricity_model(spark: SparkSession, data_dir: str) -> QuantileForecaster | None:
+    """The stored electricity model, fitted and stored first if there is none yet; None when the
+    sheets are too short to train on."""
+    path = _model_path(spark, data_dir, "electricity")
+    if not QuantileForecaster.is_current(spark, path):
+        electricity_quantile_forecast(spark, data_dir)
+    return QuantileForecaster.load(spark, path) if QuantileForecaster.is_current(spark, path) else None
+
+
 def electricity_future_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored electricity model forecasting the 24 hours after the end of the data for
     every meter active at the last hour."""
     p, spec = _electricity(spark, data_dir)
-    path = _model_path(spark, data_dir, "electricity")
-    if not QuantileForecaster.is_current(spark, path):
-        electricity_quantile_forecast(spark, data_dir).count()
-    if not QuantileForecaster.is_current(spark, path):
+    model = stored_electricity_model(spark, data_dir)
+    if model is None:
         return _empty(spark, "series_id string, step int, time timestamp_ntz, time_idx bigint, quantile double, value double")
-    model = QuantileForecaster.load(spark, path)
     last = fc.global_max(p, "hours_from_start")
     active = p.filter(F.col("hours_from_start") == last).select("series_id", F.lit(last).cast("bigint").alias("origin"))
     hist = p.filter(F.col("hours_from_start") > last - spec.history)

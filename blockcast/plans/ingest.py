@@ -12,7 +12,7 @@ from blockcast.functions import bands
 from blockcast.functions.headers import EXPECTED_HEADER, normalize_name
 from blockcast.functions.time import compose_time
 from blockcast.operators import population as pop
-from blockcast.session import dataset_store, list_dir, path_exists, write_marker
+from blockcast.session import dataset_store, list_dir, write_marker
 from blockcast.sources import archives, listing
 from blockcast.sources.tables import LISTING_PAGES, POP_ARCHIVES, POP_HOURLY_RAW, read_table
 
@@ -145,6 +145,11 @@ def write_by_day(df: DataFrame, path: str, time_col: str = "time", month: str |
      .option("partitionOverwriteMode", "dynamic").partitionBy("month", "day").parquet(path))
 
 
+def holds_months(spark: SparkSession, path: str) -> bool:
+    """Whether a store by month and day has rows; a write shows only once it is complete."""
+    return any(name.startswith("month=") for name in list_dir(spark, path))
+
+
 def archive_to_daily_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every archive, decode its CSVs in either encoding, merge age bands and write
     curated hourly rows by month and day; returns the rows written."""
@@ -232,7 +237,11 @@ def ingest_months(spark: SparkSession, archives_df: DataFrame, store: str,
             break
         decoded = archives.decoded_csv(archives.expand_archives(
             arch.filter(F.col("_month") == month).drop("_month"), with_content=True, csv_only=True))
-        files = archives.with_header(decoded).filter("header_ok").count()
+        checked = archives.with_header(decoded).select("archive_id", "path", "header_ok").checkpoint()
+        files = checked.filter("header_ok").count()
+        (checked.filter("NOT coalesce(header_ok, false)")
+         .select("archive_id", "path", F.lit("unexpected header").alias("reason"))
+         .write.mode("overwrite").parquet(f"{store}/rejects/month={month}"))
         lines = archives.parse_population_lines(decoded).persist()
         cur = curated_from_lines(lines)
         # partitions belong to the unit of work, so redoing a month never touches another's
@@ -261,6 +270,25 @@ def incremental_month_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_months(spark, _archives(spark, data_dir), store)
 
 
+def monthly_update_run(spark: SparkSession, data_dir: str, stored_months: tuple[str, ...] = ("202401",)) -> DataFrame:
+    """Every listed month with its state: stored before, loaded by this run, or waiting for its archive.
+
+    Months that are listed, not stored and delivered as ``local-yyyyMM.zip`` are ingested, oldest first.
+    A stopped run goes on with the month it was in."""
+    store = dataset_store(spark, data_dir, "monthly_update")
+    before = {*stored_months, *(n.removesuffix(".json") for n in list_dir(spark, f"{store}/_ledger") if n.endswith(".json"))}
+    listed = listing.first_listing_per_month(_catalog(spark, data_dir)).select("month", "seq_no")
+    stored = F.col("month").isin(sorted(before))
+    named = F.regexp_extract("archive_name", r"^local-(\d{6})\.zip$", 1)
+    due = _archives(spark, data_dir).join(listed.filter(~stored).select("month"), named == F.col("month"), "left_semi")
+    done = ingest_months(spark, due, store).filter(~stored)
+    return listed.join(done, "month", "left").select(
+        "month", "seq_no",
+        F.when(stored, "stored").when(F.col("files").isNotNull(), "loaded").otherwise("waiting").alias("status"),
+        F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
+        F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"))
+
+
 def read_curated_days(spark: SparkSession, store: str, days: list[str]) -> DataFrame:
     """Curated rows of the given ``yyyyMMdd`` days from a month/day store; the filter on the
     partition column prunes every other day's files."""
@@ -276,7 +304,7 @@ def curated_days_panel(spark: SparkSession, data_dir: str, days: tuple[str, ...]
     """Chosen days (``yyyyMMdd``) read back from the curated store, with calendar columns and with hours
     and days counted from the first hour read. The store is written first if there is none."""
     store = dataset_store(spark, data_dir, "curated_population")
-    if not path_exists(spark, f"{store}/_SUCCESS"):
+    if not holds_months(spark, store):
         daily_curated_population(spark, data_dir)
     rows = read_curated_days(spark, store, sorted(set(days))).select("census_id", F.col("time").alias("date"),
                                                                     F.col("xpop_total").alias("xpop"))

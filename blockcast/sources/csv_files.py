@@ -53,6 +53,17 @@ def read_mixed_encoding_csv(spark: SparkSession, paths: str | list[str]) -> Data
     return out
 
 
-def read_panel_csv(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """A prepared UTF-8 panel CSV with a header, read with an explicit schema."""
-    return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
+#: Column names of prepared traffic panels: station, month and volume.
+TRAFFIC_PANEL_COLUMNS = {"지점번호": "station_no", "날짜": "month", "교통량": "volume", "time_idx": "time_idx"}
+
+
+def read_traffic_panel(spark: SparkSession, path: str) -> DataFrame:
+    """A prepared traffic panel from UTF-8 CSV with a header line, typed and under English names.
+
+    Columns may stand in any order, and others are ignored; a file that lacks one is refused."""
+    lines = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+    lines = lines.toDF(*(name.removeprefix("\ufeff") for name in lines.columns))
+    if missing := [name for name in TRAFFIC_PANEL_COLUMNS if name not in lines.columns]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    kinds = {"station_no": "string", "month": "date", "volume": "double", "time_idx": "int"}
+    return lines.select(*(F.col(name).cast(kinds[new]).alias(new) for name, new in TRAFFIC_PANEL_COLUMNS.items()))
