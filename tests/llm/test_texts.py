@@ -151,6 +151,12 @@ def test_secrets_in_nested_encodings(spark):
     assert masked[1] == "é [secret] x" and masked[7] is None and masked[len(cases) + 8] == LONG
 
 
+def test_secrets_in_base64_after_an_equals_sign():
+    coded = base64.b64encode(b"password = hunter2222").decode()  # made up for the test
+    for before in ("data=", "https://a.org/?q=", "<a href=x data-a_long_attribute_name="):
+        assert secrets.scan(f"{before}{coded} x") == ([], [("assign", len(before), len(before) + len(coded))])
+
+
 def test_quality_on_held_out_texts(spark):
     good = [prose(i, 60 + i % 40).capitalize() + "." for i in range(200)]
     bad = [prose(i, 60 + i % 40).upper().replace(" ", "!! ") if i % 2 else prose(i, 50).replace(" ", " | ") for i in range(200)]
