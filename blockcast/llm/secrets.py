@@ -10,6 +10,7 @@ import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from hashlib import sha256
 
 import numpy as np
@@ -28,8 +29,12 @@ KINDS = ("assign", "access", "hex")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
+#: ASCII text in UTF-16, of either byte order.
+WIDE = re.compile(rb"(?:[^\x00]\x00){4,}")
 
 Span = tuple[str, int, int]
+#: An encoded part: its start and end, its text if it is one, else the kinds of secrets inside.
+Part = tuple[int, int, str | None, frozenset[str]]
 
 
 def plain_secrets(text: str) -> Iterator[Span]:
@@ -44,25 +49,23 @@ def plain_secrets(text: str) -> Iterator[Span]:
         yield "hex", m.start(), m.end()
 
 
-def _from_percent(run: str) -> str | None:
-    return _readable(bytes.fromhex(run.replace("%", "")))
+def _from_percent(run: str) -> str:
+    return bytes.fromhex(run.replace("%", "")).decode(errors="replace")
 
 
-def _from_escape(run: str) -> str | None:
+def _from_escape(run: str) -> str:
     units = re.findall(r"\\u(....)|\\x(..)", run)
     data = b"".join(int(a or b, 16).to_bytes(2, "little") for a, b in units)
-    try:
-        return data.decode("utf-16-le")  # pairs of surrogates make one character
-    except UnicodeDecodeError:
-        return None
+    return data.decode("utf-16-le", "replace")  # pairs of surrogates make one character
 
 
-def _from_base64(run: str, limit: int) -> str | None:
+def _from_base64(run: str, limit: int) -> tuple[str | None, frozenset[str]]:
+    """The run's text or, if it holds other data, the kinds of secrets in there."""
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
     except (binascii.Error, ValueError):
-        return None
+        return None, frozenset()
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
         unpack = zlib.decompressobj(wbits=47)  # gzip or zlib, as the header says
         try:
@@ -71,7 +74,8 @@ def _from_base64(run: str, limit: int) -> str | None:
             full = b""
         if unpack.eof:
             data = full
-    return _readable(data)
+    text = _readable(data)
+    return text, frozenset() if text is not None else _kinds_in(data)
 
 
 def _readable(data: bytes) -> str | None:
@@ -83,6 +87,17 @@ def _readable(data: bytes) -> str | None:
     return None if re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text) else text
 
 
+def _kinds_in(data: bytes) -> frozenset[str]:
+    """The kinds of secrets in data of any form. Secrets are ASCII, so that what no UTF-8 or UTF-16
+    explains can be replaced."""
+    text = WIDE.sub(lambda m: m[0][::2], data).decode(errors="replace")
+    return frozenset(kind for kind, _, _ in scan(text)[1])
+
+
+def _runs(pattern: re.Pattern, decode: Callable[[str], str]) -> Callable[[str], Iterator[Part]]:
+    return lambda text: ((m.start(), m.end(), decode(m[0]), frozenset()) for m in pattern.finditer(text))
+
+
 @dataclass
 class _Layer:
     """A text and, for each of its characters, where in the original it comes from. ``first`` and
@@ -93,12 +108,18 @@ class _Layer:
     last: np.ndarray | None = None
     inner: np.ndarray | None = None
 
-    def unwrap(self, runs: re.Pattern, decode: Callable[[str], str | None]) -> _Layer | None:
-        """The text with every run decoded that can be; None if there is none."""
-        found = [(m.start(), m.end(), new) for m in runs.finditer(self.text)
-                 if (new := decode(m[0])) is not None and new != m[0]]
+    def unwrap(self, parts_of: Callable[[str], Iterator[Part]]) -> tuple[_Layer | None, list[Span]]:
+        """The text with every part decoded that is text, None if there is none; and the secrets in
+        parts that hold other data."""
+        found, spans = [], []
+        for start, end, new, kinds in parts_of(self.text):
+            if new is not None and new != self.text[start:end]:
+                found.append((start, end, new))
+            for kind in kinds:
+                spans.append((kind, start, end) if self.first is None else
+                             (kind, int(self.first[start]), int(self.last[end - 1])))
         if not found:
-            return None
+            return None, spans
         if self.first is None:
             at = np.arange(len(self.text))
             self.first, self.last, self.inner = at, at + 1, np.zeros(len(at), bool)
@@ -110,7 +131,7 @@ class _Layer:
                 parts.append((np.full(len(new), self.first[start]), np.full(len(new), self.last[end - 1]),
                               np.ones(len(new), bool)))
             done = end
-        return _Layer("".join(texts), *map(np.concatenate, zip(*parts, strict=True)))
+        return _Layer("".join(texts), *map(np.concatenate, zip(*parts, strict=True))), spans
 
     def secrets(self) -> Iterator[Span]:
         for kind, start, end in plain_secrets(self.text):
@@ -124,20 +145,23 @@ def scan(text: str | None, max_inflated: int = 1 << 24) -> tuple[list[Span], lis
     """The secrets of the text as it stands, and those with the ones inside encoded parts added.
 
     Each layer is scanned, then unwrapped in every way that changes it; the layers that come out
-    join the worklist unless the same text was there before, which ends cycles. A secret inside an
-    encoded part gets that part's place in the original. Spans are ordered by start, then by kind
+    join the worklist unless the same text was there before, which ends cycles. Parts that hold other
+    data than clean text are scanned by themselves. A secret inside an encoded part gets that part's
+    place in the original. Spans are ordered by start, then by kind
     as in ``KINDS``. A compressed part that unpacks to more than ``max_inflated`` bytes stays as it
     is, so that a small text can't fill the memory.
     """
     first = _Layer(text or "")
     plain = sorted(first.secrets(), key=_order)
     found, work, seen = dict.fromkeys(plain), deque([first]), set()
-    decoders = ((PERCENT, _from_percent), (ESCAPE, _from_escape),
-                (BASE64, lambda run: _from_base64(run, max_inflated)))
+    unpacked = cache(lambda run: _from_base64(run, max_inflated))  # most runs stay the same from layer to layer
+    decoders = (_runs(PERCENT, _from_percent), _runs(ESCAPE, _from_escape),
+                lambda text: ((m.start(), m.end(), *unpacked(m[0])) for m in BASE64.finditer(text)))
     while work:
         layer = work.popleft()
-        for runs, decode in decoders:
-            inner = layer.unwrap(runs, decode)
+        for parts_of in decoders:
+            inner, spans = layer.unwrap(parts_of)
+            found |= dict.fromkeys(spans)
             if inner and (key := sha256(inner.text.encode()).digest()) not in seen:
                 seen.add(key)
                 found |= dict.fromkeys(inner.secrets())

@@ -157,6 +157,23 @@ def test_secrets_in_base64_after_an_equals_sign():
         assert secrets.scan(f"{before}{coded} x") == ([], [("assign", len(before), len(before) + len(coded))])
 
 
+@pytest.mark.parametrize("data", [
+    "größe = 1\npassword = hunter2222".encode("latin-1"), "größe\npassword = hunter2222".encode("utf-16"),
+    "x password = hunter2222".encode("utf-16-be"), b"\0password = hunter2222\x1b[0m",
+    b"\xff " + base64.b64encode(b"\xfe password = hunter2222")])
+def test_secrets_in_base64_of_other_data_than_clean_text(data):
+    coded = base64.b64encode(data).decode()  # made up for the test
+    spans = [("assign", at, at + len(coded)) for at in (2, 3 + len(coded))]
+    assert secrets.scan(f"- {coded} {coded} {base64.b64encode(bytes(range(256))).decode()}") == ([], spans)
+
+
+def test_secrets_in_escapes_of_other_data_than_clean_text():
+    made_up = "password=hunter2222"
+    for coded in ("".join(f"%{b:02x}" for b in made_up.encode() + b"\xe9\0"),
+                  "".join(f"\\u{ord(c):04x}" for c in made_up + "\ud800")):
+        assert secrets.scan(coded) == ([], [("assign", 0, len(coded))])
+
+
 def test_quality_on_held_out_texts(spark):
     good = [prose(i, 60 + i % 40).capitalize() + "." for i in range(200)]
     bad = [prose(i, 60 + i % 40).upper().replace(" ", "!! ") if i % 2 else prose(i, 50).replace(" ", " | ") for i in range(200)]
