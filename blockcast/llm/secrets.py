@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,14 @@ ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
 #: ASCII text in UTF-16, of either byte order.
 WIDE = re.compile(rb"(?:[^\x00]\x00){4,}")
+#: What base64 runs are made of, line ends and the zero bytes of UTF-16 included.
+CODED = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=\r\n\0"
+URL_SAFE = bytes.maketrans(b"-_", b"+/")
+
+#: Unpacked data is scanned in pieces of about so many bytes, each with so many of the one before.
+PIECE, OVERLAP = 1 << 20, 1 << 16
+#: Packed bytes given to zlib at once.
+BLOCK = 1 << 14
 
 Span = tuple[str, int, int]
 #: An encoded part: its start and end, its text if it is one, else the kinds of secrets inside.
@@ -59,23 +68,51 @@ def _from_escape(run: str) -> str:
     return data.decode("utf-16-le", "replace")  # pairs of surrogates make one character
 
 
-def _from_base64(run: str, limit: int) -> tuple[str | None, frozenset[str]]:
-    """The run's text or, if it holds other data, the kinds of secrets in there."""
+def _from_base64(run: str) -> tuple[str | None, frozenset[str]]:
+    """The run's text or, if it holds other or much data, the kinds of secrets in there."""
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
     except (binascii.Error, ValueError):
         return None, frozenset()
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        unpack = zlib.decompressobj(wbits=47)  # gzip or zlib, as the header says
-        try:
-            full = unpack.decompress(data, limit)
-        except zlib.error:
-            full = b""
-        if unpack.eof:
-            data = full
-    text = _readable(data)
-    return text, frozenset() if text is not None else _kinds_in(data)
+    if (text := _readable(data)) is not None:
+        return text, frozenset()
+    head, pieces = bytearray(), _unpacked(iter([data]))
+    for piece in pieces:
+        head += piece
+        if len(head) > PIECE:
+            break
+    else:
+        if (text := _readable(head)) is not None:
+            return text, frozenset()
+    return None, _kinds_in(chain([bytes(head)], pieces))
+
+
+def _unpacked(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """The data with all its gzip and zlib members unpacked, in pieces of bounded size. What follows the
+    last member, or is none, comes as it is."""
+    unpack, packed = None, True
+    for piece in map(memoryview, pieces):
+        while piece:
+            if packed and not unpack:
+                packed = piece[:1] in (b"\x1f", b"\x78")
+                unpack = zlib.decompressobj(wbits=47) if packed else None  # gzip or zlib, as the header says
+            if not packed:
+                yield bytes(piece)
+                break
+            block = piece[:BLOCK]
+            try:
+                out = unpack.decompress(block, PIECE)
+                yield out
+                piece = piece[len(block) - len(unpack.unconsumed_tail) - len(unpack.unused_data):]
+                while not piece and not unpack.eof and out:  # the rest of what these bytes unpack to
+                    out = unpack.decompress(b"", PIECE)
+                    yield out
+            except zlib.error:
+                packed = False
+                continue
+            if unpack.eof:
+                unpack = None
 
 
 def _readable(data: bytes) -> str | None:
@@ -87,11 +124,53 @@ def _readable(data: bytes) -> str | None:
     return None if re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text) else text
 
 
-def _kinds_in(data: bytes) -> frozenset[str]:
-    """The kinds of secrets in data of any form. Secrets are ASCII, so that what no UTF-8 or UTF-16
-    explains can be replaced."""
-    text = WIDE.sub(lambda m: m[0][::2], data).decode(errors="replace")
-    return frozenset(kind for kind, _, _ in scan(text)[1])
+def _kinds_in(pieces: Iterator[bytes]) -> frozenset[str]:
+    """The kinds of secrets in data of any form and length.
+
+    Only a few pieces are held at a time. Each is scanned with the end of the one before it, from the
+    start of an encoded run that goes on. A base64 run longer than a piece is decoded and unpacked as it comes.
+    """
+    found, held = set(), bytearray()
+    while True:
+        piece = next(pieces, None)
+        held += piece or b""
+        if piece is not None and len(held) < 2 * PIECE:
+            continue
+        # Secrets are ASCII, so that what no UTF-8 or UTF-16 explains can be replaced.
+        text = WIDE.sub(lambda m: m[0][::2], held).decode(errors="replace")
+        found.update(kind for kind, _, _ in scan(text)[1])
+        if piece is None:
+            return frozenset(found)
+        start = len(held.rstrip(CODED))
+        if len(held) - start < PIECE:
+            held = held[min(start, len(held) - OVERLAP):]
+            continue
+        long_run = re.compile(rb"[A-Za-z0-9+/_-]{16}").search(held, start)
+        rest = [held[-OVERLAP:]]
+        if long_run:
+            found |= _kinds_in(_unpacked(_decoded(_rest_of_run(held[long_run.start():], pieces, rest))))
+        held = bytearray(rest[0])
+
+
+def _rest_of_run(piece: bytes | None, pieces: Iterator[bytes], rest: list[bytes]) -> Iterator[bytes]:
+    """The base64 run that ``piece`` starts with; what follows it is left in ``rest``."""
+    while piece is not None:
+        rest[0] = piece.lstrip(CODED)
+        yield piece[:len(piece) - len(rest[0])]
+        if rest[0]:
+            return
+        piece = next(pieces, None)
+
+
+def _decoded(run: Iterator[bytes]) -> Iterator[bytes]:
+    left = b""
+    for piece in run:
+        left += piece.translate(URL_SAFE, b"\r\n\0=")
+        whole = len(left) // 4 * 4
+        yield binascii.a2b_base64(left[:whole])
+        left = left[whole:]
+    if len(left) > 1:
+        yield binascii.a2b_base64(left + b"=" * (4 - len(left)))
 
 
 def _runs(pattern: re.Pattern, decode: Callable[[str], str]) -> Callable[[str], Iterator[Part]]:
@@ -141,20 +220,19 @@ class _Layer:
                 yield kind, int(self.first[start:end].min()), int(self.last[start:end].max())
 
 
-def scan(text: str | None, max_inflated: int = 1 << 24) -> tuple[list[Span], list[Span]]:
+def scan(text: str | None) -> tuple[list[Span], list[Span]]:
     """The secrets of the text as it stands, and those with the ones inside encoded parts added.
 
     Each layer is scanned, then unwrapped in every way that changes it; the layers that come out
     join the worklist unless the same text was there before, which ends cycles. Parts that hold other
-    data than clean text are scanned by themselves. A secret inside an encoded part gets that part's
-    place in the original. Spans are ordered by start, then by kind
-    as in ``KINDS``. A compressed part that unpacks to more than ``max_inflated`` bytes stays as it
-    is, so that a small text can't fill the memory.
+    data than clean text, or unpack to much of it, are scanned by themselves, piece by piece, so that
+    a small text can't fill the memory. A secret inside an encoded part gets that part's place in the
+    original. Spans are ordered by start, then by kind as in ``KINDS``.
     """
     first = _Layer(text or "")
     plain = sorted(first.secrets(), key=_order)
     found, work, seen = dict.fromkeys(plain), deque([first]), set()
-    unpacked = cache(lambda run: _from_base64(run, max_inflated))  # most runs stay the same from layer to layer
+    unpacked = cache(_from_base64)  # most runs stay the same from layer to layer
     decoders = (_runs(PERCENT, _from_percent), _runs(ESCAPE, _from_escape),
                 lambda text: ((m.start(), m.end(), *unpacked(m[0])) for m in BASE64.finditer(text)))
     while work:

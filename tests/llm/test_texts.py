@@ -7,6 +7,7 @@ import gzip
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -174,6 +175,18 @@ def test_secrets_in_escapes_of_other_data_than_clean_text():
         assert secrets.scan(coded) == ([], [("assign", 0, len(coded))])
 
 
+def test_secrets_in_large_compressed_parts():
+    made_up = b" password = hunter2222 "
+    filler = b"".join(b"nothing to see in line %d\n" % k for k in range(100_000))
+    noise = base64.b64encode(random.Random(3).randbytes(2_000_000))
+    inner = base64.b64encode(gzip.compress(noise + made_up, 1))  # a run longer than the pieces
+    for data in (gzip.compress(filler * 6 + made_up),
+                 gzip.compress(b"first member") + gzip.compress(b"second") + gzip.compress(made_up),
+                 zlib.compress(filler[:secrets.PIECE * 2 - 22] + b'\n' + made_up + filler), gzip.compress(b"see: " + inner + b" end")):
+        coded = base64.b64encode(data).decode()
+        assert secrets.scan(f"- {coded}") == ([], [("assign", 2, 2 + len(coded))])
+
+
 def test_quality_on_held_out_texts(spark):
     good = [prose(i, 60 + i % 40).capitalize() + "." for i in range(200)]
     bad = [prose(i, 60 + i % 40).upper().replace(" ", "!! ") if i % 2 else prose(i, 50).replace(" ", " | ") for i in range(200)]
