@@ -30,6 +30,8 @@ KINDS = ("assign", "access", "hex")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
+#: A further line of a base64 run that is wrapped over lines.
+NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})(?![A-Za-z0-9+/_=-])")
 #: ASCII text in UTF-16, of either byte order.
 WIDE = re.compile(rb"(?:[^\x00]\x00){4,}")
 #: What base64 runs are made of, line ends and the zero bytes of UTF-16 included.
@@ -177,6 +179,28 @@ def _runs(pattern: re.Pattern, decode: Callable[[str], str]) -> Callable[[str],
     return lambda text: ((m.start(), m.end(), decode(m[0]), frozenset()) for m in pattern.finditer(text))
 
 
+def _base64_parts(text: str, decode: Callable[[str], tuple[str | None, frozenset[str]]]) -> Iterator[Part]:
+    """The text's base64 runs. Lines of one length and a last one that isn't longer are one run if they
+    decode to something as such; the last may also be a word that only follows, and then isn't part of it."""
+    at = 0
+    while m := BASE64.search(text, at):
+        lines, ends = [m[0]], [m.end()]
+        while len(lines[-1]) == len(m[0]) and lines[-1][-1] != "=" and (
+                line := NEXT_LINE.match(text, ends[-1])) and len(line[1]) <= len(m[0]):
+            lines.append(line[1])
+            ends.append(line.end())
+        tries = [(end, *decode("".join(lines[:n]))) for n, end in list(enumerate(ends, 1))[:-3:-1]]
+        best = next((t for t in tries if t[1] is not None), None) or next((t for t in tries if t[2]), None)
+        if best:
+            at = best[0]
+            yield m.start(), *best
+        else:
+            for line, end in zip(lines, ends, strict=True):
+                if BASE64.fullmatch(line):
+                    yield end - len(line), end, *decode(line)
+            at = ends[-1]
+
+
 @dataclass
 class _Layer:
     """A text and, for each of its characters, where in the original it comes from. ``first`` and
@@ -234,7 +258,7 @@ def scan(text: str | None) -> tuple[list[Span], list[Span]]:
     found, work, seen = dict.fromkeys(plain), deque([first]), set()
     unpacked = cache(_from_base64)  # most runs stay the same from layer to layer
     decoders = (_runs(PERCENT, _from_percent), _runs(ESCAPE, _from_escape),
-                lambda text: ((m.start(), m.end(), *unpacked(m[0])) for m in BASE64.finditer(text)))
+                lambda text: _base64_parts(text, unpacked))
     while work:
         layer = work.popleft()
         for parts_of in decoders:

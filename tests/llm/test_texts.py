@@ -187,6 +187,17 @@ def test_secrets_in_large_compressed_parts():
         assert secrets.scan(f"- {coded}") == ([], [("assign", 2, 2 + len(coded))])
 
 
+def test_secrets_in_base64_wrapped_over_lines():
+    made_up = b"one more line of text, then another\n" * 3 + b"x password = hunter2222 " + random.Random(5).randbytes(99).hex(" ").encode()
+    for data in (made_up, gzip.compress(made_up), b"\xff" + made_up):
+        coded = base64.encodebytes(data).decode().strip()
+        for text in (coded, coded.replace("\n", "\r\n"), coded.replace("\n", "\n  ")):
+            for after in ("", "\n", "\n\nend", "\nend of it"):
+                assert secrets.scan(f"see:\n{text}{after}") == ([], [("assign", 5, 5 + len(text))])
+    single = base64.b64encode(b"password = hunter2222").decode()
+    assert secrets.scan(f"{single}\nword\n{single}")[1] == [("assign", 0, 28), ("assign", 34, 62)]
+
+
 def test_quality_on_held_out_texts(spark):
     good = [prose(i, 60 + i % 40).capitalize() + "." for i in range(200)]
     bad = [prose(i, 60 + i % 40).upper().replace(" ", "!! ") if i % 2 else prose(i, 50).replace(" ", " | ") for i in range(200)]
