@@ -44,17 +44,48 @@ class Block:
     article: bool
 
 
+@dataclass
+class Hidden:
+    """An element taken for furniture: where its tag starts, whether it is or holds a main element, and
+    the text lengths of its outermost articles."""
+
+    start: int
+    main: bool
+    articles: list[int]
+
+
 def blocks_of(html: str | None) -> list[Block]:
-    """The page's blocks of text in order, each marked as page furniture or as part of an article."""
-    html = html or ""
+    """The page's blocks of text in order, each marked as page furniture or as part of an article.
+
+    What is or holds the page's main element or its article is no furniture, whatever its name. The
+    page's article is one that is longer than all article text outside of furniture: comments and
+    teasers may be articles, too."""
+    shown: set[int] = set()
+    while True:
+        out, hidden = _read_blocks(html or "", shown)
+        more = {h.start for h in hidden if h.main}
+        if not more:
+            longest = max(hidden, key=lambda h: max(h.articles, default=0), default=None)
+            if longest and max(longest.articles, default=0) > sum(len(b.text) for b in out if b.article and not b.chrome):
+                more = {longest.start}
+        if not more:
+            return out
+        shown |= more
+
+
+def _read_blocks(html: str, shown: set[int]) -> tuple[list[Block], list[Hidden]]:
+    """The blocks and the furniture, of which no element starts at a place in ``shown``."""
     out: list[Block] = []
+    found: list[Hidden] = []
     parts: list[str] = []
     hidden = ""  # the furniture we are in, and how many elements of its name are open there
-    depth = in_article = at = 0
+    depth = in_article = inside = at = 0  # inside: how many articles are open in the furniture
 
     def close() -> None:
         if text := SPACE.sub(" ", unescape("".join(parts))).strip():
             out.append(Block(text, bool(hidden), in_article > 0))
+            if hidden and inside:
+                found[-1].articles[-1] += len(text)
         parts.clear()
 
     while True:
@@ -73,19 +104,27 @@ def blocks_of(html: str | None) -> list[Block]:
         if name not in BLOCKS and name not in CHROME and not tag[3]:
             continue
         named = {w for m in NAMES.finditer(tag[3] or "") for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        starts_hidden = not ends and not hidden and name not in VOID and name not in ("html", "body") and (
+        starts_hidden = not ends and not hidden and name not in VOID and name not in ("html", "body") and tag.start() not in shown and (
             name in CHROME or not named.isdisjoint(CHROME_NAMES) or (name == "header" and not in_article))
         if name in BLOCKS or starts_hidden or name == hidden:
             close()
         if starts_hidden:
-            hidden, depth = name, 1
-        elif hidden == name:
+            hidden, depth, inside = name, 1, 0
+            found.append(Hidden(tag.start(), False, []))
+        if hidden and name in ARTICLE:
+            found[-1].main |= name == "main" and not ends
+            if not ends and not inside:
+                found[-1].articles.append(0)
+            inside = max(inside + (-1 if ends else 1), 0)
+        if starts_hidden:
+            continue
+        if hidden == name:
             depth += -1 if ends else 1
             hidden = hidden if depth else ""
         elif name in ARTICLE and not hidden:
             in_article = max(in_article + (-1 if ends else 1), 0)
     close()
-    return out
+    return out, found
 
 
 def shared_lines(a: list[str], b: list[str]) -> list[tuple[int, int]]:

@@ -135,6 +135,17 @@ def test_main_text(spark):
     assert html_text.extract_main_text(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout with-sidebar">{}<div class="sidebar">Links</div></div>',
+    '<main class="content has-comments">{}<div id="comments"><article>Nice</article></div></main>',
+    '<div class="has-banner"><div class="with-sidebar"><main>{}</main></div></div><div class="related"><article>Next</article></div>',
+    '<article>Teaser</article><div class="with-sidebar">{}</div>'])
+def test_main_text_in_elements_named_like_furniture(page):
+    for story in ("<article>The whole story</article>", '<article class="post no-share"><p>The whole story</article>'):
+        text = html_text.main_text(html_text.blocks_of(f"<nav>Home</nav>{page.format(story)}"), set())
+        assert text.removeprefix("Teaser\n\n") == "The whole story"
+
+
 def test_secrets_in_nested_encodings(spark):
     secret = "password = hunter2222"  # made up for the test, as are the others below
     coded = base64.b64encode(secret.encode()).decode()
