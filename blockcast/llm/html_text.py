@@ -155,15 +155,12 @@ def main_text(blocks: list[Block], shared: set[int]) -> str:
 
 
 def _mark_shared(a: list[Block], b: list[Block], in_a: set[int], in_b: set[int]) -> None:
-    """Adds the lines that the two pages share, unless most of either's text is: then they are copies
-    and not two articles in one frame."""
+    """Adds the lines that the two pages share to those of either page, unless that page would then have
+    no open text of its own: then it is a copy and not another article in the same frame."""
     pairs = shared_lines([x.text for x in a], [x.text for x in b])
-    for blocks, own in ((a, [i for i, _ in pairs]), (b, [j for _, j in pairs])):
-        open_text = sum(len(x.text) for x in blocks if not x.chrome)
-        if 2 * sum(len(blocks[k].text) for k in own if not blocks[k].chrome) > open_text:
-            return
-    in_a.update(i for i, _ in pairs)
-    in_b.update(j for _, j in pairs)
+    for blocks, marked, own in ((a, in_a, {i for i, _ in pairs}), (b, in_b, {j for _, j in pairs})):
+        if any(not x.chrome and k not in marked and k not in own for k, x in enumerate(blocks)):
+            marked |= own
 
 
 def host_of(url: Column) -> Column:
@@ -184,7 +181,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     Pages are sorted by host and path, and each is aligned with the pages before and after it on its
     host, line by line, by longest common subsequence. Shared lines are dropped, except inside an
     article that the page itself marks: two articles may quote the same passage. Elements that are
-    furniture by name, class or role are always dropped. The sort deals a large host over many tasks;
+    furniture by name, class or role are dropped unless they hold the article. The sort deals a large host over many tasks;
     a page at the edge of a task has one neighbour there instead of two.
 
     Null and empty pages give an empty text. Pages without a host have no neighbours. Repeated pages

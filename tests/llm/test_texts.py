@@ -135,6 +135,16 @@ def test_main_text(spark):
     assert html_text.extract_main_text(df.limit(0)).count() == 0
 
 
+def test_main_text_beside_a_long_frame(spark):
+    page = "<div>" + prose(11, 60) + "</div><p>{}</p><div>" + prose(12, 60) + "</div>"
+    stories = ["A short story.", prose(13, 300), "Another short one."]
+    rows = [(i, f"http://a.org/{i}", page.format(story)) for i, story in enumerate(stories)]
+    rows.append((3, "http://a.org/3", rows[2][2]))  # a copy keeps what its other neighbours don't share
+    df = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_main_text(df.coalesce(1)).collect()}
+    assert [got[i] for i in range(3)] == stories and stories[2] in got[3]
+
+
 @pytest.mark.parametrize("page", [
     '<div class="layout with-sidebar">{}<div class="sidebar">Links</div></div>',
     '<main class="content has-comments">{}<div id="comments"><article>Nice</article></div></main>',
