@@ -1,4 +1,7 @@
-"""Texts of common short licences and the one-line notices that name a licence."""
+"""Texts of common licences and the one-line notices that name a licence."""
+
+import re
+from importlib.resources import files
 
 _PERMISSION_NOTICE = """\
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
@@ -39,8 +42,33 @@ ZERO_BSD_BODY = f"""\
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.
 {_ISC_WARRANTY}"""
 
+#: Where the Free Software Foundation was or is to be reached, as its licences say.
+_ADDRESS = re.compile(r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA")
+_ADDRESSES = ["51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+              "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA",
+              "675 Mass Ave, Cambridge, MA 02139, USA"]
+
+
+def _forms(text: str) -> set[str]:
+    """The forms in which a licence is handed on: with or without the advice on its use that follows the
+    terms, with the line for the owner's name filled in or not, and with older addresses."""
+    terms = re.match(r".*?END OF TERMS AND CONDITIONS", text, re.DOTALL)
+    forms = {text, terms[0], terms[0].removesuffix("END OF TERMS AND CONDITIONS")} if terms else {text}
+    forms |= {re.sub(r"(?m)^ *Copyright \[yyyy\].*$", "", form) for form in forms}
+    forms |= {_ADDRESS.sub(address, form) for form in forms for address in _ADDRESSES}
+    return forms | {form.replace("https://", "http://") for form in forms}
+
+
+def _long_licences() -> list[tuple[str, str]]:
+    """The licences in ``licence_data``, whose files are named by them."""
+    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files(__package__).joinpath("licence_data").iterdir()
+             if f.name.endswith(".txt")]
+    return [(name, form) for name, text in sorted(texts) for form in sorted(_forms(text))]
+
+
 #: Whole licences as (licence, text), with and without the title line that often heads them.
 LICENCES = [
+    *_long_licences(),
     ("MIT", MIT_BODY), ("MIT", "MIT License\n" + MIT_BODY), ("MIT", "The MIT License\n" + MIT_BODY),
     ("MIT", "The MIT License (MIT)\n" + MIT_BODY),
     ("BSD-2-Clause", BSD_2_BODY), ("BSD-2-Clause", "BSD 2-Clause License\n" + BSD_2_BODY),

@@ -117,6 +117,18 @@ def test_licences(spark):
     assert got[n + 2].licence_notices == ["MIT"] and got[0].licence_notices == []
 
 
+def test_long_licences(spark):
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_data")
+    names = sorted(name.removesuffix(".txt") for name in os.listdir(folder))
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "GFDL-1.3", "CC0-1.0"} <= set(names)
+    whole = {name: open(os.path.join(folder, f"{name}.txt"), encoding="utf-8").read() for name in names}
+    apache = whole["Apache-2.0"]
+    many = [*whole.values(), apache.replace("[yyyy] [name of copyright owner]", "2020 Some One"),
+            apache[:apache.index("APPENDIX")], " ".join(whole["GPL-3.0"].replace("https:", "http:").split(" ")), apache[:5000]]
+    got = {r.doc_id: r.licence for r in licences.find_licences(texts(spark, many)).collect()}
+    assert [got[i] for i in range(len(many))] == [*names, "Apache-2.0", "Apache-2.0", "GPL-3.0", None]
+
+
 def test_main_text(spark):
     frame = '<nav>Home</nav><div class="cookie-notice">We use cookies</div>{}<footer>Imprint</footer>'
     plain = "<html><body><div>All our offers</div><p>{}</p><div>Call us now</div></body></html>"
