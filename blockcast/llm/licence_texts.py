@@ -77,15 +77,51 @@ LICENCES = [
     ("0BSD", ZERO_BSD_BODY), ("0BSD", "Zero-Clause BSD\n" + ZERO_BSD_BODY),
 ]
 
-#: One-line notices as (licence, line).
+#: What may stand between a licence's name and its version.
+_TO_VERSION = r"(?: public)?(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?v?"
+
+
+def _versions(licence: str, names: str, versions: list[str]) -> list[tuple[str, str]]:
+    """A pattern for each version of a licence, and one for its name without any."""
+    known = [(f"{licence}-{v}", rf"\b(?:{names}){_TO_VERSION}{_number(v)}|\bversion {_number(v)}(?: or later)? of the (?:gnu )?(?:{names})\b")
+             for v in versions]
+    return [*known, (licence, rf"(?<!\bversion [0-9 ]{{1,4}}(?: or later)? of the (?:gnu )?)\b(?:{names})\b(?!{_TO_VERSION}[0-9])")]
+
+
+def _number(version: str) -> str:
+    """The version as words have it: "2 1", or "2" and "2 0" alike."""
+    major, minor = version.split(".")
+    return rf"{major}(?: 0)?\b(?! [1-9]\b)" if minor == "0" else rf"{major} {minor}\b"
+
+
+def _named(names: str) -> str:
+    """A name that is also a common word or number counts only next to the word licence or under."""
+    return rf"\b(?:{names}) li(?:cense|zenz)|\b(?:license|identifier|under|under the|and|or) (?:{names})\b"
+
+
+_CC = r"(?:cc|creative commons) "
+_CC_TERMS = {"BY": "(?:by|attribution)", "BY-SA": "(?:by|attribution) (?:sa|share ?alike)", "BY-ND": "(?:by|attribution) (?:nd|no ?deriv[a-z]*)",
+             "BY-NC": "(?:by|attribution) (?:nc|non ?commercial)",
+             "BY-NC-SA": "(?:by|attribution) (?:nc|non ?commercial) (?:sa|share ?alike)",
+             "BY-NC-ND": "(?:by|attribution) (?:nc|non ?commercial) (?:nd|no ?deriv[a-z]*)"}
+
+#: Lower-case lines that speak of a licence.
+SPEAKS = r"li[cz]en[csz]|\b(released|distributed|available|published|provided|covered|shared) under\b|\bterms of\b"
+
+#: Names and SPDX identifiers of licences as (licence, pattern), for lines in canonical words.
 NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("MIT", _named("mit|expat")), ("ISC", _named("isc")), ("0BSD", r"\b0bsd\b|\bzero clause bsd\b"), ("Zlib", _named("zlib")),
+    ("BSD-2-Clause", r"\bbsd 2 clause\b|\b(?:2|two) clause bsd\b|\bsimplified bsd\b"),
+    ("BSD-3-Clause", r"\bbsd 3 clause\b|\b(?:3|three) clause bsd\b|\b(?:new|modified|revised) bsd\b"),
+    ("Unlicense", r"\b(?:the|identifier) unlicense\b"), ("BSL-1.0", r"\bbsl 1 0\b|\bboost software license\b"),
+    ("CC0-1.0", r"\bcc0\b|\bcreative commons zero\b"),
+    *_versions("Apache", "apache", ["1.1", "2.0"]),
+    *_versions("GPL", r"gpl|(?<!lesser |library |affero )general public license", ["1.0", "2.0", "3.0"]),
+    *_versions("LGPL", "lgpl|(?:lesser|library) general public license", ["2.0", "2.1", "3.0"]),
+    *_versions("AGPL", "agpl|affero general public license", ["3.0"]),
+    *_versions("GFDL", "gfdl|gnu free documentation license", ["1.1", "1.2", "1.3"]),
+    *_versions("MPL", "mpl|mozilla public license", ["1.1", "2.0"]),
+    *_versions("EPL", "epl|eclipse public license", ["1.0", "2.0"]),
+    *((f"CC-{terms}-{v}", rf"\b{_CC}{words}(?: international| unported| license)*(?: version)? ?v?{_number(v)}")
+      for terms, words in _CC_TERMS.items() for v in ("1.0", "2.0", "2.5", "3.0", "4.0")),
 ]

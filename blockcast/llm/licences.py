@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockcast.llm.licence_texts import LICENCES, NOTICES
+from blockcast.llm.licence_texts import LICENCES, NOTICES, SPEAKS
 from blockcast.llm.text import fresh_name
 
 #: Lines that only say who holds the copyright.
@@ -26,8 +26,12 @@ SPELLINGS = [
 
 def canonical(text: Column) -> Column:
     """Lower case without copyright lines, punctuation and extra white space, in one spelling."""
-    words = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
-    words = F.trim(F.regexp_replace(words, r"[^\p{L}\p{N}]+", " "))
+    return _words(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""))
+
+
+def _words(text: Column) -> Column:
+    """Lower-case text without punctuation and extra white space, in one spelling."""
+    words = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for pattern, replacement in SPELLINGS:
         words = F.regexp_replace(words, pattern, replacement)
     return words
@@ -48,20 +52,21 @@ def find_licences(docs: DataFrame, text_col: str = "text", licences: list[tuple[
                   notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """``docs`` with three columns added: ``licence_digest``, the canonical digest of the whole text;
     ``licence``, the known licence whose text that is, else null; ``licence_notices``, the licences
-    that single lines of the text name in a known form.
+    that lines of the text name, by name or SPDX identifier, where they speak of a licence.
 
-    Both lists of known texts come from the caller and are small, so they are broadcast; no row of
+    The known texts come from the caller and are few, so their digests are broadcast; no row of
     ``docs`` is shuffled. Null and empty texts match nothing. Columns of ``docs`` that have one of
     the three names are replaced. Repeated rows give repeated results.
     """
     spark = docs.sparkSession
     docs = docs.drop("licence_digest", "licence", "licence_notices")
-    lines = {row.digest: row.licence for row in known_digests(spark, notices).collect()}
-    by_line = F.create_map(*(F.lit(x) for pair in lines.items() for x in pair))
-    naming = F.filter(F.split(text_col, "\n"), lambda line: F.lower(line).contains("licen"))
-    named = F.array_compact(F.transform(naming, lambda line: by_line[digest(line)]))
+    naming = F.filter(F.split(F.lower(text_col), "\n"), lambda line: line.rlike(SPEAKS))
+    lines = fresh_name(docs, "licence_lines")
     key = fresh_name(docs, "known_digest")
     known = known_digests(spark, licences).withColumnRenamed("digest", key)
     out = docs.withColumn("licence_digest", digest(F.col(text_col)))
-    out = out.withColumn("licence_notices", F.sort_array(F.array_distinct(F.coalesce(named, F.array().cast("array<string>")))))
+    out = out.withColumn(lines, F.array_join(F.transform(naming, _words), "\n"))
+    named = F.array_compact(F.array(*(F.when(F.col(lines).rlike(pattern), name) for name, pattern in notices)))
+    found = F.when(F.col(lines) != "", F.sort_array(F.array_distinct(named)))
+    out = out.withColumn("licence_notices", F.coalesce(found, F.array().cast("array<string>"))).drop(lines)
     return out.join(F.broadcast(known), F.col("licence_digest") == F.col(key), "left").drop(key)

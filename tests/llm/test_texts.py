@@ -117,6 +117,21 @@ def test_licences(spark):
     assert got[n + 2].licence_notices == ["MIT"] and got[0].licence_notices == []
 
 
+def test_licence_notices_inside_lines(spark):
+    cases = {
+        "This project is licensed under the MIT License.": ["MIT"], "# SPDX-License-Identifier: MIT": ["MIT"],
+        "Copyright (c) 2020 Some One. Released under the Apache License, Version 2.0; see there.": ["Apache-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-or-later OR BSD-3-Clause": ["BSD-3-Clause", "GPL-2.0"],
+        "Licensed under the GNU Lesser General Public License v2.1": ["LGPL-2.1"], "released under GPLv3": ["GPL-3.0"],
+        "under the terms of version 2 of the GNU General Public License": ["GPL-2.0"], "It is licensed under the GPL.": ["GPL"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "Text: licensed under CC BY-NC 4.0. Enjoy": ["CC-BY-NC-4.0"], "Available under CC BY-SA 3.0": ["CC-BY-SA-3.0"],
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": ["CC-BY-SA-4.0"],
+        "Er fuhr mit der Lizenz nach Hause": [], "He studied at MIT": [], "The Apache helicopter": [], "a driving licence": []}
+    got = {r.doc_id: r.licence_notices for r in licences.find_licences(texts(spark, list(cases))).collect()}
+    assert {text: got[i] for i, text in enumerate(cases)} == cases
+
+
 def test_long_licences(spark):
     folder = os.path.join(os.path.dirname(licences.__file__), "licence_data")
     names = sorted(name.removesuffix(".txt") for name in os.listdir(folder))
