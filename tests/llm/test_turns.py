@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from blockcast.llm import turn_repair
+from blockcast.llm import radix_tree, turn_repair, turn_trie
 
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
 SCHEMA = "conv_id long, turn long, role string, text string, edit string, id int"
@@ -75,3 +77,63 @@ def test_repaired_turns_and_report(spark):
     assert (report[2].gaps, report[2].blank, report[2].audit) == (0, 1, "DD")
     assert report[None].audit == "KK" and report[3].audit == "D"
     assert turn_repair.repair_turns(df.limit(0)).count() == turn_repair.repair_report(df.limit(0)).count() == 0
+
+
+def test_radix_tree_keeps_all_keys_in_order():
+    rng = random.Random(5)
+    keys = {bytes(rng.choices(range(256 if n % 2 else 3), k=n % 7)) for n in range(3000)} | {bytes([0, 1, b]) for b in range(30)}
+    root = radix_tree.Node(b"")
+    for key in rng.sample(sorted(keys), len(keys)):
+        radix_tree.insert(root, key, key)
+    rooms, found = set(), []
+
+    def walk(node):
+        rooms.add(node.room)
+        if node.value is not None:
+            found.append(node.value)
+        for _, kid in node.children():
+            walk(kid)
+
+    walk(root)
+    assert found == sorted(keys) and rooms == {4, 16, 48, 256}
+
+
+def plain_trie(talks):
+    """The expected nodes of (id, turns) pairs, by listing every prefix."""
+    members, kids, leaves, saved = defaultdict(list), Counter(), Counter(), Counter()
+    for key, turns in talks:
+        for depth in range(len(turns) + 1):
+            members[turns[:depth]].append((key, turns))
+    for start in members:
+        kids[start[:-1]] += bool(start)
+    for start, those in members.items():
+        for depth in range(len(start) + 1):
+            leaves[start[:depth]] += not kids[start]
+            saved[start[:depth]] += (len(those) - 1) * len(start[-1][1]) if start else 0
+    ends = {s: ",".join(str(k) for k, t in sorted(those) if t == s) for s, those in members.items()}
+    return sorted((min(those)[0], len(s), min(members[s[:-1]])[0] if s else -1, len(those), kids[s], leaves[s], saved[s],
+                   sha256(ends[s].encode()).hexdigest()) for s, those in members.items())
+
+
+@pytest.mark.parametrize("tree_bytes", [1, 100, 10**6])
+def test_trie_equals_every_listed_prefix(spark, monkeypatch, tree_bytes):
+    monkeypatch.setattr(turn_trie, "TREE_BYTES", tree_bytes)
+    rng = random.Random(8)
+    talks = [(i, tuple((rng.choice("ua"), rng.choice(["", "x", "long é"])) for _ in range(rng.randint(0, 5)))) for i in range(300)]
+    talks += [(1000 + i, (("u", "hot"), ("a", "hot"))) for i in range(200)] + [(5, ()), (2000, (("u", "hot"),) * 400)]
+    df = spark.createDataFrame([(i, list(t), "x", "y") for i, t in talks],
+                               "conv_id long, said array<struct<role string, text string>>, path string, key string")
+    keyed = df.withColumn("turns", F.transform("said", lambda t: turn_trie.turn_key(t.role, t.text)))
+    nodes = turn_trie.prefix_nodes(keyed.repartition(5)).drop("path", "parent")
+    assert sorted(tuple(-1 if v is None else v for v in r) for r in nodes.collect()) == plain_trie(talks)
+
+
+def test_trie_of_odd_rows(spark):
+    key = turn_trie.turn_key(F.lit(None).cast("string"), F.lit(None).cast("string"))
+    df = spark.createDataFrame([(None,), (7,), (7,)], "conv_id long").withColumn("turns", F.array(key))
+    top, end = sorted(turn_trie.prefix_nodes(df).collect(), key=lambda r: r.depth)
+    assert (top.conv_id, top.n_convs, top.n_children, top.n_leaves, end.conv_id, end.parent_conv_id) == (7, 3, 1, 1, 7, 7)
+    assert end.ends_sha256 == sha256(b",7,7").hexdigest()
+    only = turn_trie.prefix_nodes(df.withColumn("turns", F.when(F.lit(False), F.col("turns")))).collect()
+    assert [(r.depth, r.n_convs, r.n_leaves, r.parent_conv_id) for r in only] == [(0, 3, 1, None)]
+    assert turn_trie.prefix_nodes(df.limit(0)).count() == 0
