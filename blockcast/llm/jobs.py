@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockcast.llm import bpe, decontaminate, html_text, jaccard, licences, quality, repetition, secrets, warc
+from blockcast.llm import bpe, decontaminate, html_text, jaccard, lattice, licences, quality, repetition, secrets, warc
 from blockcast.session import dataset_store, qualified
 
 
@@ -75,3 +75,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold the question and answer of a benchmark item."""
     return decontaminate.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of all documents, under a model that never saw the seventh marked as held out."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = lattice.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
