@@ -6,4 +6,4 @@ features and history windows, and produces and scores multi-horizon quantile for
 Every job is a DataFrame plan: Catalyst and Spark's shuffle do the heavy lifting.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

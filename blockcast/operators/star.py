@@ -31,15 +31,13 @@ def first_district(lines: DataFrame, block: str = "block_code", district: str =
                                     F.min("line_id").alias("first_line"))
 
 
-def new_dimension_rows(dim: DataFrame, lines: DataFrame, max_id: int) -> DataFrame:
+def new_dimension_rows(dim: DataFrame, lines: DataFrame, keys_after: int) -> DataFrame:
     """Dimension rows for blocks of ``lines`` that ``dim`` lacks: the first district seen and
-    fresh keys above ``max_id``."""
-    fresh = first_district(lines).join(dim.select(F.col("census_id").alias("block_code")),
-                                       "block_code", "left_anti")
-    keyed = dense_codes(fresh.select(F.col("block_code").alias("census_id")), "census_id", "pop_id",
-                        offset=max_id)
-    return keyed.join(fresh.select(F.col("block_code").alias("census_id"), F.col("first_adm").alias("adm_id")),
-                      "census_id").select(F.col("pop_id").cast("bigint"), "adm_id", "census_id")
+    fresh keys above ``keys_after``."""
+    fresh = first_district(lines).select(F.col("block_code").alias("census_id"), F.col("first_adm").alias("adm_id")).join(
+        dim.select("census_id"), "census_id", "left_anti").checkpoint()
+    keyed = dense_codes(fresh, "census_id", "pop_id", offset=keys_after)
+    return keyed.join(fresh, "census_id").select(F.col("pop_id").cast("bigint"), "adm_id", "census_id")
 
 
 def attach_keys(block_hours: DataFrame, dim: DataFrame) -> DataFrame:
@@ -57,3 +55,13 @@ def split_moved(block_hours: DataFrame, dim: DataFrame) -> tuple[DataFrame, Data
         "reason", F.when(F.col("_home").isNull(), "unknown block").otherwise(
             F.concat(F.lit("block registered under district "), F.col("_home"))))
     return facts, rejects.drop("pop_info_id")
+
+
+def district_periods(block_hours: DataFrame, registry: DataFrame) -> DataFrame:
+    """``block_hours`` with the number of the period of one district that each belongs to, and a row without a
+    time for each registered block, which opens period 1. A block's rows are bounded by the time span."""
+    first = registry.groupBy("census_id").agg(F.min_by("adm_id", "pop_id").alias("adm_id"), F.min("pop_id").alias("pop_id"))
+    rows = block_hours.unionByName(first, allowMissingColumns=True)
+    order = Window.partitionBy("census_id").orderBy(F.col("time").asc_nulls_first())
+    opens = (~F.col("adm_id").eqNullSafe(F.lag("adm_id").over(order)) | (F.row_number().over(order) == 1)).cast("int")
+    return rows.withColumn("opens", opens).withColumn("period", F.sum("opens").over(order).cast("int")).drop("opens")

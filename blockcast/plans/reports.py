@@ -116,30 +116,28 @@ def traffic_station_backtest(spark: SparkSession, data_dir: str, first: int = 61
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the block-hours that the curated store and both fact tables hold, and those that are
     missing or differ; these are also written one by one. Stores that don't exist are loaded first."""
-    curated, tables = dataset_store(spark, data_dir, "curated_population"), dataset_store(spark, data_dir, "star")
-    for path, load in ((curated, ingest.daily_curated_population), (f"{tables}/pop_detail_flat", star.star_load_flat),
-                       (f"{tables}/pop_detail_arrays", star.star_load_arrays)):
-        if not ingest.holds_months(spark, path):
+    curated, tables = dataset_store(spark, data_dir, "curated_population"), star.star_tables(spark, data_dir)
+    if not ingest.holds_months(spark, curated):
+        ingest.daily_curated_population(spark, data_dir)
+    for table, load in (("pop_detail_flat", star.star_load_flat), ("pop_detail_arrays", star.star_load_arrays)):
+        if tables.read(table).isEmpty():
             load(spark, data_dir)
 
     def counts(total: str, *parts: F.Column) -> F.Column:
         return F.xxhash64(F.concat(F.array(total), *parts)).alias("counts")
 
-    blocks = spark.read.parquet(f"{tables}/pop_info").select(F.col("pop_id").alias("pop_info_id"), "census_id")
+    blocks = tables.read("pop_info").select(F.col("pop_id").alias("pop_info_id"), "census_id")
 
-    def facts(name: str, columns: str, *parts: F.Column) -> DataFrame:
-        stored = spark.read.schema(f"pop_info_id bigint, pop_time timestamp_ntz, pop_total double, {columns}").parquet(
-            f"{tables}/{name}")
-        return stored.join(blocks, "pop_info_id", "left").select(
+    def facts(name: str, *parts: F.Column) -> DataFrame:
+        return tables.read(name).join(blocks, "pop_info_id", "left").select(
             "census_id", F.col("pop_time").alias("time"), F.lit(name).alias("held_by"), counts("pop_total", *parts))
 
     merged = star.fact_band_columns()
     held = (spark.read.parquet(curated).select("census_id", "time", F.lit("curated").alias("held_by"),
                                                counts("xpop_total", F.array(*bands.merged_band_names())))
-            .unionByName(facts("pop_detail_flat", ", ".join(f"{c} double" for c in merged), F.array(*merged)))
-            .unionByName(facts("pop_detail_arrays", "pop_m array<double>, pop_f array<double>", F.col("pop_m"), F.col("pop_f")))
-            .unionByName(spark.read.schema("census_id string, time timestamp_ntz, reason string").parquet(f"{tables}/rejects")
-                         .filter("reason <> 'unknown block'").select("census_id", "time", F.lit("rejects").alias("held_by")),
+            .unionByName(facts("pop_detail_flat", F.array(*merged)))
+            .unionByName(facts("pop_detail_arrays", F.col("pop_m"), F.col("pop_f")))
+            .unionByName(tables.read("rejects").filter("reason <> 'unknown block'").select("census_id", "time", F.lit("rejects").alias("held_by")),
                          allowMissingColumns=True))
     by_hour = held.groupBy("census_id", "time").agg(
         *(F.coalesce(F.bool_or(F.col("held_by") == source), F.lit(False)).alias(name) for name, source in {

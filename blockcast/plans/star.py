@@ -2,20 +2,21 @@
 keys, flat and array fact tables (``pop_detail``) and a reject table for moved blocks.
 
 Loads are idempotent: the dimension only gains blocks it lacks, facts are appended only for
-(pop_info_id, pop_time) pairs not yet stored, so a rerun adds nothing.  Dimension rows are
-written (and re-read from storage) before any fact references them.
+(pop_info_id, pop_time) pairs not yet stored, so a rerun adds nothing.  A load computes its input
+once, writes dimension rows before any fact references them, and commits all its tables together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockcast.functions import bands
 from blockcast.operators import population as pop
 from blockcast.operators import star
 from blockcast.plans.ingest import archive_lines
-from blockcast.session import dataset_store, path_exists
+from blockcast.session import dataset_store
+from blockcast.sources.batches import BatchTables
 from blockcast.sources.tables import BLOCK_REGISTRY, POP_HOURLY_RAW, read_table
 
 DIM_COLUMNS = ["pop_id", "adm_id", "census_id"]
@@ -33,49 +34,48 @@ def fact_band_columns() -> list[str]:
     return [c.replace("xpop_", "pop_").replace("70over", "over70") for c in bands.merged_band_names()]
 
 
-def load_dimension(spark: SparkSession, store: str, registry: DataFrame, lines: DataFrame) -> DataFrame:
-    """Get-or-create: add the blocks of ``registry`` that the stored dimension lacks, with their own
-    keys, then append one row per block of ``lines`` it lacks (first district seen, keys above the largest existing
-    one), and return the dimension as stored."""
-    dim_path = f"{store}/pop_info"
-    if not path_exists(spark, dim_path):
-        registry.select(*DIM_COLUMNS).write.mode("overwrite").parquet(dim_path)
-    dim = spark.read.parquet(dim_path)
-    added = registry.select(*DIM_COLUMNS).join(dim.select("census_id"), "census_id", "left_anti")
-    added.select(*DIM_COLUMNS).write.mode("append").parquet(dim_path)
-    dim = spark.read.parquet(dim_path)
-    max_id = dim.agg(F.max("pop_id")).first()[0] or 0
-    fresh = star.new_dimension_rows(dim, lines, int(max_id))
-    fresh.write.mode("append").parquet(dim_path)
-    return spark.read.parquet(dim_path)
-
-
-def append_new(df: DataFrame, path: str, keys: list[str], time_col: str | None = None) -> None:
-    """Append the rows of ``df`` whose ``keys`` are not yet stored at ``path``.
-
-    With ``time_col`` the table is partitioned by its month, and only the stored months the
-    batch touches are read for the check (partition pruning), so a load costs the size of
-    its own months, not of the whole history."""
-    spark = df.sparkSession
-    if time_col is not None:
-        df = df.withColumn("month", F.date_format(time_col, "yyyyMM"))
-    if path_exists(spark, path):
-        # the batch's own schema: an earlier load with no rows left a folder without files
-        stored = spark.read.schema(df.schema).parquet(path)
-        if time_col is not None:
-            months = [r[0] for r in df.select("month").distinct().collect()]  # months of one load
-            stored = stored.filter(F.col("month").cast("string").isin(months))
-        df = df.join(stored.select(*keys), keys, "left_anti")
-    writer = df.write.mode("append")
-    if time_col is not None:
-        writer = writer.partitionBy("month")
-    writer.parquet(path)
+def star_tables(spark: SparkSession, data_dir: str, namespace: str = "star") -> BatchTables:
+    """The stored dimension, facts and rejects."""
+    bands_ddl = ", ".join(f"{c} double" for c in fact_band_columns())
+    fact = "pop_info_id bigint, pop_time timestamp_ntz, pop_total double"
+    moved = "census_id string, adm_id string, time timestamp_ntz, xpop_total double, reason string"
+    return BatchTables(
+        spark, dataset_store(spark, data_dir, namespace),
+        {"pop_info": "pop_id bigint, adm_id string, census_id string", "pop_detail_flat": f"{fact}, {bands_ddl}",
+         "pop_detail_arrays": f"{fact}, pop_m array<double>, pop_f array<double>", "rejects": moved, "rejects_moved": moved},
+        {"pop_detail_flat": "pop_time", "pop_detail_arrays": "pop_time", "rejects": "time", "rejects_moved": "time"})
+
+
+def load_dimension(tables: BatchTables, registry: DataFrame, lines: DataFrame) -> tuple[int, DataFrame]:
+    """Get-or-create, in a new batch left open: add the blocks of ``registry`` that the stored dimension lacks,
+    with their own keys, then one row per block of ``lines`` that neither has (first district seen, a key from
+    the batch's own range). Stored keys never change. Returns the batch and the whole dimension."""
+    dim = tables.read("pop_info")
+    largest = registry.select("pop_id").unionByName(dim.select("pop_id")).agg(F.max("pop_id")).first()[0]
+    batch = tables.begin(above=largest or 0)
+    added = registry.select(*DIM_COLUMNS).join(dim, "census_id", "left_anti").select(*DIM_COLUMNS)
+    known = dim.unionByName(added)
+    fresh = star.new_dimension_rows(known, lines, tables.keys_after(batch))
+    return batch, dim.unionByName(tables.append(batch, "pop_info", added.unionByName(fresh)))
+
+
+def append_new(tables: BatchTables, batch: int, table: str, rows: DataFrame, keys: list[str], months: list[str]) -> None:
+    """Append the rows whose ``keys`` aren't stored yet. ``months`` are those of ``rows``; only these are read."""
+    stored = tables.read(table, months)
+    tables.append(batch, table, rows.join(stored.select(*keys), keys, "left_anti").select(rows.columns))
+
+
+def months_of(rows: DataFrame, time_col: str = "time") -> list[str]:
+    """The months (``yyyyMM``) that one load touches."""
+    return [r[0] for r in rows.select(F.date_format(time_col, "yyyyMM")).distinct().collect()]
 
 
 def upsert_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry rows unchanged plus one new row per unregistered block, stored idempotently."""
     reg = _registry(spark, data_dir)
-    dim = load_dimension(spark, dataset_store(spark, data_dir, "star"), reg, _raw(spark, data_dir))
+    tables = star_tables(spark, data_dir)
+    batch, dim = load_dimension(tables, reg, _raw(spark, data_dir))
+    tables.commit(batch)
     known = reg.select("census_id", F.lit(False).alias("is_new"))
     return dim.join(known, "census_id", "left").select(
         "pop_id", "adm_id", "census_id", F.coalesce("is_new", F.lit(True)).alias("is_new"))
@@ -116,43 +116,46 @@ def reject_moved_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("block_code").alias("census_id"), F.coalesce("_reg", "first_adm").alias("home_adm_id"))
     cur = pop.curated_block_hours(raw)
     moved = cur.join(home, "census_id").filter(F.col("adm_id") != F.col("home_adm_id"))
-    moved = moved.withColumn("reason", F.concat(F.lit("block home district is "), F.col("home_adm_id")))
-    append_new(moved, dataset_store(spark, data_dir, "star", "rejects_moved"), ["census_id", "time", "adm_id"],
-               time_col="time")
+    moved = moved.withColumn("reason", F.concat(F.lit("block home district is "), F.col("home_adm_id"))).checkpoint()
+    tables = star_tables(spark, data_dir)
+    batch = tables.begin()
+    append_new(tables, batch, "rejects_moved", moved.select("census_id", "adm_id", "time", "xpop_total", "reason"),
+               ["census_id", "time", "adm_id"], months_of(moved))
+    tables.commit(batch)
     return moved.groupBy("census_id", F.col("adm_id").alias("adm_code"), "home_adm_id").agg(
         F.count(F.lit(1)).alias("hours"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
 
 
-def _star_load(spark: SparkSession, data_dir: str, lines: DataFrame, raw_for_dim: DataFrame,
-               fact_table: str, arrays: bool, namespace: str = "star") -> DataFrame:
-    store = dataset_store(spark, data_dir, namespace)
-    dim = load_dimension(spark, store, _registry(spark, data_dir), raw_for_dim)
+def _star_load(spark: SparkSession, data_dir: str, first_lines: DataFrame, arrays: bool, namespace: str = "star") -> DataFrame:
+    """Loads the first line of every block-hour; returns the facts among them."""
+    tables = star_tables(spark, data_dir, namespace)
+    lines = pop.curated_rows(first_lines, extra=["line_id"]).checkpoint()
+    months = months_of(lines)
+    batch, dim = load_dimension(tables, _registry(spark, data_dir), lines.select(
+        F.col("census_id").alias("block_code"), F.col("adm_id").alias("adm_code"), "line_id"))
     facts, rejects = star.split_moved(lines, dim)
-    append_new(rejects, f"{store}/rejects", ["census_id", "time"], time_col="time")
+    append_new(tables, batch, "rejects", rejects.select("census_id", "adm_id", "time", "xpop_total", "reason"),
+               ["census_id", "time"], months)
     if arrays:
-        out = facts.select("pop_info_id", "census_id", F.col("time").alias("pop_time"),
-                           F.col("xpop_total").alias("pop_total"),
-                           F.array(*[F.col(c) for c in bands.merged_band_names()[:8]]).alias("pop_m"),
-                           F.array(*[F.col(c) for c in bands.merged_band_names()[8:]]).alias("pop_f"))
+        counts = [F.array(*bands.merged_band_names()[:8]).alias("pop_m"), F.array(*bands.merged_band_names()[8:]).alias("pop_f")]
     else:
-        out = facts.select("pop_info_id", "census_id", F.col("time").alias("pop_time"),
-                           F.col("xpop_total").alias("pop_total"),
-                           *[F.col(a).alias(b) for a, b in zip(bands.merged_band_names(), fact_band_columns())])
-    append_new(out.drop("census_id"), f"{store}/{fact_table}", ["pop_info_id", "pop_time"], time_col="pop_time")
+        counts = [F.col(a).alias(b) for a, b in zip(bands.merged_band_names(), fact_band_columns())]
+    out = facts.select("pop_info_id", "census_id", F.col("time").alias("pop_time"), F.col("xpop_total").alias("pop_total"), *counts)
+    append_new(tables, batch, "pop_detail_arrays" if arrays else "pop_detail_flat", out.drop("census_id"),
+               ["pop_info_id", "pop_time"], months)
+    tables.commit(batch)
     return out
 
 
 def star_load_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension get-or-create, rejects, and flat facts appended idempotently; returns this
     batch's facts."""
-    raw = _raw(spark, data_dir)
-    return _star_load(spark, data_dir, pop.curated_block_hours(raw), raw, "pop_detail_flat", arrays=False)
+    return _star_load(spark, data_dir, pop.first_line_per_block_hour(_raw(spark, data_dir)), arrays=False)
 
 
 def star_load_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """As the flat load, with the eight bands of each sex packed into ``pop_m`` and ``pop_f``."""
-    raw = _raw(spark, data_dir)
-    return _star_load(spark, data_dir, pop.curated_block_hours(raw), raw, "pop_detail_arrays", arrays=True)
+    return _star_load(spark, data_dir, pop.first_line_per_block_hour(_raw(spark, data_dir)), arrays=True)
 
 
 def archive_to_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +164,40 @@ def archive_to_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = archive_lines(spark, data_dir).withColumn(
         "line_id", F.struct("archive_id", "path", "line_no"))
     first = pop.first_line_per_block_hour(lines, keep=["adm_code", *bands.RAW_COUNT_COLUMNS])
-    cur = pop.curated_rows(first)
-    dim_input = lines.select("block_code", "adm_code", "line_id")
-    return _star_load(spark, data_dir, cur, dim_input, "pop_detail_flat", arrays=False, namespace="star_archives")
+    return _star_load(spark, data_dir, first, arrays=False, namespace="star_archives")
+
+
+def star_load_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A star whose dimension keeps every district that a block has belonged to, so that no count of a moved block
+    is turned away: one row per block and period of one district, with its facts' number and sum.
+
+    A registered block begins in its registered district, under its registered key."""
+    fact = "pop_info_id bigint, pop_time timestamp_ntz, pop_total double"
+    tables = BatchTables(spark, dataset_store(spark, data_dir, "star_moves"),
+                         {"periods": "pop_id bigint, adm_id string, census_id string, valid_from timestamp_ntz", "facts": fact},
+                         {"facts": "pop_time"})
+    registry, stored = _registry(spark, data_dir), tables.read("periods")
+    hours = pop.curated_block_hours(_raw(spark, data_dir)).select("census_id", "time", "adm_id", "xpop_total")
+    rows = star.district_periods(hours, registry).checkpoint()
+    opened = F.max(F.col("pop_id").isNotNull())
+    periods = rows.groupBy("census_id", "period").agg(
+        F.min("adm_id").alias("adm_id"), F.max("pop_id").alias("registered_id"), F.when(~opened, F.min("time")).alias("valid_from"),
+        F.count("time").alias("facts"), F.coalesce(F.sum("xpop_total"), F.lit(0.0)).alias("total"))
+    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ("census_id", "adm_id", "valid_from")]
+    periods = (periods.alias("p").join(stored.alias("s"), same[0] & same[1] & same[2], "left")
+               .select("p.*", F.col("s.pop_id").alias("stored_id"))).checkpoint()
+    largest = periods.agg(F.max(F.greatest("registered_id", "stored_id"))).first()[0]
+    batch = tables.begin(above=max(largest or 0, registry.agg(F.max("pop_id")).first()[0] or 0))
+    new = periods.filter("stored_id IS NULL AND registered_id IS NULL").select(
+        F.struct("census_id", "period").alias("opening"))
+    keyed = star.dense_codes(new, "opening", "new_id", offset=tables.keys_after(batch)).select("opening.*", "new_id")
+    periods = periods.join(keyed, ["census_id", "period"], "left").withColumn(
+        "pop_id", F.coalesce("stored_id", "registered_id", "new_id")).checkpoint()
+    tables.append(batch, "periods", periods.filter("stored_id IS NULL").select("pop_id", "adm_id", "census_id", "valid_from"))
+    facts = rows.filter("time IS NOT NULL").drop("pop_id").join(periods.select("census_id", "period", "pop_id"), ["census_id", "period"]).select(
+        F.col("pop_id").alias("pop_info_id"), F.col("time").alias("pop_time"), F.col("xpop_total").alias("pop_total"))
+    append_new(tables, batch, "facts", facts, ["pop_info_id", "pop_time"], months_of(facts, "pop_time"))
+    tables.commit(batch)
+    following = Window.partitionBy("census_id").orderBy("period")
+    return periods.select("census_id", "period", "pop_id", "adm_id", "valid_from",
+                          F.lead("valid_from").over(following).alias("valid_to"), "facts", "total")

@@ -116,6 +116,12 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     fs.rename(tmp, final)
 
 
+def claim_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False when it exists already."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(jpath)
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created itself (never one handed in by a caller)."""
     jvm = spark.sparkContext._jvm
