@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from hashlib import blake2b
-from math import exp, log, log10
+from math import exp, inf, log, log1p, log10
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,9 @@ PIECE_FILE = "piece_bpe_32k.model"
 #: Marks the start of a word inside pieces.
 MARK = "▁"
 #: Words that one task counts before it passes them on.
-COUNTED = 200_000
+COUNTED = 400_000
 #: Words found oftener than once in this many tokens go to every task; there can't be more of them than this.
-COMMON = 100_000
+COMMON = 250_000
 #: Words longer than this are known by a digest.
 LONGEST = 40
 
@@ -46,7 +46,8 @@ class Lattice:
         self.end = -log(len(ids) + 2) - whole
         self.pieces = {vocabulary.id_to_piece(i): w for i, w in weight.items() if not vocabulary.is_byte(i)}
         self.bytes = {int(vocabulary.id_to_piece(i)[1:-1], 16): w for i, w in weight.items() if vocabulary.is_byte(i)}
-        self.longest = max(map(len, self.pieces))
+        # beginnings that are no pieces weigh 0; other strings, which aren't here, begin none
+        self.starts = dict.fromkeys((piece[:n] for piece in self.pieces for n in range(1, len(piece))), 0.0) | self.pieces
 
     def log_mass(self, word: str) -> float:
         """The natural logarithm of the word's probability, over all ways to cut it into pieces.
@@ -55,17 +56,24 @@ class Lattice:
         if not word:
             return self.end
         spelled = MARK + word
-        reached = [0.0]
-        for to in range(1, len(spelled) + 1):
-            ways = [reached[at] + self.pieces[spelled[at:to]] for at in range(max(0, to - self.longest), to)
-                    if spelled[at:to] in self.pieces]
-            if spelled[to - 1] not in self.pieces:
-                ways.append(reached[-1] + sum(map(self.bytes.__getitem__, spelled[to - 1].encode())))
-            best = max(ways)
-            reached.append(best + log(sum(exp(way - best) for way in ways)))
+        reached = [0.0] + [-inf] * len(spelled)
+        for at in range(len(spelled)):
+            for to in range(at + 1, len(spelled) + 1):
+                found = weight = self.starts.get(spelled[at:to])
+                if not weight and to == at + 1:
+                    weight = sum(map(self.bytes.__getitem__, spelled[at].encode()))
+                if weight:
+                    reached[to] = _either(reached[to], reached[at] + weight)
+                if found is None:
+                    break
         return reached[-1]
 
 
+def _either(a: float, b: float) -> float:
+    """The logarithm of the sum of two chances given as logarithms."""
+    return b if a == -inf else max(a, b) + log1p(exp(-abs(a - b)))
+
+
 @lru_cache(maxsize=2)
 def load(path: str) -> Lattice:
     """One lattice a process."""
@@ -89,7 +97,8 @@ def _count(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBa
     def passed_on() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array(map(_key, total), pa.string()), pa.array(total.values(), pa.int64()),
-             pa.array((learned[w] for w in total), pa.int64()), pa.array(map(lattice.log_mass, total), pa.float64())],
+             pa.array((learned[w] for w in total), pa.int64()),
+             pa.array((lattice.log_mass(w) if len(w) > LONGEST else None for w in total), pa.float64())],
             ["key", "total", "learned", "log_mass"])
 
     for batch in batches:
@@ -104,6 +113,15 @@ def _count(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBa
     yield passed_on()
 
 
+def _weigh(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """Fills in the mass of the words that aren't known by a digest."""
+    lattice = load(path)
+    for batch in batches:
+        words, masses = batch.column(0).to_pylist(), batch.column(3).to_pylist()
+        masses = [lattice.log_mass(word) if mass is None else mass for word, mass in zip(words, masses)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(masses, pa.float64())], batch.schema.names)
+
+
 def _score(batches: Iterator[pa.RecordBatch], common) -> Iterator[pa.RecordBatch]:
     """Per text a row with the sums over its common words, and a row for each of its other words."""
     known = common.value
@@ -164,7 +182,7 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     counts = (docs.select(F.col(text_col).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
               .mapInArrow(partial(_count, path=path), COUNTS).groupBy("key")
               .agg(F.sum("total").alias("total"), F.sum("learned").alias("learned"), F.max("log_mass").alias("log_mass"))
-              .checkpoint())
+              .mapInArrow(partial(_weigh, path=path), COUNTS).checkpoint())
     tokens, learned, distinct = counts.agg(F.sum("total"), F.sum("learned"), F.count_if(F.col("learned") > 0)).first()
     learned, distinct = learned or 0, distinct or 0
     base = F.log10((F.col("learned") + 1) / F.lit(float(learned + distinct + 1)))
