@@ -1,16 +1,16 @@
-"""A global multi-horizon quantile forecaster on Spark MLlib.
+"""A global multi-horizon quantile forecaster.
 
 One model serves every series of a panel.  Targets are normalised per series (optionally
 through an inverse softplus so forecasts stay positive), windows are cut from the gap-filled
 panel, and each (window, step) becomes one training row whose inputs are known at the origin:
 the last value, the value one season and one long season before the target, recent and
-whole-history means, the step and calendar terms of the target time.  An MLlib regressor
-predicts the normalised target; per-step residual quantiles taken on a calibration window
-that precedes the scored window turn the point forecast into seven quantiles.  The inverse
-normaliser is monotone, so quantiles never cross.
+whole-history means, the series' own effect, the step and calendar terms of the target time.  A
+linear quantile regression predicts the normalised target at each quantile, so bands vary with the
+inputs; what it misses per step and quantile on a calibration window that precedes the scored window
+is added.  The inverse normaliser is monotone, so sorted quantiles never cross.
 
-Series unseen in training get code 0 in the stored code table and are scaled by their own
-history; the model itself only sees normalised inputs, so it applies to them unchanged.
+A series' effect is what it usually gains over its value one season before.  It is shrunk towards that of
+all series, which also stands for series that the model never saw.
 """
 
 from __future__ import annotations
@@ -19,16 +19,15 @@ import json
 import math
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockcast.functions.numeric import inverse_softplus, softplus
 from blockcast.operators.forecast import QUANTILES
+from blockcast.operators.quantile_regression import EmptyTrainingSet, LinearQuantiles, Round, best_round, fit_rounds
 from blockcast.operators.star import dense_codes
 from blockcast.operators.windows import gap_filled, series_stats, windows_at
+from blockcast.session import path_exists
 
 
 @dataclass(frozen=True)
@@ -48,6 +47,8 @@ class PanelSpec:
     #: last index that the regressor learns from, set when fitting. Later times have their own hour and weekday,
     #: but the day of month, month and index of this one, as no training row shows what comes after.
     last_index: int | None = None
+    #: effect of a series that the model doesn't know, set when fitting
+    unknown_effect: float = 0.0
 
 
 #: Hourly population counts per block.
@@ -61,7 +62,12 @@ TRAFFIC = PanelSpec(history=24, horizon=12, min_history=24, season=12, long_seas
 #: Accuracy of the residual quantile sketches (relative rank error 1 / accuracy).
 RESIDUAL_ACCURACY = 10000
 
-BASE_FEATURES = ["last", "lag_season", "lag_long", "mean_season", "mean_history", "step_frac"]
+#: Parts of the time span of which a training row's own is left out of its series' effect.
+FOLDS = 5
+#: Seasons of a series that weigh as much as all other series in its effect.
+SHRINK = 3
+
+BASE_FEATURES = ["last", "lag_season", "lag_long", "mean_season", "mean_history", "series_effect", "step_frac"]
 #: Known inputs of the target time: hour of day and weekday (hourly panels), month of year (monthly).
 HOURLY_FEATURES = ["hour_sin", "hour_cos", "hour2_sin", "hour2_cos", "dow_sin", "dow_cos", "weekend"]
 MONTHLY_FEATURES = ["month_sin", "month_cos"]
@@ -69,6 +75,12 @@ MONTHLY_FEATURES = ["month_sin", "month_cos"]
 LONG_CYCLE_FEATURES = {"hourly": ["dom_sin", "dom_cos", "month_sin", "month_cos", "index_years"],
                        "monthly": ["index_years"]}
 
+#: The columns that code each known input.
+INPUTS_OF = {"hourly": {"hour": ["hour_sin", "hour_cos", "hour2_sin", "hour2_cos"], "day": ["dom_sin", "dom_cos"],
+                        "day_of_week": ["dow_sin", "dow_cos", "weekend"], "month": ["month_sin", "month_cos"],
+                        "hours_from_start": ["index_years"]},
+             "monthly": {"month": MONTHLY_FEATURES, "time_idx": ["index_years"]}}
+
 
 def feature_names(spec: PanelSpec) -> list[str]:
     core = HOURLY_FEATURES if spec.calendar == "hourly" else MONTHLY_FEATURES
@@ -83,9 +95,44 @@ def from_model_scale(t: Column, spec: PanelSpec) -> Column:
     return softplus(t) if spec.transform == "softplus" else t
 
 
-def fit_stats(panel: DataFrame, cutoff: int, spec: PanelSpec) -> DataFrame:
-    """Per-series centre and scale of the transformed target over rows up to ``cutoff``."""
-    return series_stats(panel.withColumn("_t", to_model_scale(F.col("y"), spec)), cutoff, "_t", idx=spec.idx)
+def fit_stats(panel: DataFrame, cutoff: int | None, spec: PanelSpec) -> DataFrame:
+    """Per-series centre and scale of the transformed target over rows up to ``cutoff``, and the effects
+    of an unknown series."""
+    stats = series_stats(panel.withColumn("_t", to_model_scale(F.col("y"), spec)), cutoff, "_t", idx=spec.idx)
+    unknown = F.lit(spec.unknown_effect)
+    return stats.select("*", unknown.alias("effect"), F.array_repeat(unknown, FOLDS).alias("fold_effects"))
+
+
+def _fold(t_idx: Column, spec: PanelSpec) -> Column:
+    return F.pmod(F.floor(t_idx / spec.season), F.lit(FOLDS)).cast("int")
+
+
+def series_effects(panel: DataFrame, until: int, stats: DataFrame, spec: PanelSpec) -> tuple[DataFrame, float]:
+    """``stats`` with each series' mean gain over one season, from rows up to ``until``, and the mean of all.
+
+    ``fold_effects`` leaves out one part of the time span each, for training rows of that part."""
+    earlier = Window.partitionBy("series_id").orderBy(spec.idx)
+    gains = (gap_filled(panel, idx=spec.idx).filter(F.col(spec.idx) <= until)
+             .select("series_id", spec.idx, to_model_scale(F.col("y"), spec).alias("t"))
+             .select("series_id", _fold(F.col(spec.idx), spec).alias("fold"), (F.col("t") - F.lag("t", spec.season).over(earlier)).alias("gain"))
+             .join(stats.select("series_id", "scale"), "series_id").withColumn("gain", F.col("gain") / F.col("scale"))
+             .filter("gain IS NOT NULL").groupBy("series_id")
+             .agg(*(f(F.when(F.col("fold") == k, F.col("gain"))).alias(f"{n}{k}") for k in range(FOLDS) for n, f in (("s", F.sum), ("n", F.count))))
+             .checkpoint())
+    sums, counts = [[F.coalesce(F.col(f"{n}{k}"), F.lit(0)) for k in range(FOLDS)] for n in "sn"]
+    total = gains.agg(F.sum(sum(sums[1:], sums[0])), F.sum(sum(counts[1:], counts[0]))).first()
+    unknown = float(total[0] or 0.0) / (total[1] or 1)
+
+    def shrunk(folds: list[int]) -> Column:
+        n = sum((counts[k] for k in folds), F.lit(0))
+        return F.lit(unknown) + (sum((sums[k] for k in folds), F.lit(0.0)) - unknown * n) / (n + SHRINK * spec.season)
+
+    own = gains.select("series_id", shrunk([*range(FOLDS)]).alias("own"),
+                       F.array(*(shrunk([k for k in range(FOLDS) if k != left]) for left in range(FOLDS))).alias("folds"))
+    joined = stats.join(own, "series_id", "left").select(
+        "series_id", "center", "scale", F.coalesce("own", F.lit(unknown)).alias("effect"),
+        F.coalesce("folds", F.array_repeat(F.lit(unknown), FOLDS)).alias("fold_effects"))
+    return joined, unknown
 
 
 def _calendar(t_idx: Column, spec: PanelSpec) -> dict[str, Column]:
@@ -110,8 +157,8 @@ def _calendar(t_idx: Column, spec: PanelSpec) -> dict[str, Column]:
             "index_years": known.cast("double") / 8760.0}
 
 
-def feature_rows(windows: DataFrame, stats: DataFrame, spec: PanelSpec, with_label: bool = True) -> DataFrame:
-    """One row per window and step with normalised inputs (and the normalised label)."""
+def feature_rows(windows: DataFrame, stats: DataFrame, spec: PanelSpec, with_label: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per window and step with normalised inputs, the normalised label on request, and the columns ``keep``."""
     w = windows.join(stats, "series_id", "inner")
 
     def norm(x):
@@ -133,12 +180,13 @@ def feature_rows(windows: DataFrame, stats: DataFrame, spec: PanelSpec, with_lab
         "lag_long": F.when(i_l >= 1, F.element_at("_h", F.greatest(i_l, F.lit(1)))).otherwise(lag_s),
         "mean_season": F.aggregate(recent, F.lit(0.0), lambda a, v: a + v) / F.size(recent),
         "mean_history": F.aggregate("_h", F.lit(0.0), lambda a, v: a + v) / L,
+        "series_effect": F.col("effect"),
         "step_frac": F.col("step") / F.lit(float(spec.horizon)),
     }
     t_idx = (F.col("origin") + F.col("step")).cast("bigint")
     cols.update(_calendar(t_idx, spec))
     out = [F.col("series_id"), F.col("origin"), F.col("step").cast("int"), t_idx.alias("time_idx"),
-           F.col("center"), F.col("scale"), last.alias("last_z")]
+           F.col("center"), F.col("scale"), *keep]
     out += [cols[n].alias(n) for n in feature_names(spec)]
     if with_label:
         out.append(F.element_at("_f", F.col("step")).alias("label"))
@@ -155,7 +203,7 @@ def training_feature_rows(panel: DataFrame, cutoff: int, stats: DataFrame, spec:
     z = filled.withColumn("_z", (to_model_scale(F.col("y"), spec) - F.col("center")) / F.col("scale"))
     w = Window.partitionBy("series_id").orderBy(idx)
     rows = z.select(
-        "series_id", F.col(idx).cast("bigint").alias("origin"), "center", "scale",
+        "series_id", F.col(idx).cast("bigint").alias("origin"), "center", "scale", "fold_effects",
         F.row_number().over(w).alias("_n"),
         F.collect_list("_z").over(w.rowsBetween(-(S - 1), 0)).alias("_recent"),
         F.collect_list("_z").over(w.rowsBetween(-(LS - 1), -(LS - H))).alias("_long"),
@@ -175,107 +223,88 @@ def training_feature_rows(panel: DataFrame, cutoff: int, stats: DataFrame, spec:
         "last": last, "lag_season": lag_s, "lag_long": lag_l,
         "mean_season": F.aggregate("_recent", F.lit(0.0), lambda a, v: a + v) / F.size("_recent"),
         "mean_history": F.col("mean_history"),
+        "series_effect": F.get("fold_effects", _fold(F.col("origin") + F.col("step"), spec)),
         "step_frac": F.col("step") / F.lit(float(H)),
     }
     t_idx = (F.col("origin") + F.col("step")).cast("bigint")
     cols.update(_calendar(t_idx, spec))
     out = [F.col("series_id"), F.col("origin"), F.col("step").cast("int"), t_idx.alias("time_idx"),
-           F.col("center"), F.col("scale"), last.alias("last_z")]
+           F.col("center"), F.col("scale")]
     out += [cols[n].alias(n) for n in feature_names(spec)]
     out.append(F.element_at("_f", F.col("step")).alias("label"))
     return rows.select(*out)
 
 
-def make_regressor(kind: str, **params):
-    if kind == "gbt":
-        defaults = dict(maxIter=30, maxDepth=4, stepSize=0.1, seed=42, subsamplingRate=1.0)
-        defaults.update(params)
-        return GBTRegressor(featuresCol="features", labelCol="label", **defaults)
-    defaults = dict(regParam=1e-2, elasticNetParam=0.0, solver="normal")
-    defaults.update(params)
-    return LinearRegression(featuresCol="features", labelCol="label", **defaults)
-
-
-class EmptyTrainingSet(ValueError):
-    """Raised when a panel yields no training window (for example an empty series sample)."""
-
-
 class QuantileForecaster:
-    """A fitted model with its normaliser statistics, residual quantiles and code table."""
+    """A fitted model with its normaliser statistics and code table. ``offsets`` holds, per step, what calibration
+    adds to each quantile."""
 
-    def __init__(self, spec: PanelSpec, model: PipelineModel, stats: DataFrame, residuals: DataFrame,
-                 codes: DataFrame):
-        self.spec, self.model, self.stats, self.residuals, self.codes = spec, model, stats, residuals, codes
+    def __init__(self, spec: PanelSpec, model: LinearQuantiles, offsets: list[list[float]], stats: DataFrame, codes: DataFrame,
+                 rounds: list[Round] | None = None):
+        self.spec, self.model, self.offsets, self.stats, self.codes, self.rounds = spec, model, offsets, stats, codes, rounds
 
     # ------------------------------------------------------------ fitting
     @classmethod
-    def fit(cls, panel: DataFrame, cutoff: int, spec: PanelSpec, regressor: str = "linear",
-            **params) -> "QuantileForecaster":
+    def fit(cls, panel: DataFrame, cutoff: int, spec: PanelSpec, validate: bool = False, **settings) -> QuantileForecaster:
         """Fit on windows whose future ends by ``cutoff``. The latest ``calib_span`` origins are held
-        back to calibrate residual quantiles, and a horizon lies between them and the windows that
-        the regressor learns from, so that the two share no target."""
-        spark = panel.sparkSession
+        back to calibrate the quantiles, and a horizon lies between them and the windows that
+        the regression learns from, so that the two share no target.
+
+        With ``validate`` the held windows also decide when training stops and which round is kept."""
         first_held = cutoff - spec.horizon - spec.calib_span
-        spec = replace(spec, last_index=int(first_held))
-        stats = fit_stats(panel, cutoff, spec).persist()
-        feats = training_feature_rows(panel, cutoff, stats, spec).persist()
-        fit_set = feats.filter(F.col("origin") <= first_held - spec.horizon)
-        cal_set = feats.filter(F.col("origin") > first_held)
-        sizes = feats.agg(F.count_if(F.col("origin") <= first_held - spec.horizon).alias("fit"),
-                          F.count_if(F.col("origin") > first_held).alias("cal")).first()
-        if not sizes["fit"] or not sizes["cal"]:
-            feats.unpersist()
-            stats.unpersist()
-            raise EmptyTrainingSet("too few windows: every series is too short to fit and to calibrate on")
-        assembler = VectorAssembler(inputCols=feature_names(spec), outputCol="features", handleInvalid="keep")
-        model = Pipeline(stages=[assembler, make_regressor(regressor, **params)]).fit(fit_set)
-        # horizon x quantiles numbers: model parameters, kept with the model
-        offsets = cls._residual_quantiles(model, cal_set, spec).collect()
-        residuals = spark.createDataFrame([(int(r["step"]), [float(v) for v in r["offsets"]]) for r in offsets],
-                                          "step int, offsets array<double>")
-        codes = dense_codes(stats.select("series_id"), "series_id", "code")
-        feats.unpersist()
-        return cls(spec, model, stats, residuals, codes)
+        stats = fit_stats(panel, cutoff, spec).checkpoint()
+        stats, unknown = series_effects(panel, first_held, stats, spec)
+        stats = stats.checkpoint()
+        spec = replace(spec, last_index=int(first_held), unknown_effect=unknown)
+        rows = training_feature_rows(panel, cutoff, stats, spec)
+        held = F.col("origin") > first_held
+        rows = rows.filter(held | (F.col("origin") <= first_held - spec.horizon)).persist()
+        try:
+            rounds = fit_rounds(rows if validate else rows.filter(~held), feature_names(spec), "label", spec.quantiles,
+                                held if validate else None, **settings)
+            model = rounds[best_round(rounds)].model
+            offsets = cls._calibrated(model, rows.filter(held), spec)
+        finally:
+            rows.unpersist()
+        return cls(spec, model, offsets, stats, dense_codes(stats, "series_id", "code"), rounds)
 
     @staticmethod
-    def _residual_quantiles(model: PipelineModel, rows: DataFrame, spec: PanelSpec) -> DataFrame:
-        """Per step, quantiles of the calibration residuals.  A step's residuals grow with the
-        number of series, so they go through ``percentile_approx``: a bounded sketch per
-        task, merged across tasks (relative rank error 1e-4), never one task holding them all."""
-        scored = model.transform(rows).filter(F.col("label").isNotNull())
-        return scored.groupBy("step").agg(
-            F.percentile_approx(F.col("label") - F.col("prediction"), list(spec.quantiles), RESIDUAL_ACCURACY)
-            .alias("offsets"))
+    def _calibrated(model: LinearQuantiles, rows: DataFrame, spec: PanelSpec) -> list[list[float]]:
+        """Per step and quantile, how far the share of labels below the forecast is off, in label units. A step's rows
+        grow with the series, so they go through ``percentile_approx``: a bounded sketch per task, merged
+        across tasks."""
+        missed = rows.select("step", "label", model.predict().alias("at")).filter("label IS NOT NULL").groupBy("step").agg(
+            *(F.percentile_approx(F.col("label") - F.col("at")[i], q, RESIDUAL_ACCURACY) for i, q in enumerate(spec.quantiles)))
+        found = {row["step"]: [float(v) for v in row[1:]] for row in missed.collect()}
+        if len(found) < spec.horizon:
+            raise EmptyTrainingSet("too few windows: every series is too short to fit and to calibrate on")
+        return [found[step] for step in range(1, spec.horizon + 1)]
 
     # ------------------------------------------------------------ scoring
     def stats_for(self, panel: DataFrame, origins: DataFrame) -> DataFrame:
         """Stored statistics for known series; series the model never saw are scaled by their own
-        rows up to their origin in ``origins``."""
+        rows up to their origin in ``origins`` and get the unknown series' effect."""
         known = self.stats.select("series_id")
         return self.stats.unionByName(self.own_stats(panel, origins).join(known, "series_id", "left_anti"))
 
     def own_stats(self, panel: DataFrame, origins: DataFrame) -> DataFrame:
-        """Each series' centre and scale over its own rows up to its origin in ``origins``."""
+        """As for unknown series: centre and scale over each series' own rows up to its origin in ``origins``."""
         past = panel.join(origins.select("series_id", "origin"), "series_id").filter(F.col(self.spec.idx) <= F.col("origin"))
-        return series_stats(past.withColumn("_t", to_model_scale(F.col("y"), self.spec)), None, "_t", idx=self.spec.idx)
+        return fit_stats(past, None, self.spec)
+
+    def predict_rows(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """Quantile forecasts for rows of inputs: series_id, origin, step, time_idx, quantile, value, and ``keep``."""
+        offsets = F.array(*(F.array(*map(F.lit, row)) for row in self.offsets))
+        at = F.zip_with(self.model.predict(), F.get(offsets, F.col("step") - 1), lambda a, b: a + b)
+        values = F.transform(at, lambda v: from_model_scale(F.col("center") + F.col("scale") * v, self.spec))
+        levels = F.array(*map(F.lit, self.spec.quantiles))
+        key = ["series_id", "origin", "step", "time_idx", *keep]
+        return rows.select(*key, F.explode(F.arrays_zip(levels.alias("quantile"), F.array_sort(values).alias("value"))).alias("z")).select(
+            *key[:4], F.col("z.quantile").alias("quantile"), F.col("z.value").alias("value"), *keep)
 
     def predict_windows(self, windows: DataFrame, stats: DataFrame) -> DataFrame:
-        """Seven quantile forecasts per window and step:
-        series_id, origin, step, time_idx, quantile, value."""
-        feats = feature_rows(windows, stats, self.spec, with_label=False)
-        scored = self.model.transform(feats)
-        # one row per horizon step: a table bounded by the horizon, safe to broadcast
-        with_q = scored.join(F.broadcast(self.residuals), "step", "left")
-        qs = F.array(*[F.lit(q) for q in self.spec.quantiles])
-        missing = F.raise_error(F.concat(F.lit("no residual quantiles for step "), F.col("step")))
-        offs = F.coalesce(F.col("offsets"), missing.cast("array<double>"))
-        values = F.transform(offs, lambda o: from_model_scale(
-            F.col("center") + F.col("scale") * (F.col("prediction") + o), self.spec))
-        return with_q.select(
-            "series_id", "origin", "step", "time_idx",
-            F.explode(F.arrays_zip(qs.alias("quantile"), F.array_sort(values).alias("value"))).alias("_z")).select(
-            "series_id", "origin", "step", "time_idx", F.col("_z.quantile").alias("quantile"),
-            F.col("_z.value").alias("value"))
+        """Seven quantile forecasts per window and step."""
+        return self.predict_rows(feature_rows(windows, stats, self.spec, with_label=False))
 
     def predict_at(self, panel: DataFrame, origins: DataFrame, stats: DataFrame) -> DataFrame:
         """Forecasts from chosen (series_id, origin) pairs using the rows up to each origin."""
@@ -284,37 +313,27 @@ class QuantileForecaster:
 
     # ------------------------------------------------------------ storage
     def save(self, path: str) -> None:
-        spark = self.stats.sparkSession
-        self.model.write().overwrite().save(f"{path}/model")
         self.stats.write.mode("overwrite").parquet(f"{path}/stats")
-        self.residuals.write.mode("overwrite").parquet(f"{path}/residuals")
         self.codes.write.mode("overwrite").parquet(f"{path}/codes")
-        spec = asdict(self.spec)
-        spec["quantiles"] = list(spec["quantiles"])
-        spec["features"] = feature_names(self.spec)
-        spark.createDataFrame([(json.dumps(spec),)], "spec string").coalesce(1).write.mode("overwrite").json(f"{path}/spec")
+        stored = {"spec": asdict(self.spec), "model": asdict(self.model), "offsets": self.offsets}
+        self.stats.sparkSession.createDataFrame([(json.dumps(stored),)], "model string").coalesce(1).write.mode(
+            "overwrite").text(f"{path}/model")
 
     @staticmethod
     def is_current(spark: SparkSession, path: str) -> bool:
-        """Whether a stored model was written with this library's feature set."""
-        try:
-            spec_d = json.loads(spark.read.json(f"{path}/spec").first()["spec"])
-        except Exception:
-            return False
-        features = spec_d.pop("features", None)
-        spec_d["quantiles"] = tuple(spec_d["quantiles"])
-        try:
-            return features == feature_names(PanelSpec(**spec_d))
-        except TypeError:
+        """Whether a stored model was written with this library's inputs."""
+        if not path_exists(spark, f"{path}/model/_SUCCESS"):
             return False
+        stored = json.loads(spark.read.text(f"{path}/model").first()[0])
+        return stored["model"]["inputs"] == feature_names(PanelSpec(**stored["spec"]))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "QuantileForecaster":
-        spec_d = json.loads(spark.read.json(f"{path}/spec").first()["spec"])
-        spec_d.pop("features", None)
-        spec_d["quantiles"] = tuple(spec_d["quantiles"])
-        return cls(PanelSpec(**spec_d), PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/stats"),
-                   spark.read.parquet(f"{path}/residuals"), spark.read.parquet(f"{path}/codes"))
+    def load(cls, spark: SparkSession, path: str) -> QuantileForecaster:
+        stored = json.loads(spark.read.text(f"{path}/model").first()[0])
+        spec, model = stored["spec"], stored["model"]
+        return cls(PanelSpec(**spec | {"quantiles": tuple(spec["quantiles"])}),
+                   LinearQuantiles(tuple(model["inputs"]), tuple(model["quantiles"]), tuple(map(tuple, model["weights"])), tuple(model["means"])),
+                   stored["offsets"], spark.read.parquet(f"{path}/stats"), spark.read.parquet(f"{path}/codes"))
 
 
 def with_base_time(spec: PanelSpec, base_time: str) -> PanelSpec:

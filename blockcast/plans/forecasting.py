@@ -3,37 +3,33 @@ traffic panels, stored-model scoring, early stopping, tuning and feature importa
 
 from __future__ import annotations
 
-import json
 from dataclasses import replace
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockcast.functions.time import compose_time, hours_since
 from blockcast.operators import forecast as fc
+from blockcast.operators import population as pop
 from blockcast.operators import sampling
-from blockcast.operators.forecaster import (ELECTRICITY, POPULATION, TRAFFIC, EmptyTrainingSet, PanelSpec,
-                                            RESIDUAL_ACCURACY, QuantileForecaster,
-                                            feature_names, fit_stats, training_feature_rows,
-                                            make_regressor, with_base_time)
+from blockcast.operators.forecaster import (BASE_FEATURES, ELECTRICITY, HOURLY_FEATURES, INPUTS_OF, POPULATION, TRAFFIC, PanelSpec,
+                                            QuantileForecaster, feature_names, feature_rows, fit_stats,
+                                            training_feature_rows, with_base_time)
 from blockcast.operators.panels import fill_missing_steps as fill_steps
-from blockcast.operators.windows import cut_windows, gap_filled, series_stats, windows_at
+from blockcast.operators.quantile_regression import EmptyTrainingSet, Setting, best_round, try_settings
+from blockcast.operators.windows import cut_windows, gap_filled, series_stats, window_origins, windows_at
 from blockcast.operators.windows import window_features as window_feature_rows
 from blockcast.plans import electricity, population, traffic
 from blockcast.session import dataset_store
-from blockcast.sources.tables import POP_HOURLY_RAW, read_table
+from blockcast.sources.tables import POP_HOURLY_RAW, by_series, read_table
 
 FORECAST_SCHEMA = ("series_id string, origin bigint, step int, time_idx bigint, quantile double, "
                    "value double, actual double")
 SAVE_LOAD_SCHEMA = "series_id string, step int, quantile double, value_before double, value_after double"
 ROUNDS_SCHEMA = "round int, train_loss double, val_loss double, best boolean"
-TRIALS_SCHEMA = "trial int, regressor string, params string, val_loss double, best boolean"
-IMPORTANCE_SCHEMA = "kind string, name string, weight double"
+TRIALS_SCHEMA = "trial int, inputs string, ridge double, val_loss double, best boolean"
+IMPORTANCE_SCHEMA = "kind string, name string, mae double, masked_mae double, increase double"
 
-SAMPLE_FRACTION = 0.05
-HOLDOUT_FRACTION = 0.003
 SEED = 42
 
 
@@ -46,33 +42,29 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _population(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    panel = materialize(population.load_panel(spark, data_dir).select("series_id", "time", "y", "hours_from_start"))
-    return panel, population.panel_cutoff(panel)
+def _cutoff(spark: SparkSession, data_dir: str, spec: PanelSpec = POPULATION) -> int:
+    """The last training index: a horizon before the panel's last hour. Reads two columns and groups nothing."""
+    hour = hours_since(compose_time("base_date", "time_slot"))
+    last = read_table(spark, data_dir, POP_HOURLY_RAW).agg(F.max(hour)).first()[0]
+    return (last or 0) - spec.horizon
 
 
-def _eligible(spark: SparkSession, data_dir: str) -> DataFrame:
-    return population.eligible_blocks(read_table(spark, data_dir, POP_HOURLY_RAW)).withColumnRenamed(
-        "census_id", "series_id")
-
-
-def _sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    marked = sampling.mark_sample(population.eligible_blocks(read_table(spark, data_dir, POP_HOURLY_RAW)),
-                                  SAMPLE_FRACTION, SEED)
-    return marked.filter("sampled").select(F.col("census_id").alias("series_id"))
+def _panel(spark: SparkSession, data_dir: str, eligible: bool | None = None, block: str | None = None) -> DataFrame:
+    """The population panel of all blocks, of the eligible or the other ones, or of one. Lines of other blocks are
+    dropped before anything is grouped or stored."""
+    raw = read_table(spark, data_dir, POP_HOURLY_RAW)
+    if eligible is not None:
+        chosen = population.eligible_blocks(raw).withColumnRenamed("census_id", "block_code")
+        raw = raw.join(chosen, "block_code", "left_semi" if eligible else "left_anti")
+    if block is not None:
+        raw = raw.filter(F.col("block_code") == block)
+    return pop.population_panel(raw).select("series_id", "time", "y", "hours_from_start")
 
 
 def fill_missing_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour between each block's first and last row; a missing hour repeats the
     previous value and is marked as filled."""
-    panel, _ = _population(spark, data_dir)
-    return fill_steps(panel)
-
-
-def _eligible_filled(spark, data_dir):
-    panel, cutoff = _population(spark, data_dir)
-    elig = panel.join(_eligible(spark, data_dir), "series_id", "left_semi")
-    return panel, elig, cutoff
+    return fill_steps(_panel(spark, data_dir))
 
 
 def _training_windows(elig: DataFrame, cutoff: int, spec: PanelSpec) -> DataFrame:
@@ -87,29 +79,25 @@ def _prediction_windows(elig: DataFrame, spec: PanelSpec) -> DataFrame:
 
 def training_windows(spark: SparkSession, data_dir: str, spec: PanelSpec = POPULATION) -> DataFrame:
     """Every sliding history / horizon sample of the gap-filled training rows of eligible blocks."""
-    _, elig, cutoff = _eligible_filled(spark, data_dir)
-    return _training_windows(elig, cutoff, spec)
+    return _training_windows(_panel(spark, data_dir, eligible=True), _cutoff(spark, data_dir, spec), spec)
 
 
 def prediction_windows(spark: SparkSession, data_dir: str, spec: PanelSpec = POPULATION) -> DataFrame:
     """The last window of each eligible block: up to a week of history and its final day."""
-    _, elig, _ = _eligible_filled(spark, data_dir)
-    return _prediction_windows(elig, spec)
+    return _prediction_windows(by_series(_panel(spark, data_dir, eligible=True)), spec)
 
 
 def window_features(spark: SparkSession, data_dir: str, spec: PanelSpec = POPULATION) -> DataFrame:
     """Per training window: history length, the block's training centre and scale and the
     relative positions of its steps."""
-    panel, elig, cutoff = _eligible_filled(spark, data_dir)
-    stats = series_stats(gap_filled(elig), cutoff)
-    return window_feature_rows(_training_windows(elig, cutoff, spec), stats, spec.horizon)
+    elig, cutoff = by_series(_panel(spark, data_dir, eligible=True)), _cutoff(spark, data_dir, spec)
+    return window_feature_rows(_training_windows(elig, cutoff, spec), series_stats(gap_filled(elig), cutoff), spec.horizon)
 
 
 def subsample_windows(spark: SparkSession, data_dir: str, fraction: float = 0.5) -> DataFrame:
-    """A reproducible half of the training windows, chosen by a seeded hash."""
-    _, elig, cutoff = _eligible_filled(spark, data_dir)
-    w = _training_windows(elig, cutoff, POPULATION).select("series_id", "origin")
-    return sampling.keep_half(w, ["series_id", "origin"], SEED, fraction)
+    """A reproducible half of the training windows, chosen by a seeded hash. Only their origins are drawn up."""
+    origins = window_origins(_panel(spark, data_dir, eligible=True), _cutoff(spark, data_dir), POPULATION.horizon, POPULATION.min_history)
+    return sampling.keep_half(origins, ["series_id", "origin"], SEED, fraction)
 
 
 # ---------------------------------------------------------------- population forecaster
@@ -128,19 +116,18 @@ def _last_training_origins(panel: DataFrame, cutoff: int, idx: str = "hours_from
     return panel.filter(F.col(idx) <= cutoff).groupBy("series_id").agg(F.max(idx).alias("origin"))
 
 
-def fit_population_model(spark: SparkSession, data_dir: str, regressor: str = "linear",
-                         **params) -> tuple[QuantileForecaster, DataFrame, int]:
-    """Fit the population forecaster on the sampled blocks and store it."""
-    panel, cutoff = _population(spark, data_dir)
-    train = materialize(panel.join(_sampled(spark, data_dir), "series_id", "left_semi"))
-    model = QuantileForecaster.fit(train, cutoff, POPULATION, regressor, **params)
-    model.save(_model_path(spark, data_dir, "population"))
+def fit_population_model(spark: SparkSession, data_dir: str, name: str = "population",
+                         **settings) -> tuple[QuantileForecaster, DataFrame, int]:
+    """Fit the population forecaster on all eligible blocks and store it under ``name``."""
+    train, cutoff = by_series(_panel(spark, data_dir, eligible=True)), _cutoff(spark, data_dir)
+    model = QuantileForecaster.fit(train, cutoff, POPULATION, **settings)
+    model.save(_model_path(spark, data_dir, name))
     return model, train, cutoff
 
 
 def stored_population_model(spark: SparkSession, data_dir: str) -> QuantileForecaster | None:
     """The stored population model, fitted and stored first if there is none yet; None when
-    the sample holds no block to train on."""
+    no block is complete enough to train on."""
     path = _model_path(spark, data_dir, "population")
     if not QuantileForecaster.is_current(spark, path):
         try:
@@ -155,7 +142,7 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def population_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One model over the sampled blocks; seven quantiles of each block's final 24 hours."""
+    """One model over all eligible blocks; seven quantiles of each block's final 24 hours."""
     try:
         model, train, cutoff = fit_population_model(spark, data_dir)
     except EmptyTrainingSet:
@@ -173,8 +160,7 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
         return _empty(spark, SAVE_LOAD_SCHEMA)
     origins = _last_training_origins(train, cutoff)
     before = model.predict_at(train, origins, model.stats)
-    other = spark.newSession()
-    loaded = QuantileForecaster.load(other, _model_path(spark, data_dir, "population"))
+    loaded = QuantileForecaster.load(spark.newSession(), _model_path(spark, data_dir, "population"))
     after = loaded.predict_at(train, origins, loaded.stats)
     return before.select("series_id", "step", "quantile", F.col("value").alias("value_before")).join(
         after.select("series_id", "step", "quantile", F.col("value").alias("value_after")),
@@ -186,27 +172,22 @@ def predict_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     model = stored_population_model(spark, data_dir)
     if model is None:
         return _empty(spark, FORECAST_SCHEMA)
-    panel, elig, cutoff = _eligible_filled(spark, data_dir)
-    wins = _prediction_windows(elig, POPULATION)
-    f = model.predict_windows(wins.select("series_id", "origin", "history", "history_length"),
-                              model.stats_for(elig, wins))
-    return _with_actuals(f, panel)
+    elig = by_series(_panel(spark, data_dir, eligible=True))
+    wins = materialize(_prediction_windows(elig, POPULATION))
+    return _with_actuals(model.predict_windows(wins, model.stats_for(elig, wins)), elig)
 
 
 def unseen_block_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored model applied to held-out blocks, each scaled by its own history."""
+    """The stored model applied to the blocks that it wasn't trained on: each is scaled by its own history and has
+    the effect of an unknown block. Blocks with too short a history are left out."""
     model = stored_population_model(spark, data_dir)
     if model is None:
         return _empty(spark, FORECAST_SCHEMA)
-    panel, cutoff = _population(spark, data_dir)
-    elig = _eligible(spark, data_dir).withColumnRenamed("series_id", "census_id").cache()
-    n = elig.count()
-    train = sampling.exact_sample(elig, sampling.sample_size(n, SAMPLE_FRACTION), SEED, 0)
-    held = sampling.holdout_sample(elig, train, HOLDOUT_FRACTION, SEED, n=n).withColumnRenamed("census_id", "series_id")
-    rows = panel.join(held, "series_id", "left_semi")
-    origins = _last_training_origins(rows, cutoff)
-    f = model.predict_at(rows, origins, model.stats_for(rows, origins))
-    return _with_actuals(f, rows)
+    rows, cutoff = by_series(_panel(spark, data_dir, eligible=False)), _cutoff(spark, data_dir)
+    origins = rows.filter(F.col("hours_from_start") <= cutoff).groupBy("series_id").agg(
+        F.max("hours_from_start").alias("origin"), F.min("hours_from_start").alias("first"))
+    origins = origins.filter(F.col("origin") - F.col("first") + 1 >= POPULATION.min_history).drop("first")
+    return _with_actuals(model.predict_at(rows, origins, model.own_stats(rows, origins)), rows)
 
 
 def predict_at_origin(spark: SparkSession, data_dir: str, block: str | None = None, origin: int = 200) -> DataFrame:
@@ -214,10 +195,9 @@ def predict_at_origin(spark: SparkSession, data_dir: str, block: str | None = No
     model = stored_population_model(spark, data_dir)
     if model is None:
         return _empty(spark, FORECAST_SCHEMA)
-    panel, cutoff = _population(spark, data_dir)
     if block is None:
-        block = _eligible(spark, data_dir).agg(F.min("series_id")).first()[0]
-    rows = panel.filter(F.col("series_id") == F.lit(block))
+        block = population.eligible_blocks(read_table(spark, data_dir, POP_HOURLY_RAW)).agg(F.min("census_id")).first()[0]
+    rows = materialize(_panel(spark, data_dir, block=block))
     origins = spark.createDataFrame([(block, origin)], "series_id string, origin bigint")
     f = model.predict_at(rows, origins, model.stats_for(rows, origins))
     return _with_actuals(f, rows)
@@ -226,7 +206,7 @@ def predict_at_origin(spark: SparkSession, data_dir: str, block: str | None = No
 # ---------------------------------------------------------------- electricity and traffic
 
 def _electricity(spark, data_dir) -> tuple[DataFrame, PanelSpec]:
-    p = materialize(electricity.electricity_panel(spark, data_dir).select(
+    p = by_series(electricity.electricity_panel(spark, data_dir).select(
         F.col("consumer_id").alias("series_id"), "time", F.col("power_usage").alias("y"), "hours_from_start"))
     base = p.select(F.timestamp_add("HOUR", -F.col("hours_from_start"), F.col("time")).alias("b")).first()
     spec = with_base_time(ELECTRICITY, base["b"].strftime("%Y-%m-%d %H:%M:%S")) if base else ELECTRICITY
@@ -275,9 +255,9 @@ def electricity_future_forecast(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _traffic(spark, data_dir) -> DataFrame:
-    return materialize(traffic.monthly_panel(spark, data_dir).select(
+    return by_series(traffic.monthly_panel(spark, data_dir).select(
         F.col("station_no").alias("series_id"), F.col("month").alias("time"), F.col("volume").alias("y"),
-        F.col("time_idx").cast("bigint").alias("time_idx")))
+        F.col("time_idx").cast("bigint").alias("time_idx")), order="time_idx")
 
 
 def traffic_quantile_forecast(spark: SparkSession, data_dir: str, origin: int = 120) -> DataFrame:
@@ -295,155 +275,100 @@ def traffic_quantile_forecast(spark: SparkSession, data_dir: str, origin: int =
 
 # ---------------------------------------------------------------- early stopping, tuning, importance
 
-def _population_feature_sets(spark: SparkSession, data_dir: str, spec: PanelSpec = POPULATION):
-    panel, cutoff = _population(spark, data_dir)
-    train = materialize(panel.join(_sampled(spark, data_dir), "series_id", "left_semi"))
-    split = cutoff - spec.horizon - spec.calib_span
-    spec = replace(spec, last_index=int(split))
-    stats = fit_stats(train, cutoff, spec)
-    feats = training_feature_rows(train, cutoff, stats, spec)
-    # a horizon between the two sets, so that they share no target
-    feats = feats.filter((F.col("origin") <= split - spec.horizon) | (F.col("origin") > split))
-    return feats, split, stats, train, cutoff, spec
-
-
-def stop_round(val: list[float], patience: int = 5, tol: float = 1e-4) -> int:
-    """First round r at which none of rounds r-patience+1 .. r lowered the best earlier
-    validation loss by more than ``tol`` (or the last round)."""
-    improved = []
-    best = float("inf")
-    for r, v in enumerate(val, start=1):
-        improved.append(v < best - tol)
-        best = min(best, v)
-        if r >= patience and not any(improved[r - patience:r]):
-            return r
-    return len(val)
-
-
 def early_stopped_fit(spark: SparkSession, data_dir: str, max_rounds: int = 25, patience: int = 5,
                       tol: float = 1e-4) -> DataFrame:
-    """Boosted trees trained round by round; per round the mean quantile loss on training
-    and validation windows.  Training stops after ``patience`` rounds without a ``tol``
-    gain and the best round's model is stored."""
-    spec = POPULATION
-    feats, split, stats, train, cutoff, spec = _population_feature_sets(spark, data_dir, spec)
-    feats = feats.withColumn("_val", F.col("origin") > split).persist()
-    if feats.filter(~F.col("_val")).limit(1).count() == 0:
-        feats.unpersist()
+    """Training round by round: the mean quantile loss of each on training and validation windows.
+    It stops after ``patience`` rounds without a ``tol`` gain, and the best round's model is stored."""
+    try:
+        model, _, _ = fit_population_model(spark, data_dir, "population_early_stopped", validate=True, rounds=max_rounds,
+                                           patience=patience, tol=tol)
+    except EmptyTrainingSet:
         return _empty(spark, ROUNDS_SCHEMA)
-    assembler = VectorAssembler(inputCols=feature_names(spec), outputCol="features", handleInvalid="keep")
-    fitted = Pipeline(stages=[assembler, make_regressor("gbt", maxIter=max_rounds)]).fit(feats.filter(~F.col("_val")))
-    gbt = fitted.stages[-1]
-    scored = assembler.transform(feats)
-    parts = []
-    for i, tree in enumerate(gbt.trees):
-        scored = tree.copy().setPredictionCol(f"_p{i}").transform(scored)
-        parts.append(F.col(f"_p{i}") * F.lit(float(gbt.treeWeights[i])))
-    n = len(parts)
-    contrib = F.array(*parts)
-    per_round = scored.select("step", "label", "_val", contrib.alias("_c")).select(
-        "step", "label", "_val", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("round"), "_c").select(
-        "step", "label", "_val", "round",
-        F.aggregate(F.slice("_c", 1, F.col("round")), F.lit(0.0), lambda a, v: a + v).alias("pred"))
-    per_round = per_round.withColumn("_r", F.col("label") - F.col("pred")).persist()
-    qs = F.array(*[F.lit(q) for q in spec.quantiles])
-    offsets = per_round.filter(~F.col("_val")).groupBy("round", "step").agg(
-        F.percentile_approx("_r", list(spec.quantiles), RESIDUAL_ACCURACY).alias("_o"))
-    pin = F.aggregate(F.arrays_zip(qs.alias("q"), F.col("_o").alias("o")), F.lit(0.0),
-                      lambda a, z: a + F.greatest(z["q"] * (F.col("_r") - z["o"]), (z["q"] - 1) * (F.col("_r") - z["o"])))
-    losses = per_round.join(F.broadcast(offsets), ["round", "step"]).groupBy("round").agg(
-        F.avg(F.when(~F.col("_val"), pin / len(spec.quantiles))).alias("train_loss"),
-        F.avg(F.when(F.col("_val"), pin / len(spec.quantiles))).alias("val_loss"))
-    curve = sorted((r["round"], r["train_loss"], r["val_loss"]) for r in losses.collect())  # one row per round
-    val = [v if v is not None else float("inf") for _, _, v in curve]
-    stop = stop_round(val, patience, tol)
-    best = min(range(stop), key=lambda i: (val[i], i)) + 1
-    per_round.unpersist()
-    feats.unpersist()
-    model = QuantileForecaster.fit(train, cutoff, spec, "gbt", maxIter=best)
-    model.save(_model_path(spark, data_dir, "population_early_stopped"))
-    rows = [(int(r), float(t) if t is not None else None, float(v) if v is not None else None, int(r) == best)
-            for r, t, v in curve[:stop]]
-    return spark.createDataFrame(rows, ROUNDS_SCHEMA)
-
-
-def forecaster_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A grid of regressors and settings, each fitted on the earlier windows and scored by
-    mean quantile loss on the later (validation) windows; every trial and the best one."""
-    spec = POPULATION
-    feats, split, _, _, _, spec = _population_feature_sets(spark, data_dir, spec)
-    feats = feats.persist()
-    if feats.filter(F.col("origin") <= split).limit(1).count() == 0:
-        feats.unpersist()
+    best = best_round(model.rounds)
+    return spark.createDataFrame([(i + 1, r.train_loss, r.val_loss, i == best) for i, r in enumerate(model.rounds)], ROUNDS_SCHEMA)
+
+
+#: Sets of inputs that tuning compares.
+INPUT_SETS = {"last values": BASE_FEATURES, "last values, hour and weekday": BASE_FEATURES + HOURLY_FEATURES,
+              "all": feature_names(POPULATION)}
+
+
+def forecaster_tuning(spark: SparkSession, data_dir: str, ridges: tuple[float, ...] = (1e-4, 1e-2, 1e-1, 1.0), folds: int = 3) -> DataFrame:
+    """Every set of inputs with every ridge: the mean quantile loss on ``folds`` successive days, each forecast by what
+    was learnt before it, and the best trial. More settings cost no further pass over the windows."""
+    spec, cutoff = POPULATION, _cutoff(spark, data_dir)
+    elig = by_series(_panel(spark, data_dir, eligible=True))
+    first = cutoff - spec.horizon * (folds + 1)  # the last origin before the first judged day's
+    spec = replace(spec, last_index=first)
+    # parts by origin, each a horizon long but the first; one is skipped before each judged part, so that no target is shared
+    part = F.greatest(F.ceil((F.col("origin") - first) / spec.horizon), F.lit(-1)) + 1
+    rows = training_feature_rows(elig, cutoff, fit_stats(elig, first, spec), spec).withColumn("part", part).persist()
+    trials = [(name, Setting(tuple(inputs), ridge)) for name, inputs in INPUT_SETS.items() for ridge in ridges]
+    try:
+        losses = try_settings(rows, [s for _, s in trials], "label", "part", [(k, k + 1) for k in range(1, folds + 1)], spec.quantiles)
+    except EmptyTrainingSet:
         return _empty(spark, TRIALS_SCHEMA)
-    fit_set, val_set = feats.filter(F.col("origin") <= split), feats.filter(F.col("origin") > split)
-    assembler = VectorAssembler(inputCols=feature_names(spec), outputCol="features", handleInvalid="keep")
-    trials = []
-    lin = make_regressor("linear")
-    for pm in ParamGridBuilder().addGrid(lin.regParam, [1e-4, 1e-2, 1e-1]).addGrid(lin.elasticNetParam, [0.0, 0.5]).build():
-        trials.append(("linear", lin.copy(pm), {p.name: v for p, v in pm.items()}))
-    gbt = make_regressor("gbt", maxIter=10)
-    for pm in ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).build():
-        trials.append(("gbt", gbt.copy(pm), {"maxIter": 10, **{p.name: v for p, v in pm.items()}}))
-    qs = F.array(*[F.lit(q) for q in spec.quantiles])
-    rows = []
-    for i, (kind, reg, params) in enumerate(trials, start=1):
-        model = Pipeline(stages=[assembler, reg]).fit(fit_set)
-        offs = QuantileForecaster._residual_quantiles(model, fit_set, spec)
-        scored = model.transform(val_set).join(F.broadcast(offs), "step")
-        r = F.col("label") - F.col("prediction")
-        pin = F.aggregate(F.arrays_zip(qs.alias("q"), F.col("offsets").alias("o")), F.lit(0.0),
-                          lambda a, z: a + F.greatest(z["q"] * (r - z["o"]), (z["q"] - 1) * (r - z["o"])))
-        loss = scored.agg(F.avg(pin / len(spec.quantiles))).first()[0]
-        rows.append((i, kind, json.dumps(params, sort_keys=True), float(loss) if loss is not None else None))
-    feats.unpersist()
-    best = min((r for r in rows if r[3] is not None), key=lambda r: (r[3], r[0]), default=None)
-    out = [(t, k, p, v, best is not None and t == best[0]) for t, k, p, v in rows]
-    return spark.createDataFrame(out, TRIALS_SCHEMA)
+    finally:
+        rows.unpersist()
+    best = losses.index(min(losses))
+    return spark.createDataFrame([(i + 1, name, setting.ridge, loss, i == best)
+                                  for i, ((name, setting), loss) in enumerate(zip(trials, losses))], TRIALS_SCHEMA)
+
+
+def masked_errors(model: QuantileForecaster, panel: DataFrame, origins: DataFrame, stats: DataFrame) -> DataFrame:
+    """By how much the median forecast's mean absolute error grows when one input is masked: each known input of the
+    target time by its mean over the training rows, each past hour by the mean of the series' own history."""
+    spec = model.spec
+    windows = materialize(windows_at(panel, origins, spec.history, spec.horizon, idx=spec.idx))
+    rows = feature_rows(windows, stats, spec, with_label=False)
+    means = dict(zip(model.model.inputs, model.model.means))
+
+    def scored(inputs: DataFrame) -> DataFrame:
+        at = model.predict_rows(inputs, "kind", "name").filter("quantile = 0.5")
+        actual = panel.select("series_id", F.col(spec.idx).alias("time_idx"), "y")
+        return at.join(actual, ["series_id", "time_idx"]).groupBy("kind", "name").agg(F.avg(F.abs(F.col("y") - F.col("value"))).alias("masked_mae"))
+
+    names = F.explode(F.array(*map(F.lit, ["none", *INPUTS_OF[spec.calendar]])))
+    known = rows.select("*", F.lit("known").alias("kind"), names.alias("name"))
+    for name, columns in INPUTS_OF[spec.calendar].items():
+        known = known.withColumns({c: F.when(F.col("name") == name, F.lit(means[c])).otherwise(F.col(c)) for c in columns})
+
+    ago = F.explode(F.sequence(F.lit(0), F.lit(spec.history - 1)))
+    own_mean = F.aggregate("history", F.lit(0.0), lambda a, v: a + v) / F.size("history")
+    masked = windows.withColumn("own_mean", own_mean).withColumn("ago", ago).withColumn("history", F.transform(
+        "history", lambda v, i: F.when(i == F.size("history") - 1 - F.col("ago"), F.col("own_mean")).otherwise(v)))
+    past = feature_rows(masked, stats, spec, with_label=False, keep=("ago",)).select(
+        "*", F.lit("history").alias("kind"), F.col("ago").cast("string").alias("name"))
+    errors = materialize(scored(known).unionByName(scored(past)))
+    whole = errors.filter("name = 'none'").select(F.col("masked_mae").alias("mae"))
+    return errors.filter("name <> 'none'").join(F.broadcast(whole)).select(
+        "kind", "name", "mae", "masked_mae", (F.col("masked_mae") - F.col("mae")).alias("increase"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight of each model input (|coefficient| x input deviation, shares summing to 1) and
-    of each history position (the linear model's effective weight on that lag, averaged over
-    steps, shares summing to 1) in the stored population model."""
+    """How much the stored population model's error on the final day grows without each input and past hour."""
     model = stored_population_model(spark, data_dir)
     if model is None:
         return _empty(spark, IMPORTANCE_SCHEMA)
-    spec = model.spec
-    reg = model.model.stages[-1]
-    names = feature_names(spec)
-    if not hasattr(reg, "coefficients"):
-        imp = reg.featureImportances.toArray().tolist()
-        return spark.createDataFrame([("input", n, float(w)) for n, w in zip(names, imp)], IMPORTANCE_SCHEMA)
-    coef = dict(zip(names, reg.coefficients.toArray().tolist()))
-    feats, _, _, _, _, _ = _population_feature_sets(spark, data_dir, spec)
-    sd = feats.agg(*[F.stddev_samp(n).alias(n) for n in names]).first()
-    inputs = spark.createDataFrame([(n, abs(coef[n]) * float(sd[n] or 0.0)) for n in names], "name string, raw double")
-    h, s_, L = spec.history, spec.season, spec.long_season
-    pos = spark.range(0, h).select(F.col("id").cast("int").alias("k")).select(
-        "k", F.explode(F.sequence(F.lit(1), F.lit(spec.horizon))).alias("step"))
-    k, st = F.col("k"), F.col("step")
-    eff = (F.when(k == 0, coef["last"]).otherwise(0.0)
-           + F.when(k == s_ - st, coef["lag_season"]).otherwise(0.0)
-           + F.when(k == L - st, coef["lag_long"]).otherwise(0.0)
-           + F.when(k < s_, coef["mean_season"] / s_).otherwise(0.0)
-           + F.lit(coef["mean_history"] / h))
-    positions = pos.groupBy("k").agg(F.avg(F.abs(eff)).alias("raw")).select(
-        F.concat(F.lit("t-"), F.col("k").cast("string")).alias("name"), "raw")
-
-    def share(df, kind):
-        total = df.agg(F.sum("raw")).first()[0] or 1.0
-        return df.select(F.lit(kind).alias("kind"), "name", (F.col("raw") / total).alias("weight"))
-
-    return share(inputs, "input").unionByName(share(positions, "position"))
+    panel, cutoff = by_series(_panel(spark, data_dir, eligible=True)), _cutoff(spark, data_dir)
+    return masked_errors(model, panel, _last_training_origins(panel, cutoff), model.stats)
+
+
+def masked_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the stored electricity model's error on each meter's final day grows without each input and past hour."""
+    model = stored_electricity_model(spark, data_dir)
+    if model is None:
+        return _empty(spark, IMPORTANCE_SCHEMA)
+    panel, spec = _electricity(spark, data_dir)
+    cutoff = fc.global_max(panel, "hours_from_start") - spec.horizon
+    return masked_errors(model, panel, _last_training_origins(panel, cutoff), model.stats)
 
 
 def forecast_mae_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sampled block: hours scored, mean absolute error of the learned median forecast of
+    """Per eligible block: hours scored, mean absolute error of the learned median forecast of
     the final 24 hours and of the last-value forecast from the same origin."""
     f = population_quantile_forecast(spark, data_dir).filter("quantile = 0.5 AND actual IS NOT NULL")
-    panel, _ = _population(spark, data_dir)
-    last = panel.select("series_id", F.col("hours_from_start").alias("origin"), F.col("y").alias("last"))
+    last = _panel(spark, data_dir, eligible=True).select("series_id", F.col("hours_from_start").alias("origin"), F.col("y").alias("last"))
     return f.join(last, ["series_id", "origin"]).groupBy("series_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("actual") - F.col("value"))).alias("mae_model"),
         F.avg(F.abs(F.col("actual") - F.col("last"))).alias("mae_last_value"))

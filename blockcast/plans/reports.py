@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from blockcast.functions import bands
 from blockcast.functions.time import calendar_columns
 from blockcast.operators import forecast as fc
-from blockcast.operators.forecaster import TRAFFIC, EmptyTrainingSet, QuantileForecaster
+from blockcast.operators.forecaster import TRAFFIC, QuantileForecaster
+from blockcast.operators.quantile_regression import EmptyTrainingSet
 from blockcast.plans import electricity, forecasting, ingest, star
 from blockcast.session import dataset_store
 

@@ -1,4 +1,4 @@
-"""The quantile forecaster on a made-up seasonal panel: ordered, positive quantiles that beat
+"""Quantile regression against known answers, and the forecaster on a made-up seasonal panel: ordered, positive quantiles that beat
 the last-value forecast, identical forecasts after a save and load, and unseen series scored
 from their own history."""
 
@@ -11,7 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blockcast.operators import quantile_regression as qr
 from blockcast.operators.forecaster import POPULATION, QuantileForecaster
+from blockcast.plans.forecasting import masked_errors
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +34,64 @@ def seasonal(spark):
     return spark.createDataFrame(rows, "series_id string, hours_from_start long, y double")
 
 
+@pytest.fixture(scope="module")
+def sloped(spark):
+    """Rows whose spread grows with ``x``; ``same`` never varies and ``noise`` has no bearing on ``y``."""
+    rng = np.random.default_rng(3)
+    x, noise, error = rng.uniform(0, 10, 20_000), rng.normal(size=20_000), rng.uniform(-1, 1, 20_000)
+    rows = [(float(a), 5.0, float(b), float(2 * a + 1 + a * e), i % 4) for i, (a, b, e) in enumerate(zip(x, noise, error))]
+    return spark.createDataFrame([*rows, (None, 5.0, 0.0, 1.0, 0)], "x double, same double, noise double, y double, part int").cache()
+
+
+def test_quantile_regression_finds_the_quantiles(sloped):
+    rounds = qr.fit_rounds(sloped, ["x", "same", "noise"], "y", (0.1, 0.5, 0.9), ridge=0.0, rounds=40, tol=1e-6)
+    model = rounds[qr.best_round(rounds)].model
+    # y = 2x + 1 + xe with e uniform on (-1, 1): the q-quantile is 2x + 1 + x(2q - 1)
+    for q, (x, same, noise, constant) in zip(model.quantiles, model.weights):
+        assert x == pytest.approx(2 + 2 * q - 1, abs=0.05) and constant == pytest.approx(1, abs=0.1)
+        assert same == 0.0 and abs(noise) < 0.05
+    loss, rows = 0.0, sloped.dropna().toPandas()
+    for q, (x, _, noise, constant) in zip(model.quantiles, model.weights):
+        e = rows.y - (x * rows.x + noise * rows.noise + constant)
+        loss += np.maximum(q * e, (q - 1) * e).mean() / 3
+    last = rounds[qr.best_round(rounds)]
+    assert last.train_loss == pytest.approx(loss) and last.val_loss is None
+    with pytest.raises(qr.EmptyTrainingSet):
+        qr.fit_rounds(sloped.limit(0), ["x"], "y", (0.5,))
+
+
+def test_tuning_equals_fitting_each_setting_alone(sloped):
+    settings = [qr.Setting(("x",), 0.0), qr.Setting(("noise", "same"), 0.0), qr.Setting(("x", "noise"), 0.5)]
+    found = qr.try_settings(sloped, settings, "y", "part", [(1, 2), (2, 3)], (0.5,))
+    rows = sloped.dropna().toPandas()
+    for setting, loss in zip(settings, found):
+        expected = []
+        for before, judged in ((1, 2), (2, 3)):
+            train, test = rows[rows.part < before], rows[rows.part == judged]
+            cols = [c for c in setting.inputs if c != "same"]
+            x, sd = train[cols] - train[cols].mean(), train[cols].std(ddof=0)
+            a = (x / sd).T @ (x / sd) / len(x) + setting.ridge * np.eye(len(cols))
+            w = np.linalg.solve(a, (x / sd).T @ (train.y - train.y.mean()) / len(x)) / sd
+            at = (test[cols] - train[cols].mean()) @ w + train.y.mean()
+            expected.append((test.y - at).abs().mean() / 2)
+        assert loss == pytest.approx(np.mean(expected), rel=1e-6)
+    assert found[0] < found[1]
+
+
+def test_masking_shows_what_the_model_relies_on(spark, seasonal):
+    cutoff = seasonal.agg(F.max("hours_from_start")).first()[0] - 24
+    model = QuantileForecaster.fit(seasonal, cutoff, POPULATION)
+    origins = seasonal.select("series_id").distinct().withColumn("origin", F.lit(cutoff))
+    found = {(r.kind, r.name): r for r in masked_errors(model, seasonal, origins, model.stats).collect()}
+    assert len(found) == 5 + 168
+    assert found["known", "month"].increase == pytest.approx(0, abs=1.0)
+    assert found["known", "hour"].increase > max(found["history", str(k)].increase for k in range(30, 120))
+    ahead = model.predict_at(seasonal, origins, model.stats).filter("quantile = 0.5").join(
+        seasonal.withColumnRenamed("hours_from_start", "time_idx"), ["series_id", "time_idx"])
+    mae = ahead.agg(F.avg(F.abs(F.col("y") - F.col("value")))).first()[0]
+    assert all(r.mae == pytest.approx(mae) for r in found.values())
+
+
 def test_forecaster_laws(spark, seasonal, scratch):
     last = seasonal.agg(F.max("hours_from_start")).first()[0]
     cutoff = last - 24
@@ -65,6 +125,13 @@ def test_forecaster_laws(spark, seasonal, scratch):
     h = loaded.predict_at(held, at, loaded.stats_for(held, at))
     assert h.count() == 24 * 7
     assert loaded.codes.filter("series_id = 's5'").count() == 0
+    own = loaded.stats_for(held, at)
+    assert own.filter("series_id = 's5'").first()["effect"] == loaded.spec.unknown_effect
+    assert own.filter("series_id <> 's5'").select("effect").distinct().count() > 1
+    error = h.filter("quantile = 0.5").join(actual, ["series_id", "time_idx"]).join(
+        seasonal.filter(F.col("hours_from_start") == cutoff).select("series_id", F.col("y").alias("last")), "series_id").agg(
+        F.avg(F.abs(F.col("actual") - F.col("value"))), F.avg(F.abs(F.col("actual") - F.col("last")))).first()
+    assert error[0] < error[1]
 
 
 @pytest.mark.parametrize("shape", [(72, 12, 30, 24, 48), (168, 24, 84, 24, 168), (24, 12, 24, 12, 24)])

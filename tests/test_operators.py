@@ -12,7 +12,7 @@ from blockcast.functions import bands
 from blockcast.functions.time import compose_time, days_since, hours_since
 from blockcast.operators import forecast as fc
 from blockcast.operators import panels, population, sampling
-from blockcast.plans.forecasting import stop_round
+from blockcast.operators.quantile_regression import settled
 
 RAW_SCHEMA = ("line_id bigint, src_file string, base_date string, time_slot int, adm_code string, "
               "block_code string, " + ", ".join(f"{c} double" for c in bands.RAW_COUNT_COLUMNS))
@@ -129,10 +129,13 @@ def test_keep_half(spark):
     assert n == sampling.keep_half(w.repartition(5), ["series_id", "origin"]).count()
 
 
-def test_stop_round():
-    assert stop_round([5, 4, 3, 3, 3, 3, 3, 3, 3]) == 8
-    assert stop_round([5, 4, 3, 2, 1]) == 5
-    assert stop_round([1.0, 1.00005, 0.99995, 1.0, 1.0, 1.0]) == 6
+def test_training_stops_at_the_first_settled_round():
+    def first_stop(losses):
+        return next((r for r in range(1, len(losses) + 1) if settled(losses[:r])), None)
+
+    assert first_stop([5, 4, 3, 3, 3, 3, 3, 3, 3]) == 8
+    assert first_stop([5, 4, 3, 2, 1]) is None
+    assert first_stop([1.0, 1.00005, 0.99995, 1.0, 1.0, 1.0]) == 6
 
 
 def test_windows_at_equals_full_cut(spark):
