@@ -27,8 +27,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex")
 
-PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
+#: Runs of escapes. An escape's own sign may be escaped any number of times; that is undone at once.
+PERCENT = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
+ESCAPE = re.compile(r"(?:\\(?:(?:u005[Cc]|x5[Cc])(?=[ux]))*(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))+")
+SIGN_AGAIN = re.compile(r"(?<=%)(?:25)+(?=[0-9A-Fa-f]{2})|(?<=\\)(?:(?:u005[Cc]|x5[Cc])(?=[ux]))+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
 #: A further line of a base64 run that is wrapped over lines.
 NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})(?![A-Za-z0-9+/_=-])")
@@ -37,6 +39,12 @@ WIDE = re.compile(rb"(?:[^\x00]\x00){4,}")
 #: What base64 runs are made of, line ends and the zero bytes of UTF-16 included.
 CODED = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=\r\n\0"
 URL_SAFE = bytes.maketrans(b"-_", b"+/")
+#: Places inside a base64 run, after what may also be a separator, where packed data seems to start.
+PACKED_PART = re.compile(r"(?<=[/_+-])(?:H4sI|eA|eF|eJ|eN)")
+#: What data must hold for a secret to be in it, as it stands or encoded again.
+WORTH_A_LOOK = re.compile(rb"passw|secret|token|api_?key|AKIA|[0-9a-f]{24}|[A-Za-z0-9+/_-]{16}|%[0-9a-f]{2}%|\\[ux][0-9a-f]{2}", re.IGNORECASE)
+#: What runs of escapes are made of.
+PERCENT_CODED, ESCAPE_CODED = b"%0123456789abcdefABCDEF", b"\\xu0123456789abcdefABCDEF"
 
 #: Unpacked data is scanned in pieces of about so many bytes, each with so many of the one before.
 PIECE, OVERLAP = 1 << 20, 1 << 16
@@ -61,11 +69,11 @@ def plain_secrets(text: str) -> Iterator[Span]:
 
 
 def _from_percent(run: str) -> str:
-    return bytes.fromhex(run.replace("%", "")).decode(errors="replace")
+    return bytes.fromhex(SIGN_AGAIN.sub("", run).replace("%", "")).decode(errors="replace")
 
 
 def _from_escape(run: str) -> str:
-    units = re.findall(r"\\u(....)|\\x(..)", run)
+    units = re.findall(r"\\u(....)|\\x(..)", SIGN_AGAIN.sub("", run))
     data = b"".join(int(a or b, 16).to_bytes(2, "little") for a, b in units)
     return data.decode("utf-16-le", "replace")  # pairs of surrogates make one character
 
@@ -90,6 +98,31 @@ def _from_base64(run: str) -> tuple[str | None, frozenset[str]]:
     return None, _kinds_in(chain([bytes(head)], pieces))
 
 
+def _from_parts(run: str) -> list[tuple[int, frozenset[str]]]:
+    """The kinds of secrets in base64 that starts somewhere inside the run, after a path or a name that looks like
+    base64 as well; and the place before which none of it starts.
+
+    Every start has one of four places in the groups of four characters, so four decodings reach them all. Packed
+    data only unpacks from its own start."""
+    body = run.rstrip("=").replace("-", "+").replace("_", "/")
+    starts = [m.end() for m in re.finditer("[/+]", body)]
+    found = []
+    for shift in range(4):
+        part = body[shift:]
+        part = part[:-1] if len(part) % 4 == 1 else part
+        data = binascii.a2b_base64(part + "=" * (-len(part) % 4))
+        if WORTH_A_LOOK.search(data):
+            for kind, start, _ in scan(data.decode("latin-1"))[1]:  # one character a byte
+                near = shift + start * 4 // 3
+                found.append((max((s for s in starts if s <= near and s % 4 == shift), default=shift), frozenset([kind])))
+    for m in PACKED_PART.finditer(run):
+        text, kinds = _from_base64(run[m.start():])
+        if text is not None:
+            kinds = frozenset(kind for kind, _, _ in scan(text)[1])
+        found.append((m.start(), kinds))
+    return [(start, kinds) for start, kinds in dict.fromkeys(found) if kinds]
+
+
 def _unpacked(pieces: Iterator[bytes]) -> Iterator[bytes]:
     """The data with all its gzip and zlib members unpacked, in pieces of bounded size. What follows the
     last member, or is none, comes as it is."""
@@ -143,21 +176,22 @@ def _kinds_in(pieces: Iterator[bytes]) -> frozenset[str]:
         found.update(kind for kind, _, _ in scan(text)[1])
         if piece is None:
             return frozenset(found)
-        start = len(held.rstrip(CODED))
+        # the encoded run that goes on, if any, is the one that began first
+        start, (coded, begins, decoded) = min(((len(held.rstrip(run[0])), run) for run in LONG_RUNS), key=lambda r: r[0])
         if len(held) - start < PIECE:
             held = held[min(start, len(held) - OVERLAP):]
             continue
-        long_run = re.compile(rb"[A-Za-z0-9+/_-]{16}").search(held, start)
+        long_run = re.compile(begins).search(held, start)
         rest = [held[-OVERLAP:]]
         if long_run:
-            found |= _kinds_in(_unpacked(_decoded(_rest_of_run(held[long_run.start():], pieces, rest))))
+            found |= _kinds_in(_unpacked(decoded(_rest_of_run(held[long_run.start():], pieces, rest, coded))))
         held = bytearray(rest[0])
 
 
-def _rest_of_run(piece: bytes | None, pieces: Iterator[bytes], rest: list[bytes]) -> Iterator[bytes]:
-    """The base64 run that ``piece`` starts with; what follows it is left in ``rest``."""
+def _rest_of_run(piece: bytes | None, pieces: Iterator[bytes], rest: list[bytes], coded: bytes) -> Iterator[bytes]:
+    """The run of ``coded`` bytes that ``piece`` starts with; what follows it is left in ``rest``."""
     while piece is not None:
-        rest[0] = piece.lstrip(CODED)
+        rest[0] = piece.lstrip(coded)
         yield piece[:len(piece) - len(rest[0])]
         if rest[0]:
             return
@@ -175,11 +209,29 @@ def _decoded(run: Iterator[bytes]) -> Iterator[bytes]:
         yield binascii.a2b_base64(left + b"=" * (4 - len(left)))
 
 
+def _unescaped(run: Iterator[bytes], pattern: re.Pattern, decode: Callable[[str], str]) -> Iterator[bytes]:
+    """A run of escapes decoded as it comes. An escape that a piece ends in waits for the next one."""
+    left = ""
+    for piece in run:
+        left += piece.decode("ascii")
+        whole = max(left.rfind("%"), left.rfind("\\"))
+        yield pattern.sub(lambda m: decode(m[0]), left[:whole]).encode()
+        left = left[whole:]
+    yield pattern.sub(lambda m: decode(m[0]), left).encode()
+
+
+#: Runs that may be longer than a piece: their bytes, how they begin, and what decodes them as they come.
+LONG_RUNS = ((CODED, rb"[A-Za-z0-9+/_-]{16}", _decoded),
+             (PERCENT_CODED, rb"%", lambda run: _unescaped(run, PERCENT, _from_percent)),
+             (ESCAPE_CODED, rb"\\", lambda run: _unescaped(run, ESCAPE, _from_escape)))
+
+
 def _runs(pattern: re.Pattern, decode: Callable[[str], str]) -> Callable[[str], Iterator[Part]]:
     return lambda text: ((m.start(), m.end(), decode(m[0]), frozenset()) for m in pattern.finditer(text))
 
 
-def _base64_parts(text: str, decode: Callable[[str], tuple[str | None, frozenset[str]]]) -> Iterator[Part]:
+def _base64_parts(text: str, decode: Callable[[str], tuple[str | None, frozenset[str]]],
+                  parts: Callable[[str], list[tuple[int, frozenset[str]]]]) -> Iterator[Part]:
     """The text's base64 runs. Lines of one length and a last one that isn't longer are one run if they
     decode to something as such; the last may also be a word that only follows, and then isn't part of it."""
     at = 0
@@ -198,6 +250,7 @@ def _base64_parts(text: str, decode: Callable[[str], tuple[str | None, frozenset
             for line, end in zip(lines, ends, strict=True):
                 if BASE64.fullmatch(line):
                     yield end - len(line), end, *decode(line)
+                    yield from ((end - len(line) + start, end, None, kinds) for start, kinds in parts(line))
             at = ends[-1]
 
 
@@ -256,9 +309,9 @@ def scan(text: str | None) -> tuple[list[Span], list[Span]]:
     first = _Layer(text or "")
     plain = sorted(first.secrets(), key=_order)
     found, work, seen = dict.fromkeys(plain), deque([first]), set()
-    unpacked = cache(_from_base64)  # most runs stay the same from layer to layer
+    unpacked, parts = cache(_from_base64), cache(_from_parts)  # most runs stay the same from layer to layer
     decoders = (_runs(PERCENT, _from_percent), _runs(ESCAPE, _from_escape),
-                lambda text: _base64_parts(text, unpacked))
+                lambda text: _base64_parts(text, unpacked, parts))
     while work:
         layer = work.popleft()
         for parts_of in decoders:

@@ -7,6 +7,7 @@ import gzip
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -172,6 +173,44 @@ def test_main_text_beside_a_long_frame(spark):
     assert [got[i] for i in range(3)] == stories and stories[2] in got[3]
 
 
+def test_main_text_does_not_depend_on_how_pages_are_dealt(spark):
+    rng = random.Random(7)
+    frames = [[prose(100 * host + n, 5) for n in range(6)] for host in range(2)]
+    stories = [[prose(1000 + i, 12), "Everybody quotes this line.", prose(2000 + i, 9)] for i in range(60)]
+    pages, plain = [], {}
+    for i, story in enumerate(stories):
+        frame = frames[i % 2]
+        marked = i % 3 == 0  # only some pages say where their article is
+        body = "".join(f"<p>{line}</p>" for line in story)
+        html = "".join(f"<div>{line}</div>" for line in frame[:3]) + (f"<article>{body}</article>" if marked else body) + "".join(
+            f"<div>{line}</div>" for line in frame[3:])
+        pages.append((i, f"http://{i % 2}.org/{i:03}", html))
+        plain[i] = story if marked else [story[0], story[2]]  # a shared line outside of an article can't be told from the frame
+    df = spark.createDataFrame(pages, "page_id int, url string, html string").repartition(3)
+    kept = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (1, 50):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            got = {r.page_id: r.text.split("\n\n") for r in html_text.extract_main_text(df).collect()}
+            assert got == plain
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", kept)
+
+
+def test_main_text_keeps_what_only_looks_like_furniture():
+    def text(html):
+        return html_text.main_text(html_text.blocks_of(html), set())
+
+    assert text('<article><h2 id="search">Search</h2><h2 id="related-work">Related work</h2><section id="comments-on-method">'
+                "They differ</section></article>") == "Search\n\nRelated work\n\nThey differ"
+    assert text('<article>A<svg width="1"/>B<svg><text>no</text></svg>C<svg>D</article>') == "ABCD"
+    assert text('<p title=5">Five</p>') == "Five" and text("<p title='it>Do") == "Do"
+    started = time.monotonic()
+    for part in ("<p title='", '<p title="', "<p ", "<svg>", "<!", "<p =", "<a b=' ", "=", "<div class='x"):
+        text(part * 100_000)
+    assert time.monotonic() - started < 20
+
+
 @pytest.mark.parametrize("page", [
     '<div class="layout with-sidebar">{}<div class="sidebar">Links</div></div>',
     '<main class="content has-comments">{}<div id="comments"><article>Nice</article></div></main>',
@@ -235,6 +274,35 @@ def test_secrets_in_large_compressed_parts():
         assert secrets.scan(f"- {coded}") == ([], [("assign", 2, 2 + len(coded))])
 
 
+@pytest.mark.parametrize("before", ["https://a.org/x/", "id_", "a-", "q/w/e/r/t/", "abc+", "/", "user_name-17/"])
+def test_secrets_in_base64_after_a_separator(before):
+    made_up = b"so here: password = hunter2222"
+    for data in (made_up, base64.b64encode(made_up), b"\x80\x81" + made_up, gzip.compress(made_up), zlib.compress(made_up)):
+        coded = base64.b64encode(data).decode()
+        spans = secrets.scan(f"see {before}{coded} x")[1]
+        assert {kind for kind, _, _ in spans} == {"assign"}
+        assert all(4 <= start <= 4 + len(before) + len(coded) // 2 and end == 4 + len(before) + len(coded) for _, start, end in spans)
+    for data in (prose(9, 40).encode(), bytes(range(256))):
+        assert secrets.scan(before + base64.b64encode(data).decode()) == ([], [])
+
+
+def test_secrets_in_long_runs_of_escapes():
+    made_up = b"x password = hunter2222 "
+    inner = base64.b64encode(zlib.compress(random.Random(6).randbytes(secrets.PIECE) + made_up)).decode()
+    for escaped in ("".join(f"%{ord(c):02x}" for c in inner), "".join(f"\\x{ord(c):02x}" for c in inner),
+                    "".join(f"\\u{ord(c):04x}" for c in inner)):
+        coded = base64.b64encode(zlib.compress(escaped.encode())).decode()
+        assert secrets.scan(f"- {coded}")[1] == [("assign", 2, 2 + len(coded))]
+
+
+def test_deeply_nested_escapes_take_little_time():
+    started = time.monotonic()
+    for text in ("%" + "25" * 500_000 + "70assword=hunter2222", "\\" + "u005c" * 200_000 + "x70assword=hunter2222",
+                 "%25" * 300_000 + " password=hunter2222"):
+        assert [kind for kind, _, _ in secrets.scan(text)[1]] == ["assign"]
+    assert time.monotonic() - started < 20
+
+
 def test_secrets_in_base64_wrapped_over_lines():
     made_up = b"one more line of text, then another\n" * 3 + b"x password = hunter2222 " + random.Random(5).randbytes(99).hex(" ").encode()
     for data in (made_up, gzip.compress(made_up), b"\xff" + made_up):
