@@ -48,7 +48,8 @@ def exact_sample(ids: DataFrame, k: int, seed: int = 42, stream: int = 0,
 
 def mark_sample(ids: DataFrame, fraction: float, seed: int = 42, id_col: str = "census_id",
                 n: int | None = None) -> DataFrame:
-    """Every id with ``sampled`` = whether it is in the exact-size sample."""
+    """Every id with ``sampled`` = whether it is in the exact-size sample. The ids are computed once."""
+    ids = ids.select(id_col).checkpoint()
     n = ids.count() if n is None else n
     chosen = exact_sample(ids, sample_size(n, fraction), seed, 0, id_col).withColumn("sampled", F.lit(True))
     return ids.select(id_col).join(chosen, id_col, "left").select(

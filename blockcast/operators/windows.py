@@ -74,7 +74,7 @@ def window_origins(panel: DataFrame, cutoff: int, horizon: int, min_history: int
     """The (series_id, origin) pairs that ``cut_windows`` gives for the gap-filled rows up to ``cutoff``, from each series' bounds."""
     bounds = panel.groupBy(F.col(series).alias("series_id")).agg(F.min(idx).alias("first"), F.least(F.max(idx), F.lit(cutoff)).alias("last"))
     first, last = F.col("first") + min_history - 1, F.col("last") - horizon
-    return bounds.filter(first <= last).select("series_id", F.explode(F.sequence(first, last)).cast("bigint").alias("origin"))
+    return bounds.filter(first <= last).select("series_id", F.explode(F.sequence(first.cast("bigint"), last.cast("bigint"))).alias("origin"))
 
 
 def series_stats(panel: DataFrame, cutoff: int | None, value: str = "y", series: str = "series_id",

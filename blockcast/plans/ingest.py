@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockcast.functions import bands
@@ -115,6 +115,16 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
                         normalize_name(F.col("_raw")).alias("name"))
 
 
+def accepted_files(archives_df: DataFrame, rejects: str) -> DataFrame:
+    """The archives' CSV files with the expected header, unpacked and decoded once. The others are listed in a
+    table at ``rejects``, which replaces an earlier one."""
+    members = archives.expand_archives(archives_df, with_content=True, csv_only=True)
+    decoded = archives.with_header(archives.decoded_csv(members)).checkpoint()
+    (decoded.filter("NOT coalesce(header_ok, false)").select("archive_id", "path", F.lit("unexpected header").alias("reason"))
+     .write.mode("overwrite").parquet(rejects))
+    return decoded.filter("header_ok")
+
+
 def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines of every archived CSV with an expected header, in raw-table layout."""
     return archives.parse_population_lines(_decoded(spark, data_dir))
@@ -136,13 +146,25 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.hint("rebalance", *keys)
 
 
-def write_by_day(df: DataFrame, path: str, time_col: str = "time", month: str | None = None) -> None:
-    """Write Parquet partitioned by month (yyyyMM of ``time_col``, or the given ``month``)
-    and day (yyyyMMdd), replacing only the partitions present in ``df`` (dynamic overwrite)."""
+def write_parts(df: DataFrame, path: str, keys: dict[str, Column]) -> tuple[DataFrame, int]:
+    """Write Parquet partitioned by ``keys``, replacing only the partitions present in ``df``.
+
+    Returns the rows as they are stored now and their number. ``df`` is computed once: the write itself
+    notes which partitions it fills."""
+    written = Observation()
+    place = F.concat_ws("/", *keys)
+    out = df.withColumns(keys).observe(written, F.count(F.lit(1)).alias("rows"), F.collect_set(place).alias("places"))
+    (spread(out, list(keys)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path))
+    if not written.get["rows"]:
+        return df.sparkSession.createDataFrame([], df.schema), 0
+    return df.sparkSession.read.parquet(path).filter(place.isin(written.get["places"])).select(*df.columns), written.get["rows"]
+
+
+def write_by_day(df: DataFrame, path: str, time_col: str = "time", month: str | None = None) -> tuple[DataFrame, int]:
+    """``write_parts`` by month (yyyyMM of ``time_col``, or the given ``month``) and day (yyyyMMdd)."""
     m = F.lit(month) if month is not None else F.date_format(time_col, "yyyyMM")
-    out = df.withColumn("month", m).withColumn("day", F.date_format(time_col, "yyyyMMdd"))
-    (spread(out, ["month", "day"]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month", "day").parquet(path))
+    return write_parts(df, path, {"month": m, "day": F.date_format(time_col, "yyyyMMdd")})
 
 
 def holds_months(spark: SparkSession, path: str) -> bool:
@@ -152,20 +174,17 @@ def holds_months(spark: SparkSession, path: str) -> bool:
 
 def archive_to_daily_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every archive, decode its CSVs in either encoding, merge age bands and write
-    curated hourly rows by month and day; returns the rows written."""
-    cur = curated_from_lines(archive_lines(spark, data_dir))
+    curated hourly rows by month and day; returns the rows written. Files with another header go to a table of rejects."""
     path = dataset_store(spark, data_dir, "curated_from_archives")
-    write_by_day(cur, path)
-    return cur
+    decoded = accepted_files(_archives(spark, data_dir), f"{path}_rejects")
+    return write_by_day(curated_from_lines(archives.parse_population_lines(decoded)), path)[0]
 
 
 def daily_curated_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines cleaned into the curated layout (first line per block-hour) and stored as
     Parquet by month and day; late lines land in their own day's partition."""
     cur = pop.curated_block_hours(read_table(spark, data_dir, POP_HOURLY_RAW))
-    path = dataset_store(spark, data_dir, "curated_population")
-    write_by_day(cur, path)
-    return cur
+    return write_by_day(cur, dataset_store(spark, data_dir, "curated_population"))[0]
 
 
 def monthly_columns() -> list[str]:
@@ -235,19 +254,10 @@ def ingest_months(spark: SparkSession, archives_df: DataFrame, store: str,
             continue
         if max_months is not None and ran >= max_months:
             break
-        decoded = archives.decoded_csv(archives.expand_archives(
-            arch.filter(F.col("_month") == month).drop("_month"), with_content=True, csv_only=True))
-        checked = archives.with_header(decoded).select("archive_id", "path", "header_ok").checkpoint()
-        files = checked.filter("header_ok").count()
-        (checked.filter("NOT coalesce(header_ok, false)")
-         .select("archive_id", "path", F.lit("unexpected header").alias("reason"))
-         .write.mode("overwrite").parquet(f"{store}/rejects/month={month}"))
-        lines = archives.parse_population_lines(decoded).persist()
-        cur = curated_from_lines(lines)
+        decoded = accepted_files(arch.filter(F.col("_month") == month).drop("_month"), f"{store}/rejects/month={month}")
+        files = decoded.count()
         # partitions belong to the unit of work, so redoing a month never touches another's
-        write_by_day(cur, data_path, month=month)
-        rows_written = lines.count()
-        lines.unpersist()
+        _, rows_written = write_by_day(curated_from_lines(archives.parse_population_lines(decoded)), data_path, month=month)
         write_marker(spark, f"{ledger}/{month}.json",
                      json.dumps({"month": month, "files": files, "rows_written": rows_written}))
         ran += 1

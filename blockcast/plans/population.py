@@ -16,7 +16,7 @@ from blockcast.operators import forecast as fc
 from blockcast.operators import population as pop
 from blockcast.operators import quality, sampling
 from blockcast.operators.star import dense_codes
-from blockcast.plans.ingest import spread
+from blockcast.plans.ingest import write_parts
 from blockcast.session import dataset_store
 from blockcast.sources.tables import BLOCK_REGISTRY, POP_HOURLY_RAW, read_table
 
@@ -297,14 +297,15 @@ def population_eligibility_sample(spark: SparkSession, data_dir: str, fraction:
     """Eligible blocks with an exact-size seeded sample marked for modelling; the marked ids
     are stored for later jobs."""
     marked = sampling.mark_sample(eligible_blocks(_raw(spark, data_dir)), fraction, seed)
-    marked.write.mode("overwrite").parquet(dataset_store(spark, data_dir, "samples", f"eligible_{fraction}_{seed}"))
-    return marked
+    path = dataset_store(spark, data_dir, "samples", f"eligible_{fraction}_{seed}")
+    marked.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def sample_holdout_series(spark: SparkSession, data_dir: str, fraction: float = 0.05,
                           holdout_fraction: float = 0.003, seed: int = 42) -> DataFrame:
     """A second exact-size sample of eligible blocks, disjoint from the training sample."""
-    elig = eligible_blocks(_raw(spark, data_dir)).cache()
+    elig = eligible_blocks(_raw(spark, data_dir)).checkpoint()
     n = elig.count()
     train = sampling.exact_sample(elig, sampling.sample_size(n, fraction), seed, 0)
     return sampling.holdout_sample(elig, train, holdout_fraction, seed, n=n)
@@ -332,11 +333,8 @@ def population_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     panel = pop.population_panel(raw).join(
         eligible_blocks(raw).withColumnRenamed("census_id", "series_id"), "series_id", "left_semi")
-    feats = pop.feature_panel(panel)
-    out = feats.withColumn("panel_day", F.date_format("date", "yyyyMMdd"))
-    (spread(out, ["panel_day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("panel_day").parquet(dataset_store(spark, data_dir, "panels", "population_features")))
-    return feats
+    return write_parts(pop.feature_panel(panel), dataset_store(spark, data_dir, "panels", "population_features"),
+                       {"panel_day": F.date_format("date", "yyyyMMdd")})[0]
 
 
 def select_series(spark: SparkSession, data_dir: str, district: str = "11017595") -> DataFrame:

@@ -11,6 +11,8 @@ SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
 # placeholder -> shared snippets it expands to, in order
 _SNIPPETS = {
+    "{seasonal_forecast}": ["seasonal_profile_forecast"],
+    "{windows}": ["_first_lines", "_panel", "_eligible", "_windows"],
     "{first_lines}": ["_first_lines"],
     "{panel}": ["_first_lines", "_panel"],
     "{curated}": ["_curated"],

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockcast.functions import bands
@@ -10,7 +10,7 @@ from blockcast.functions.time import calendar_columns
 from blockcast.operators import forecast as fc
 from blockcast.operators.forecaster import TRAFFIC, QuantileForecaster
 from blockcast.operators.quantile_regression import EmptyTrainingSet
-from blockcast.plans import electricity, forecasting, ingest, star
+from blockcast.plans import electricity, forecasting, ingest, star, traffic
 from blockcast.session import dataset_store
 
 REPORT_SCHEMA = ("series_id string, time_idx bigint, time timestamp_ntz, actual double, q02 double, q10 double, "
@@ -18,6 +18,19 @@ REPORT_SCHEMA = ("series_id string, time_idx bigint, time timestamp_ntz, actual
 BACKTEST_SCHEMA = "step int, n bigint, mae double, baseline_mae double, quantile_loss double"
 
 
+def preview_panels(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The first rows of each modelling panel, by time and then by series id."""
+    panels = {"population": forecasting._panel(spark, data_dir, eligible=True).select("series_id", "time", F.col("y").alias("value")),
+              "electricity": electricity.electricity_panel(spark, data_dir).select(
+                  F.col("consumer_id").alias("series_id"), "time", F.col("power_usage").alias("value")),
+              "traffic": traffic.monthly_panel(spark, data_dir).select(
+                  F.col("station_no").alias("series_id"), F.col("month").cast("timestamp_ntz").alias("time"), F.col("volume").alias("value"))}
+    order = Window.partitionBy("panel").orderBy("time", "series_id")
+    parts = [df.orderBy("time", "series_id").limit(rows).select(F.lit(name).alias("panel"), "*") for name, df in panels.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).select(
+        "panel", F.row_number().over(order).cast("int").alias("position"), "series_id", "time", "value")
+
+
 def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per panel and quantile, how often the actual value lies at or below the forecast, and the loss."""
     panels = {"population": forecasting.population_quantile_forecast(spark, data_dir),

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from blockcast.plans import bounds, electricity, forecasting, ingest, population, star, streaming, traffic
+from blockcast.plans import bounds, electricity, forecasting, ingest, population, reports, star, streaming, traffic
 from blockcast.plans.reference_sql import available, reference_sql
 from tests.frames import assert_same_rows
 
@@ -46,6 +46,15 @@ JOBS = {
     "naive_last_day_mae": population.naive_last_day_mae,
     "seasonal_profile_forecast": population.seasonal_profile_forecast,
     "quantile_loss": population.quantile_loss,
+    "actual_vs_predicted": population.actual_vs_predicted,
+    "forecast_report": population.forecast_report,
+    "district_week_over_week": population.district_week_over_week,
+    "curated_days_panel": ingest.curated_days_panel,
+    "read_decimal_comma_csv": electricity.read_decimal_comma_csv,
+    "training_windows": forecasting.training_windows,
+    "prediction_windows": forecasting.prediction_windows,
+    "window_features": forecasting.window_features,
+    "preview_panels": reports.preview_panels,
     "new_dimension_rows": star.new_dimension_rows,
     "lookup_keys": star.lookup_keys,
     "attach_keys": star.attach_keys,
@@ -80,7 +89,7 @@ JOBS = {
     "unprocessed_months": ingest.unprocessed_months,
 }
 
-TABLES = ["pop_hourly_raw", "block_registry", "listing_pages", "pop_archives", "meter_sheets", "traffic_wide"]
+TABLES = ["pop_hourly_raw", "block_registry", "listing_pages", "pop_archives", "meter_sheets", "meter_exports", "traffic_wide"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
