@@ -10,9 +10,9 @@ import argparse
 import inspect
 import sys
 
-from blockcast.plans import bounds, electricity, forecasting, ingest, population, reports, star, streaming, traffic
+from blockcast.plans import bounds, electricity, forecasting, ingest, population, profiles, reports, service, star, streaming, traffic
 
-_MODULES = (population, star, ingest, electricity, traffic, bounds, forecasting, reports, streaming)
+_MODULES = (population, star, ingest, electricity, traffic, bounds, forecasting, reports, service, profiles, streaming)
 
 
 def jobs() -> dict[str, object]:
@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here (Parquet unless --format says otherwise)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--order-by", nargs="+", help="columns that decide which rows --show prints first (default: all, in order)")
     parser.add_argument("--master", default=None, help="Spark master when no session exists yet")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -55,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.out:
         df.write.mode("overwrite").format(args.format).option("header", True).save(args.out)
     else:
-        df.show(args.show, truncate=False)
+        df.orderBy(*(args.order_by or df.columns)).limit(args.show).show(args.show, truncate=False)
     return 0
 
 
