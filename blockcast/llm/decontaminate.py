@@ -49,11 +49,16 @@ class ItemIndex:
     """An inverted BM25 index of test items, scored against passages as queries.
 
     Weights are divided by the score that the item's own text gets, so one threshold serves all
-    items. Items stand in small blocks. For each term the index keeps its highest weight in each
-    block; a block is opened only where these bounds add up to the threshold.
+    items. Items stand in small blocks; a term's posting list names the blocks that hold it, each with the term's
+    highest weight there. As in WAND, a passage's terms are ordered by the highest weight they have anywhere. The
+    lightest, which together come to at most SKIPPED of the threshold, open no block, so their long lists aren't
+    read. Of the blocks in the other lists, those are opened whose bounds, with all that the skipped terms could add, reach it.
     """
 
     BLOCK = 4
+    SKIPPED = 0.25
+    #: Passages searched at once, and entries of posting lists read at once.
+    PASSAGES, POSTINGS = 2048, 1 << 20
 
     def __init__(self, items: list[tuple[int, str]], rule: MatchRule = MatchRule()):
         self.rule = rule
@@ -64,7 +69,7 @@ class ItemIndex:
         mean = sum(len(words) for _, words in split) / max(len(split), 1)
         self.terms = {w: i for i, w in enumerate(held)}
         self.weights: list[dict[int, float]] = []
-        self.bounds = np.zeros((len(held), -(-len(split) // self.BLOCK)), np.float32)
+        postings: dict[tuple[int, int], float] = {}
         for at, (_, words) in enumerate(split):
             scores = {}
             for w, n in Counter(words).items():
@@ -73,7 +78,13 @@ class ItemIndex:
             total = sum(scores.values())
             self.weights.append({t: s / total for t, s in scores.items()})
             for t, s in self.weights[-1].items():
-                self.bounds[t, at // self.BLOCK] = max(self.bounds[t, at // self.BLOCK], s)
+                postings[t, at // self.BLOCK] = max(postings.get((t, at // self.BLOCK), 0.0), s)
+        ordered = sorted(postings)
+        self.blocks = np.array([block for _, block in ordered], np.int64)
+        self.bounds = np.array([postings[key] for key in ordered])
+        #: Where each term's list begins, and in last place where all end.
+        self.starts = np.searchsorted(np.array([term for term, _ in ordered], np.int64), np.arange(len(held) + 1))
+        self.highest = np.maximum.reduceat(self.bounds, self.starts[:-1]) if ordered else np.zeros(0)
         #: Half a passage; twice that holds any item whole wherever it begins.
         self.half = max(rule.passage_words // 2, *(len(words) for _, words in split), 1)
 
@@ -84,27 +95,53 @@ class ItemIndex:
         if not words or not self.keys:
             return {}
         terms = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words))
-        at = np.flatnonzero(terms >= 0)
-        if not len(at):
-            return {}
-        n_terms = len(self.terms)
-        pairs = np.unique(at // self.half * n_terms + terms[at])  # each term once in each half passage
-        halves, first = np.unique(pairs // n_terms, return_index=True)
-        sums = np.zeros((len(words) // self.half + 2, self.bounds.shape[1]), np.float32)
-        sums[halves] = np.add.reduceat(self.bounds[pairs % n_terms], first, axis=0)
         found: dict[int, tuple[float, float, float]] = {}
-        for passage, block in np.argwhere(sums[:-1] + sums[1:] >= self.rule.score_share - 1e-4).tolist():
-            start, end = passage * self.half, (passage + 2) * self.half
-            have = set(terms[start:end].tolist())
-            for item in range(block * self.BLOCK, min((block + 1) * self.BLOCK, len(self.keys))):
-                weights = self.weights[item]
-                score = sum(map(weights.__getitem__, have & weights.keys()))
-                if score >= self.rule.score_share:
-                    shares = [self._share(part, words[start:end]) for part in self.parts[item]]
-                    if min(shares) >= self.rule.overlap:
-                        found[item] = max(found.get(item, (0.0, 0.0, 0.0)), (score, *shares))
+        for first in range(0, -(-len(words) // self.half), self.PASSAGES):
+            for passage, block in self._open(terms[first * self.half:(first + self.PASSAGES + 1) * self.half]):
+                if passage == self.PASSAGES:  # the next round's first
+                    continue
+                start, end = (first + passage) * self.half, (first + passage + 2) * self.half
+                have = set(terms[start:end].tolist())
+                for item in range(block * self.BLOCK, min((block + 1) * self.BLOCK, len(self.keys))):
+                    weights = self.weights[item]
+                    score = sum(map(weights.__getitem__, have & weights.keys()))
+                    if score >= self.rule.score_share:
+                        shares = [self._share(part, words[start:end]) for part in self.parts[item]]
+                        if min(shares) >= self.rule.overlap:
+                            found[item] = max(found.get(item, (0.0, 0.0, 0.0)), (score, *shares))
         return found
 
+    def _open(self, terms: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The passages, of two halves each, and the blocks that may hold an item for them."""
+        at = np.flatnonzero(terms >= 0)
+        halves, n_terms = at // self.half, len(self.terms)
+        # each term once in each passage; a half belongs to the passage that it begins and to the one before
+        pairs = np.unique(np.concatenate([halves, halves - 1]) * n_terms + np.tile(terms[at], 2))
+        passages, held = np.divmod(pairs[pairs >= 0], n_terms)
+        order = np.lexsort((self.highest[held], passages))
+        passages, held = passages[order], held[order]
+        if not len(held):
+            return
+        sums = np.cumsum(self.highest[held])
+        begins = np.flatnonzero(np.diff(passages, prepend=-1))
+        sums -= np.repeat(sums[begins] - self.highest[held[begins]], np.diff(begins, append=len(held)))
+        needed = self.rule.score_share - 1e-6
+        heavy = sums >= needed * self.SKIPPED
+        skipped = np.zeros(passages[-1] + 1)
+        np.maximum.at(skipped, passages[~heavy], sums[~heavy])
+        passages, held = passages[heavy], held[heavy]
+        sizes = self.starts[held + 1] - self.starts[held]
+        rounds = np.cumsum(sizes) // self.POSTINGS
+        # a passage stays in one round, that of its first term
+        firsts = np.flatnonzero(np.diff(passages, prepend=-1))
+        rounds = np.repeat(rounds[firsts], np.diff(firsts, append=len(held)))
+        for part in np.split(np.arange(len(held)), np.flatnonzero(np.diff(rounds)) + 1):
+            size = sizes[part]
+            entries = np.repeat(self.starts[held[part]] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            keys, place = np.unique(np.repeat(passages[part], size) * len(self.keys) + self.blocks[entries], return_inverse=True)
+            bounds = np.bincount(place, self.bounds[entries], len(keys)) + skipped[keys // len(self.keys)]
+            yield from zip(*(x.tolist() for x in np.divmod(keys[bounds >= needed], len(self.keys))))
+
     def _share(self, part: list[str], passage: list[str]) -> float:
         """The share of the part's words in runs that the passage has, too. An empty part is there."""
         n = min(self.rule.run, len(part))

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -328,6 +329,51 @@ def test_quality_on_held_out_texts(spark):
     assert quality.fit_quality(docs, labels.limit(0)).score(quality.np.zeros((1, len(quality.FEATURES)))) == 0.5
 
 
+def test_skipping_blocks_loses_no_item(monkeypatch):
+    rng = random.Random(12)
+    common, rare = prose(20, 40).split(), prose(21, 800).split()
+    items = [(i, " ".join(rng.choices(common, k=8) + rng.choices(rare, k=rng.randint(1, 12)))) for i in range(300)]
+    index = decontaminate.ItemIndex(items)
+    texts = [" ".join(rng.choices(common, k=3000))]
+    for _ in range(20):
+        words = rng.choices(common + rare, k=rng.randint(0, 2500))
+        for _, item in rng.sample(items, 4):
+            at = rng.randint(0, len(words))
+            words[at:at] = [w for w in item.split() if rng.random() > 0.1]
+        texts.append(" ".join(words))
+
+    def scored_in_full(text):
+        """Every item against every passage."""
+        words, found = decontaminate.words_of(text), {}
+        for start in range(0, len(words), index.half):
+            passage = words[start:start + 2 * index.half]
+            have = {index.terms[w] for w in passage if w in index.terms}
+            for item, weights in enumerate(index.weights):
+                score = sum(map(weights.__getitem__, have & weights.keys()))
+                shares = [index._share(part, passage) for part in index.parts[item]] if score >= index.rule.score_share else [0.0]
+                if min(shares) >= index.rule.overlap:
+                    found[item] = max(found.get(item, (0.0, 0.0, 0.0)), (score, *shares))
+        return found
+
+    expected = [scored_in_full(text) for text in texts]
+    assert sum(map(len, expected)) > 30
+    for passages, postings in ((2048, 1 << 20), (1, 1), (3, 500)):
+        monkeypatch.setattr(decontaminate.ItemIndex, "PASSAGES", passages)
+        monkeypatch.setattr(decontaminate.ItemIndex, "POSTINGS", postings)
+        assert [index.search(text) for text in texts] == expected
+
+
+def test_a_long_text_needs_little_memory():
+    rng = random.Random(13)
+    words = prose(22, 20_000).split()
+    index = decontaminate.ItemIndex([(i, " ".join(rng.choices(words, k=12))) for i in range(5000)])
+    text = " ".join(rng.choices(words, k=1_500_000))
+    tracemalloc.start()
+    index.search(text)
+    assert tracemalloc.get_traced_memory()[1] < 500e6
+    tracemalloc.stop()
+
+
 def test_leaks_equal_containment(spark):
     items = [(k, prose(500 + k, 12 + 3 * k)) for k in range(20)] + [(20, None), (21, " "), (22, "short item")]
     bench = spark.createDataFrame(items, "item_id long, text string")
