@@ -47,7 +47,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores all web pages as WARC archives and lists the records read back from them."""
     folder = qualified(spark, dataset_store(spark, data_dir, "warc", uuid4().hex))
     warc.write_archives(table(spark, data_dir, "pages"), folder)
-    return warc.read_archives(spark, folder, with_payload=False)
+    return warc.read_archives(spark, folder, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
