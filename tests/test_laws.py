@@ -122,7 +122,7 @@ def _check_forecast(df, panel, idx, nonneg=True):
 
 
 def test_forecasts_beat_last_value(spark, sf01):
-    panel, _ = forecasting._population(spark, sf01)
+    panel = forecasting._panel(spark, sf01, eligible=True)
     _check_forecast(forecasting.population_quantile_forecast(spark, sf01), panel, "hours_from_start")
     e, _ = forecasting._electricity(spark, sf01)
     _check_forecast(forecasting.electricity_quantile_forecast(spark, sf01), e, "hours_from_start")
