@@ -9,7 +9,6 @@ import os
 import tempfile
 import zipfile
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from blockcast.functions.headers import EXPECTED_HEADER, HEADER_RULES, normalize_name_py

@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from blockcast.functions import bands
 from blockcast.operators import population as pop
