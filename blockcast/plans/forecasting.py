@@ -4,7 +4,9 @@ traffic panels, stored-model scoring, early stopping, tuning and feature importa
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,9 @@ from blockcast.operators import forecast as fc
 from blockcast.operators import population as pop
 from blockcast.operators import sampling
 from blockcast.operators.forecaster import (BASE_FEATURES, ELECTRICITY, HOURLY_FEATURES, INPUTS_OF, POPULATION, TRAFFIC, PanelSpec,
-                                            QuantileForecaster, feature_names, feature_rows, fit_stats,
-                                            training_feature_rows, with_base_time)
+                                            QuantileForecaster, TrainingWindows, feature_names, feature_rows, fit_stats, with_base_time)
 from blockcast.operators.panels import fill_missing_steps as fill_steps
-from blockcast.operators.quantile_regression import EmptyTrainingSet, Setting, best_round, try_settings
+from blockcast.operators.quantile_regression import EmptyTrainingSet, Setting, best_round, judge_settings
 from blockcast.operators.windows import cut_windows, gap_filled, series_stats, window_origins, windows_at
 from blockcast.operators.windows import window_features as window_feature_rows
 from blockcast.plans import electricity, population, traffic
@@ -293,6 +294,11 @@ INPUT_SETS = {"last values": BASE_FEATURES, "last values, hour and weekday": BAS
               "all": feature_names(POPULATION)}
 
 
+def _tuning_part(origin: np.ndarray, first: int, horizon: int) -> np.ndarray:
+    """Parts by origin, each a horizon long but the first; one is skipped before each judged part, so that no target is shared."""
+    return np.maximum(-((first - origin) // horizon), -1) + 1
+
+
 def forecaster_tuning(spark: SparkSession, data_dir: str, ridges: tuple[float, ...] = (1e-4, 1e-2, 1e-1, 1.0), folds: int = 3) -> DataFrame:
     """Every set of inputs with every ridge: the mean quantile loss on ``folds`` successive days, each forecast by what
     was learnt before it, and the best trial. More settings cost no further pass over the windows."""
@@ -300,16 +306,15 @@ def forecaster_tuning(spark: SparkSession, data_dir: str, ridges: tuple[float, .
     elig = by_series(_panel(spark, data_dir, eligible=True))
     first = cutoff - spec.horizon * (folds + 1)  # the last origin before the first judged day's
     spec = replace(spec, last_index=first)
-    # parts by origin, each a horizon long but the first; one is skipped before each judged part, so that no target is shared
-    part = F.greatest(F.ceil((F.col("origin") - first) / spec.horizon), F.lit(-1)) + 1
-    rows = training_feature_rows(elig, cutoff, fit_stats(elig, first, spec), spec).withColumn("part", part).persist()
-    trials = [(name, Setting(tuple(inputs), ridge)) for name, inputs in INPUT_SETS.items() for ridge in ridges]
+    inputs = feature_names(spec)
+    trials = [(name, Setting(tuple(chosen), ridge)) for name, chosen in INPUT_SETS.items() for ridge in ridges]
+    windows = TrainingWindows(elig, cutoff, fit_stats(elig, first, spec), spec, partial(_tuning_part, first=first, horizon=spec.horizon))
     try:
-        losses = try_settings(rows, [s for _, s in trials], "label", "part", [(k, k + 1) for k in range(1, folds + 1)], spec.quantiles)
+        losses = judge_settings(windows.examples(), inputs, [s for _, s in trials], [(k, k + 1) for k in range(1, folds + 1)], spec.quantiles)
     except EmptyTrainingSet:
         return _empty(spark, TRIALS_SCHEMA)
     finally:
-        rows.unpersist()
+        windows.series.unpersist()
     best = losses.index(min(losses))
     return spark.createDataFrame([(i + 1, name, setting.ridge, loss, i == best)
                                   for i, ((name, setting), loss) in enumerate(zip(trials, losses))], TRIALS_SCHEMA)

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from blockcast.operators import quantile_regression as qr
-from blockcast.operators.forecaster import POPULATION, QuantileForecaster
+from blockcast.operators.forecaster import POPULATION, QuantileForecaster, TrainingWindows, feature_rows, fit_stats, training_feature_rows
+from blockcast.operators.windows import cut_windows
 from blockcast.plans.forecasting import masked_errors
 
 
@@ -92,6 +93,16 @@ def test_masking_shows_what_the_model_relies_on(spark, seasonal):
     assert all(r.mae == pytest.approx(mae) for r in found.values())
 
 
+def test_training_windows_are_made_from_one_row_a_series(spark, seasonal):
+    stats = fit_stats(seasonal, 700, POPULATION)
+    windows = TrainingWindows(seasonal, 700, stats, POPULATION)
+    assert windows.series.count() == 8
+    sums = [F.count("*"), *(F.sum(c) for c in ("origin", "label", "last", "lag_season", "lag_long", "mean_season", "mean_history", "dow_sin"))]
+    whole = feature_rows(cut_windows(seasonal.filter("hours_from_start <= 700"), 168, 24, 84), stats, POPULATION).agg(*sums).first()
+    assert whole[0] == 8 * 24 * (701 - 24 - 83)
+    assert training_feature_rows(seasonal, 700, stats, POPULATION).agg(*sums).first() == pytest.approx(whole)
+
+
 def test_forecaster_laws(spark, seasonal, scratch):
     last = seasonal.agg(F.max("hours_from_start")).first()[0]
     cutoff = last - 24
