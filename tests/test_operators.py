@@ -163,6 +163,14 @@ def test_windows_at_equals_full_cut(spark):
     assert sorted((r[0], r[1], tuple(r[3])) for r in brute.collect()) == sorted((r[0], r[1], tuple(r[3])) for r in got.collect())
 
 
+def test_windows_at_sorts_a_series_once_for_all_origins(spark):
+    from blockcast.operators.windows import windows_at
+    panel = spark.range(60).select(F.lit("a").alias("series_id"), F.col("id").alias("hours_from_start"), F.rand(1).alias("y"))
+    found = windows_at(panel, panel.select("series_id", F.col("hours_from_start").alias("origin")), 12, 4)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("windowspecdefinition(") == 1 and plan.count("Aggregate [") == 1 and found.count() == 60
+
+
 def test_meter_outages_against_python(spark, sf001):
     from blockcast.plans import electricity
     panel = electricity.trim_active_range(spark, sf001).toPandas()
