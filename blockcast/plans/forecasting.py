@@ -14,8 +14,9 @@ from blockcast.functions.time import compose_time, hours_since
 from blockcast.operators import forecast as fc
 from blockcast.operators import population as pop
 from blockcast.operators import sampling
-from blockcast.operators.forecaster import (BASE_FEATURES, ELECTRICITY, HOURLY_FEATURES, INPUTS_OF, POPULATION, TRAFFIC, PanelSpec,
-                                            QuantileForecaster, TrainingWindows, feature_names, feature_rows, fit_stats, with_base_time)
+from blockcast.operators.forecaster import (BASE_FEATURES, ELECTRICITY, HOURLY_FEATURES, POPULATION, TRAFFIC, PanelSpec,
+                                            QuantileForecaster, TrainingWindows, feature_names, fit_stats, with_base_time)
+from blockcast.operators.importance import masked_maes
 from blockcast.operators.panels import fill_missing_steps as fill_steps
 from blockcast.operators.quantile_regression import EmptyTrainingSet, Setting, best_round, judge_settings
 from blockcast.operators.windows import cut_windows, gap_filled, series_stats, window_origins, windows_at
@@ -323,31 +324,9 @@ def forecaster_tuning(spark: SparkSession, data_dir: str, ridges: tuple[float, .
 def masked_errors(model: QuantileForecaster, panel: DataFrame, origins: DataFrame, stats: DataFrame) -> DataFrame:
     """By how much the median forecast's mean absolute error grows when one input is masked: each known input of the
     target time by its mean over the training rows, each past hour by the mean of the series' own history."""
-    spec = model.spec
-    windows = materialize(windows_at(panel, origins, spec.history, spec.horizon, idx=spec.idx))
-    rows = feature_rows(windows, stats, spec, with_label=False)
-    means = dict(zip(model.model.inputs, model.model.means))
-
-    def scored(inputs: DataFrame) -> DataFrame:
-        at = model.predict_rows(inputs, "kind", "name").filter("quantile = 0.5")
-        actual = panel.select("series_id", F.col(spec.idx).alias("time_idx"), "y")
-        return at.join(actual, ["series_id", "time_idx"]).groupBy("kind", "name").agg(F.avg(F.abs(F.col("y") - F.col("value"))).alias("masked_mae"))
-
-    names = F.explode(F.array(*map(F.lit, ["none", *INPUTS_OF[spec.calendar]])))
-    known = rows.select("*", F.lit("known").alias("kind"), names.alias("name"))
-    for name, columns in INPUTS_OF[spec.calendar].items():
-        known = known.withColumns({c: F.when(F.col("name") == name, F.lit(means[c])).otherwise(F.col(c)) for c in columns})
-
-    ago = F.explode(F.sequence(F.lit(0), F.lit(spec.history - 1)))
-    own_mean = F.aggregate("history", F.lit(0.0), lambda a, v: a + v) / F.size("history")
-    masked = windows.withColumn("own_mean", own_mean).withColumn("ago", ago).withColumn("history", F.transform(
-        "history", lambda v, i: F.when(i == F.size("history") - 1 - F.col("ago"), F.col("own_mean")).otherwise(v)))
-    past = feature_rows(masked, stats, spec, with_label=False, keep=("ago",)).select(
-        "*", F.lit("history").alias("kind"), F.col("ago").cast("string").alias("name"))
-    errors = materialize(scored(known).unionByName(scored(past)))
-    whole = errors.filter("name = 'none'").select(F.col("masked_mae").alias("mae"))
-    return errors.filter("name <> 'none'").join(F.broadcast(whole)).select(
-        "kind", "name", "mae", "masked_mae", (F.col("masked_mae") - F.col("mae")).alias("increase"))
+    errors = masked_maes(model, panel, origins, stats)
+    mae = errors.pop(("known", "none"), None)
+    return panel.sparkSession.createDataFrame([(*name, mae, masked, masked - mae) for name, masked in errors.items()], IMPORTANCE_SCHEMA)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from blockcast.operators import quantile_regression as qr
 from blockcast.operators.forecaster import POPULATION, QuantileForecaster, TrainingWindows, feature_rows, fit_stats, training_feature_rows
-from blockcast.operators.windows import cut_windows
+from blockcast.operators.importance import masked_maes
+from blockcast.operators.windows import cut_windows, windows_at
 from blockcast.plans.forecasting import masked_errors
 
 
@@ -93,6 +94,22 @@ def test_masking_shows_what_the_model_relies_on(spark, seasonal):
     assert all(r.mae == pytest.approx(mae) for r in found.values())
 
 
+def test_masked_hours_equal_forecasts_from_masked_histories(spark, seasonal):
+    panel = seasonal.filter("series_id <> 's2' OR hours_from_start > 595")  # s2 has less than a week of history
+    cutoff = 24 * 29 - 1
+    model = QuantileForecaster.fit(panel, cutoff, POPULATION)
+    origins = panel.select("series_id").distinct().withColumn("origin", F.lit(cutoff))
+    found = masked_maes(model, panel, origins, model.stats)
+    actual = panel.withColumnRenamed("hours_from_start", "time_idx")
+    windows = windows_at(panel, origins, POPULATION.history, POPULATION.horizon).cache()
+    for ago in (0, 5, 120):
+        mean = F.aggregate("history", F.lit(0.0), lambda a, v: a + v) / F.size("history")
+        masked = windows.withColumn("history", F.transform("history", lambda v, i: F.when(i == F.size("history") - 1 - ago, mean).otherwise(v)))
+        mae = model.predict_windows(masked, model.stats).filter("quantile = 0.5").join(actual, ["series_id", "time_idx"]).agg(
+            F.avg(F.abs(F.col("y") - F.col("value")))).first()[0]
+        assert found["history", str(ago)] == pytest.approx(mae)
+
+
 def test_training_windows_are_made_from_one_row_a_series(spark, seasonal):
     stats = fit_stats(seasonal, 700, POPULATION)
     windows = TrainingWindows(seasonal, 700, stats, POPULATION)
