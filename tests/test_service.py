@@ -7,6 +7,7 @@ import math
 import os
 import random
 import tempfile
+import threading
 
 import numpy as np
 import pytest
@@ -145,6 +146,19 @@ def test_refresh_promotes_better_models_and_resumes(spark, city, monkeypatch):
             serving = str(r.day - dt.timedelta(1))
 
 
+def test_refresh_fits_candidates_side_by_side(spark, city, monkeypatch):
+    met, fit = threading.Barrier(2, timeout=60), service.QuantileForecaster.fit
+
+    def fit_with_another(*args):
+        met.wait()  # fails if no other fit begins
+        return fit(*args)
+
+    monkeypatch.setattr(service.QuantileForecaster, "fit", fit_with_another)
+    # the first model and one candidate; the other path gives the run a ledger of its own
+    rows = service.daily_model_refresh(spark, f"{city}/.", first_days=12).toPandas()
+    assert [str(d) for d in rows.day] == ["2024-03-03"] and str(rows.trained_to[0]) == "2024-03-01"
+
+
 def test_block_profiles(spark):
     hours = spark.range(24).withColumn("time", F.timestamp_add("HOUR", "id", F.lit("2024-02-19").cast("timestamp_ntz")))
     rng = np.random.default_rng(2)
