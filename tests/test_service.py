@@ -75,6 +75,13 @@ def test_forecasts_of_known_and_unknown_blocks(spark, city):
         assert errors.loc[block].mae_last_value == pytest.approx((rows.actual - y[block, 311]).abs().mean())
 
 
+def test_importance_starts_from_the_error_of_the_stored_model(spark, city):
+    found = forecasting.feature_importance(spark, city).toPandas()
+    ahead = forecasting.predict_quantiles(spark, city).filter("quantile = 0.5").toPandas()
+    assert len(found) == 5 + 168 and found.mae.to_numpy() == pytest.approx((ahead.actual - ahead.value).abs().mean())
+    assert (found.increase == found.masked_mae - found.mae).all() and found.set_index("name").increase["hour"] > 0
+
+
 def test_early_stopping_keeps_the_best_round(spark, city):
     rounds = forecasting.early_stopped_fit(spark, city, max_rounds=8).toPandas().sort_values("round")
     assert list(rounds["round"]) == list(range(1, len(rounds) + 1))
