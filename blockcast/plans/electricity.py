@@ -68,8 +68,8 @@ def trim_active_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def electricity_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trimmed hourly panel with elapsed indexes from the table's earliest hour bin and
     calendar features."""
-    readings = clean_readings(spark, data_dir)
-    origin_bin = readings.agg(F.min(panels.hour_bin("stamp"))).first()[0]
+    lines, _ = meters.valid_sheets(meters.unique_lines(_sheets(spark, data_dir)))
+    origin_bin = lines.agg(F.min(panels.hour_bin("stamp"))).first()[0]
     t = trimmed_hours(spark, data_dir)
     cal = calendar_columns("time")
     return t.select(

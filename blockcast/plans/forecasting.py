@@ -45,9 +45,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def _cutoff(spark: SparkSession, data_dir: str, spec: PanelSpec = POPULATION) -> int:
-    """The last training index: a horizon before the panel's last hour. Reads two columns and groups nothing."""
+    """The last training index: a horizon before the panel's last hour. Each hour is parsed once."""
     hour = hours_since(compose_time("base_date", "time_slot"))
-    last = read_table(spark, data_dir, POP_HOURLY_RAW).agg(F.max(hour)).first()[0]
+    last = read_table(spark, data_dir, POP_HOURLY_RAW).select("base_date", "time_slot").distinct().agg(F.max(hour)).first()[0]
     return (last or 0) - spec.horizon
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,11 +35,14 @@ def preview_panels(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFra
 
 
 def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per panel and quantile, how often the actual value lies at or below the forecast, and the loss."""
-    panels = {"population": forecasting.population_quantile_forecast(spark, data_dir),
-              "electricity": forecasting.electricity_quantile_forecast(spark, data_dir),
-              "traffic": forecasting.traffic_quantile_forecast(spark, data_dir)}
-    parts = [rows.select(F.lit(name).alias("panel"), "quantile", "value", "actual") for name, rows in panels.items()]
+    """Per panel and quantile, how often the actual value lies at or below the forecast, and the loss.
+
+    The three models are fitted side by side, so that one's last tasks and small steps leave no executor idle."""
+    panels = {"population": forecasting.population_quantile_forecast, "electricity": forecasting.electricity_quantile_forecast,
+              "traffic": forecasting.traffic_quantile_forecast}
+    with ThreadPoolExecutor(len(panels)) as pool:
+        found = [pool.submit(inheritable_thread_target(spark)(forecast), spark, data_dir) for forecast in panels.values()]
+    parts = [rows.result().select(F.lit(name).alias("panel"), "quantile", "value", "actual") for name, rows in zip(panels, found)]
     scored = parts[0].unionByName(parts[1]).unionByName(parts[2]).filter("actual IS NOT NULL")
     return scored.groupBy("panel", "quantile").agg(
         F.count("*").alias("n"), F.avg((F.col("actual") <= F.col("value")).cast("double")).alias("share_below"),
